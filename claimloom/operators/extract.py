@@ -45,27 +45,33 @@ def diagnosed_charges(tables: BillingTables) -> DataFrame:
     return keyed_charges(tables).join(primary_diagnoses(tables.diagnoses), "charge_id", "left")
 
 
-def with_outcome(bills: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add `remittance_date` and `advice_list` to latest bills that carry their key's answer.
+def with_remittance_date(bills: DataFrame) -> DataFrame:
+    """Add `remittance_date` to latest bills: a payment's own date, else that of the key's answer."""
+    own_date = F.when(entry_types.is_payer_cash(), F.col("post_date"))
+    return bills.withColumn("remittance_date", own_date.otherwise(F.col("answer_post_date")))
 
-    A payment is its own answer: it gives the date, and is marked if there is no list.
-    """
-    paid = entry_types.is_payer_cash()
+
+def with_advice_list(bills: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the `advice_list` of the answer's remittance. A payment without one is marked."""
     lists = lists.withColumnRenamed("remittance_id", "answer_remittance_id")
-    answered_on = F.when(paid, F.col("post_date")).otherwise(F.col("answer_post_date"))
-    advice = F.coalesce("advice_list", F.when(paid, PAID_WITHOUT_ADVICE))
-    return lookup(bills, lists, "answer_remittance_id").withColumns(
-        {"remittance_date": answered_on, "advice_list": advice}
-    )
+    marked = F.coalesce("advice_list", F.when(entry_types.is_payer_cash(), PAID_WITHOUT_ADVICE))
+    return lookup(bills, lists, "answer_remittance_id").withColumn("advice_list", marked)
 
 
-def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
-    """The rows of the extract without its labels, with the columns of the keyed `charges`."""
+def answered_bills(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
+    """The latest bills with their `remittance_date` and the columns of the keyed `charges`."""
     advised = advised_entries(tables.advice, tables.ledger)
     summaries = charge_summaries(tables.ledger, tables.claims, advised)
     bills = latest_bills(summaries, keyed_charges(tables) if charges is None else charges)
-    code_counts = listed_advice(tables.advice, advised).groupBy("remittance_id", "code").count()
-    return with_outcome(bills, advice_lists(code_counts))
+    return with_remittance_date(bills)
+
+
+def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
+    """`answered_bills` with their `advice_list`: the extract without its labels."""
+    # Spark reuses the shuffle of the advised entries, so the ledger is joined to the advice once.
+    listed = listed_advice(tables.advice, advised_entries(tables.advice, tables.ledger))
+    lists = advice_lists(listed.groupBy("remittance_id", "code").count())
+    return with_advice_list(answered_bills(tables, charges), lists)
 
 
 def with_labels(bills: DataFrame, tables: BillingTables) -> DataFrame:

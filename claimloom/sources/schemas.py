@@ -47,6 +47,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(f.source_name, f.data_type) for f in self.fields])
 
+    @property
+    def columns(self) -> str:
+        """The library's column names with their types, as DDL."""
+        return ", ".join(f"{f.name} {f.data_type.simpleString()}" for f in self.fields)
+
     def check(self, found: StructType) -> None:
         """Raise unless every declared column is there with its type. Others may be too."""
         types = {column.name.lower(): column.dataType for column in found}

@@ -11,6 +11,7 @@ from typing import ClassVar, Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.joins import mentioned_in
 from claimloom.sources import schemas
 from claimloom.sources.schemas import SchemaError, Table
 from claimloom.storage.folders import Location
@@ -89,6 +90,14 @@ class BillingTables:
         raw = rows.select(*(field.name for field in table.fields)).toDF(*table.schema.names)
         return BillingTables(lambda wanted: raw if wanted == table else self.raw(wanted))
 
+    def narrowed(self, table: Table, batch: DataFrame) -> BillingTables:
+        """The same tables with one of them reduced to the ids that a batch mentions.
+
+        Joining a small batch to the result costs a scan of that table, but no shuffle of it.
+        """
+        rows = table.renamed(self.raw(table))
+        return self.with_rows(table, mentioned_in(rows, batch, table.fields[0].name))
+
 
 Source = Location | TableReader | BillingTables
 
