@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.text import fold, ordered_list, repeated_item, run_together
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.sources.tables import BillingTables
 
 
@@ -27,6 +27,15 @@ def distinct_entries(ledger: DataFrame, *columns: str) -> DataFrame:
     return ledger.select("entry_id", *columns).distinct()
 
 
+def unseen_entries(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each entry of a batch of ledger rows, once, whose `entry_id` is not among the `stored`."""
+    # Ids grow with time, so this range lets the scan skip most of the stored files.
+    lowest, highest = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
+    nearby = stored.select("entry_id").where(F.col("entry_id").between(lowest, highest))
+    known = mentioned_in(nearby, batch, "entry_id")
+    return batch.dropDuplicates(["entry_id"]).join(known, "entry_id", "anti")
+
+
 def with_charge(rows: DataFrame, charges: DataFrame, *, one_per_charge: bool = False) -> DataFrame:
     """Add the columns of keyed `charges`, keeping every row.
 

@@ -67,7 +67,7 @@ def with_running(
     `order` must tell the rows of a group apart. With no `by`, all rows form one group. `rows` is
     scanned three times, so it must be deterministic and should be materialized if it is costly.
     """
-    pieces = _with_pieces(rows, by, order)
+    pieces = with_pieces(rows, by, order)
     group = ["_group", *by]
     totals = (
         pieces.where("_is_cut")
@@ -98,8 +98,11 @@ def with_running(
     )
 
 
-def _with_pieces(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the group's hash `_group`, whether it `_is_cut`, and the row's `_piece` in it."""
+def with_pieces(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut large groups into consecutive pieces that are a fraction of a shuffle partition each.
+
+    Adds the group's hash `_group`, whether the group `_is_cut`, and the row's `_piece` of it.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut_count = min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
     draw = F.xxhash64(*by, *order)

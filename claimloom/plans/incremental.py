@@ -15,7 +15,7 @@ from claimloom.operators import extract
 from claimloom.operators.advice import advice_lists, advised_entries, listed_advice
 from claimloom.operators.bills import ROLES, charge_summaries, latest_bills, merged_summaries
 from claimloom.operators.joins import lookup, mentioned_in
-from claimloom.operators.ledger import keyed_charges, with_charge
+from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
 from claimloom.operators.pseudonyms import COMPANY, with_pseudonym
 from claimloom.sources import schemas
 from claimloom.sources.tables import Source, open_tables
@@ -33,12 +33,7 @@ class StoredLedger:
     def load(self, delivery: int, ledger: DataFrame) -> DataFrame:
         """Store the entries of a delivery that are not stored yet, and return them."""
         if not self._entries.has(delivery):
-            # Ids grow with time, so this range lets the scan skip most of the stored files.
-            lowest, highest = ledger.agg(F.min("entry_id"), F.max("entry_id")).first()
-            nearby = self._entries.read().where(F.col("entry_id").between(lowest, highest))
-            known = mentioned_in(nearby, ledger, "entry_id")
-            fresh = ledger.dropDuplicates(["entry_id"]).join(known, "entry_id", "anti")
-            self._entries.append(delivery, fresh)
+            self._entries.append(delivery, unseen_entries(ledger, self._entries.read()))
         return self._entries.read_batch(delivery).drop("batch")
 
     def read(self) -> DataFrame:

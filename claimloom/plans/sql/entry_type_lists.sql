@@ -1,0 +1,5 @@
+-- uses: ledger_entries
+SELECT posted_to AS charge_id, string_agg(written_type, ';' ORDER BY type_id) AS type_list
+FROM ledger_entries
+WHERE type_id IS NOT NULL
+GROUP BY posted_to

@@ -1,0 +1 @@
+SELECT id AS payer_id, ifnull(longname, name) AS name FROM tblpayer

@@ -46,9 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a long-running job frees the space."""
-    folder = OwnFolder(shared_folder(rows.sparkSession), "claimloom-scratch")
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running job frees the space.
+
+    The copy can be read in another session than the one the rows belong to.
+    """
+    folder = OwnFolder(shared_folder(spark or rows.sparkSession), "claimloom-scratch")
     try:
         yield _stored(rows, folder)
     finally:
@@ -58,4 +61,4 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
