@@ -128,7 +128,7 @@ def _jaccard(a: Column, b: Column) -> Column:
 
 def _with_segment(profiles: DataFrame, segments: int, restarts: int) -> DataFrame:
     if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+        return profiles.limit(0).withColumn("segment", F.lit(0))
     # Each procedure is repeated by its share, which MLlib then counts into a sparse vector.
     repeats = F.transform_values(
         "shares", lambda id_, share: F.array_repeat(id_, F.round(share * SHARE_STEPS).cast("int"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.sources.schemas import Table
+from claimloom.sources.schemas import LEDGER, Table
 from claimloom.storage.folders import Folder, Location
 from claimloom.storage.scratch import materialized
 
@@ -33,6 +34,9 @@ class StreamJob(ABC):
     The tables ignore a batch they already hold, so nothing is lost or doubled.
     """
 
+    feeds: ClassVar[tuple[Table, ...]] = (LEDGER,)
+    """The tables that the job reads as streams, in the order in which `start` takes them."""
+
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -49,6 +53,16 @@ class StreamJob(ABC):
             .start()
         )
 
+    def watch(
+        self, inbox: Location, *, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """`start` on the files that arrive in the folder `<inbox>/<table name>` of each feed."""
+        feeds = [
+            read_feed(self.spark, t, f"{os.fspath(inbox)}/{t.name}", files_per_batch=files_per_batch)
+            for t in self.feeds
+        ]
+        return self.start(*feeds, every=every)
+
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """The streaming part of the job. By default, its only feed as it is."""
         (feed,) = feeds

@@ -10,7 +10,7 @@ from claimloom.operators.extract import EXTRACT_COLUMNS
 from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
 from claimloom.plans.incremental import StoredExtract, StoredLedger
-from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS
+from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog
 from claimloom.storage.folders import Location
@@ -61,6 +61,8 @@ class AdviceMatching(StreamJob):
     of one entry in one task. Here only advice that came before its entry is kept.
     """
 
+    feeds = (ADVICE, LEDGER)
+
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self._ledger = StoredLedger(spark, self.folder / "entries")

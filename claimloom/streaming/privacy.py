@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.plans.incremental import PseudonymRegistry
+from claimloom.sources.schemas import CHARGES
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog
 from claimloom.storage.folders import Location
@@ -18,6 +19,8 @@ class PseudonymizedCharges(StreamJob):
     Share only the `charges` subfolder. The `registry` beside it holds the real names.
     """
 
+    feeds = (CHARGES,)
+
     def __init__(self, spark: SparkSession, source: Source, location: Location):
         super().__init__(spark, location)
         self._tables = open_tables(spark, source)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.money import total
 from claimloom.operators.joins import mentioned_in
+from claimloom.sources.schemas import CLAIMS, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog, KeyedTable
 from claimloom.storage.folders import Location
@@ -58,6 +59,8 @@ class OverdueClaims(StreamJob):
     late withdraws the alert. Spark's state keeps each claim's due time and first answer.
     """
 
+    feeds = (CLAIMS, LEDGER)
+
     def __init__(self, spark: SparkSession, location: Location, *, days_allowed: int = 45):
         super().__init__(spark, location)
         self._allowed = F.make_dt_interval(F.lit(days_allowed))
