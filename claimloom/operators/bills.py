@@ -1,13 +1,15 @@
 """The latest bill of each procedure, found by aggregation instead of by ranking entries.
 
-The ledger is first reduced to one summary per charge, and the summaries to one row per charge key.
-Both steps combine rows before they shuffle, so a huge charge or key costs one row per task. They
-only take maxima, so repeated ledger rows change nothing and summaries of different ledger batches
-can be merged in any order.
+The ledger is reduced to one summary per claim line, then per charge, then per charge key. Each step
+combines rows before it shuffles, so a huge charge or key costs one row per task. The steps only
+take maxima, so repeated ledger rows change nothing and summaries of different ledger batches can
+be merged in any order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,45 +17,62 @@ from claimloom.functions import entry_types
 from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import with_charge
 
-ENTRY_COLUMNS = ("entry_id", "amount", "post_date", "payer_id", "submitted_date")
+POSTING_COLUMNS = ("entry_id", "amount", "post_date")
+CLAIM_COLUMNS = ("payer_id", "submitted_date")
 ANSWER_COLUMNS = ("entry_id", "post_date", "remittance_id")
 
 # A summary holds the newest entry in each of these roles, in columns named `<role>_<column>`.
-ROLES = {"bill": ENTRY_COLUMNS, "payment": ENTRY_COLUMNS, "answer": ANSWER_COLUMNS}
+ROLES = {
+    "bill": POSTING_COLUMNS + CLAIM_COLUMNS,
+    "payment": POSTING_COLUMNS + CLAIM_COLUMNS,
+    "answer": ANSWER_COLUMNS,
+}
+SUMMARY_COLUMNS = ("remitted", *(f"{role}_{name}" for role in ROLES for name in ROLES[role]))
 
 
 def charge_summaries(
-    ledger: DataFrame, claims: DataFrame, advised: DataFrame | None = None
+    ledger: DataFrame, claims: DataFrame, charges: DataFrame, advised: DataFrame | None = None
 ) -> DataFrame:
-    """Per `charge_id` in the ledger: its newest bill, its newest payment with a payer, and whether
-    it is `remitted`. With `advised` entries, also the newest of those as its answer.
+    """One summary per charge id in the ledger, with the columns of the keyed `charges`.
+
+    It has the newest bill, the newest payment with a payer, and whether the charge is `remitted`.
+    If `advised` entries are given, the newest of those is its answer.
     """
-    bill = entry_types.is_bill()
-    payment = entry_types.is_payer_cash() & F.col("payer_id").isNotNull()
-    billing = lookup(ledger.where(bill | entry_types.is_payment()), claims, "claim_id")
-    parts = billing.select("charge_id", *_in_role("bill", bill), *_in_role("payment", payment))
-
-    remittances = ledger.where(entry_types.reads_as_remittance())
-    remittances = remittances.select("charge_id", F.lit(True).alias("remitted"))
-    parts = parts.unionByName(remittances, allowMissingColumns=True)
+    bill, remittance = entry_types.is_bill(), entry_types.reads_as_remittance()
+    entries = ledger.where(bill | entry_types.is_payment() | remittance).select(
+        "charge_id",
+        "claim_id",
+        F.when(remittance, True).alias("remitted"),
+        *_in_role("bill", POSTING_COLUMNS, bill),
+        *_in_role("payment", POSTING_COLUMNS, entry_types.is_payer_cash()),
+    )
+    of_claim = {f"{role}_{n}": F.col(n) for role in ("bill", "payment") for n in CLAIM_COLUMNS}
+    payment_id = F.when(F.col("payer_id").isNotNull(), F.col("payment_entry_id"))
+    lines = (
+        lookup(merged_summaries(entries), claims, "claim_id")
+        .withColumns({**of_claim, "payment_entry_id": payment_id})
+        .drop(*claims.columns)
+    )
     if advised is not None:
-        answers = advised.select("charge_id", *_in_role("answer", F.lit(True)))
-        parts = parts.unionByName(answers, allowMissingColumns=True)
-    return merged_summaries(parts)
+        answers = advised.select("charge_id", *_in_role("answer", ANSWER_COLUMNS, F.lit(True)))
+        lines = lines.unionByName(answers, allowMissingColumns=True)
+    return with_charge(merged_summaries(lines), charges, one_per_charge=True)
 
 
 def merged_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine several summaries of a charge into one."""
+    """Combine the summaries that agree in all their other columns."""
     newest = [column for role in ROLES for column in _newest(summaries, role)]
-    return summaries.groupBy("charge_id").agg(F.bool_or("remitted").alias("remitted"), *newest)
+    return summaries.groupBy(*_other_columns(summaries)).agg(
+        F.bool_or("remitted").alias("remitted"), *newest
+    )
 
 
-def latest_bills(summaries: DataFrame, charges: DataFrame) -> DataFrame:
-    """Per `match_key`, the candidate with the highest entry id, if it has a payer.
+def latest_bills(summaries: DataFrame) -> DataFrame:
+    """From one summary per charge, each `match_key`'s candidate with the highest entry id.
 
-    A row has the winner's `type_id` and entry columns, the columns of its keyed charge, and the
-    key's newest answer if the summaries have answers. When the winner has no payer the key gives
-    no row: an older candidate never takes its place.
+    A row has the winner's `type_id` and entry columns, those of its charge, and the key's newest
+    answer if the summaries have answers. When the winner has no payer the key gives no row: an
+    older candidate never takes its place.
     """
     payment_wins = (
         F.col("charge_id").isNotNull()
@@ -62,13 +81,12 @@ def latest_bills(summaries: DataFrame, charges: DataFrame) -> DataFrame:
     )
     winner = {
         name: F.when(payment_wins, F.col(f"payment_{name}")).otherwise(F.col(f"bill_{name}"))
-        for name in ENTRY_COLUMNS
+        for name in ROLES["bill"]
     }
     winner["type_id"] = F.when(payment_wins, entry_types.PAYER_PAYMENT).otherwise(entry_types.BILL)
-    kept = [*winner, *(name for name in charges.columns if name != "match_key")]
+    kept = [*winner, *(name for name in _other_columns(summaries) if name != "match_key")]
     return (
-        with_charge(summaries, charges, one_per_charge=True)
-        .withColumns(winner)
+        summaries.withColumns(winner)
         .groupBy("match_key")
         .agg(
             *(F.max_by(name, "entry_id").alias(name) for name in kept),
@@ -78,8 +96,8 @@ def latest_bills(summaries: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-def _in_role(role: str, applies: Column) -> list[Column]:
-    return [F.when(applies, F.col(name)).alias(f"{role}_{name}") for name in ROLES[role]]
+def _in_role(role: str, names: Sequence[str], applies: Column) -> list[Column]:
+    return [F.when(applies, F.col(name)).alias(f"{role}_{name}") for name in names]
 
 
 def _newest(summaries: DataFrame, role: str) -> list[Column]:
@@ -87,3 +105,7 @@ def _newest(summaries: DataFrame, role: str) -> list[Column]:
     names = [f"{role}_{name}" for name in ROLES[role]]
     # One aggregate per column, not one struct: it can be hashed, and unused columns are pruned.
     return [F.max_by(n, f"{role}_entry_id").alias(n) for n in names if n in summaries.columns]
+
+
+def _other_columns(summaries: DataFrame) -> list[str]:
+    return [name for name in summaries.columns if name not in SUMMARY_COLUMNS]

@@ -42,8 +42,9 @@ def claim_answers(tables: BillingTables) -> DataFrame:
     That is the earliest payment or remittance posted at or after submission, null without one.
     """
     sent = tables.claims.where(F.col("payer_id").isNotNull() & F.col("submitted_date").isNotNull())
+    postings = tables.ledger.where(entry_types.is_answer()).select("claim_id", "post_date")
     answers = (
-        lookup(tables.ledger.where(entry_types.is_answer()), sent, "claim_id", how="inner")
+        lookup(postings.distinct(), sent, "claim_id", how="inner")
         .where(F.col("post_date") >= F.col("submitted_date"))
         .groupBy("claim_id")
         .agg(F.min("post_date").alias("answered_at"))

@@ -58,20 +58,21 @@ def with_advice_list(bills: DataFrame, lists: DataFrame) -> DataFrame:
     return lookup(bills, lists, "answer_remittance_id").withColumn("advice_list", marked)
 
 
-def answered_bills(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
-    """The latest bills with their `remittance_date` and the columns of the keyed `charges`."""
-    advised = advised_entries(tables.advice, tables.ledger)
-    summaries = charge_summaries(tables.ledger, tables.claims, advised)
-    bills = latest_bills(summaries, keyed_charges(tables) if charges is None else charges)
-    return with_remittance_date(bills)
+def answered_bills(tables: BillingTables) -> DataFrame:
+    """The latest bills with their `remittance_date`."""
+    return _answered(tables, keyed_charges(tables), advised_entries(tables.advice, tables.ledger))
 
 
 def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
-    """`answered_bills` with their `advice_list`: the extract without its labels."""
-    # Spark reuses the shuffle of the advised entries, so the ledger is joined to the advice once.
-    listed = listed_advice(tables.advice, advised_entries(tables.advice, tables.ledger))
-    lists = advice_lists(listed.groupBy("remittance_id", "code").count())
-    return with_advice_list(answered_bills(tables, charges), lists)
+    """`answered_bills` with their `advice_list`: the extract without its labels.
+
+    Keyed `charges` can be given that have more columns to carry along.
+    """
+    # Both uses share this frame's last shuffle, so the ledger is joined to the advice only once.
+    advised = advised_entries(tables.advice, tables.ledger)
+    bills = _answered(tables, keyed_charges(tables) if charges is None else charges, advised)
+    code_counts = listed_advice(tables.advice, advised).groupBy("remittance_id", "code").count()
+    return with_advice_list(bills, advice_lists(code_counts))
 
 
 def with_labels(bills: DataFrame, tables: BillingTables) -> DataFrame:
@@ -87,3 +88,8 @@ def keyed_extract(tables: BillingTables) -> DataFrame:
     """`match_key` followed by the extract's columns."""
     outcomes = bill_outcomes(tables, diagnosed_charges(tables))
     return with_labels(outcomes, tables).select("match_key", *EXTRACT_COLUMNS)
+
+
+def _answered(tables: BillingTables, charges: DataFrame, advised: DataFrame) -> DataFrame:
+    summaries = charge_summaries(tables.ledger, tables.claims, charges, advised)
+    return with_remittance_date(latest_bills(summaries))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import start_of
 from claimloom.functions.money import total
 from claimloom.operators import extract
-from claimloom.operators.advice import advice_lists, advised_entries, listed_advice
+from claimloom.operators.advice import advice_lists, advised_entries, stated_advice
 from claimloom.operators.bills import ROLES, charge_summaries, latest_bills, merged_summaries
 from claimloom.operators.joins import lookup, mentioned_in
-from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
+from claimloom.operators.ledger import unseen_entries
 from claimloom.operators.pseudonyms import COMPANY, with_pseudonym
 from claimloom.sources import schemas
 from claimloom.sources.tables import Source, open_tables
@@ -88,7 +88,7 @@ class StoredExtract:
 
     def __init__(self, spark: SparkSession, source: Source, location: Location):
         folder = Folder(spark, location)
-        self._tables = open_tables(spark, source)
+        self._tables = open_tables(spark, source).preload()
         self._summaries = BatchLog(folder / "summaries", _summary_columns())
         self._codes = BatchLog(
             folder / "codes", "remittance_id bigint, entry_id bigint, code string, count bigint"
@@ -102,10 +102,13 @@ class StoredExtract:
         if self._rows.has(batch):
             return
         self._store_facts(batch, ledger)
-        with materialized(self._touched_summaries(batch)) as summaries:
-            with materialized(self._latest_bills(summaries)) as bills:
-                stored = self._rows.current(among=summaries)
-                self._rows.append(batch, _changes(stored, self._completed(bills)))
+        # With their true size known, few keys are broadcast and no stored table is shuffled whole.
+        with (
+            materialized(self._touched_keys(batch)) as keys,
+            materialized(self._latest_bills(keys)) as bills,
+        ):
+            stored = self._rows.current(among=keys)
+            self._rows.append(batch, _changes(stored, self._completed(bills)))
 
     def read(self) -> DataFrame:
         """The extract, with each row's `match_key` and the batch it last `changed_in`."""
@@ -113,27 +116,21 @@ class StoredExtract:
         return self._rows.current().withColumn("changed_in", changed_in).drop("batch")
 
     def _store_facts(self, batch: int, ledger: DataFrame) -> None:
-        tables = self._tables.narrowed(schemas.CHARGES, ledger).narrowed(schemas.CLAIMS, ledger)
-        with materialized(advised_entries(tables.advice, ledger)) as advised:
-            listed = listed_advice(tables.advice, advised)
-            self._codes.append(batch, listed.groupBy("remittance_id", "entry_id", "code").count())
-            summaries = charge_summaries(ledger, tables.claims, advised)
-            keyed = with_charge(summaries, keyed_charges(tables), one_per_charge=True)
-            self._summaries.append(batch, keyed)
-
-    def _touched_summaries(self, batch: int) -> DataFrame:
-        """All summaries of the keys that got an entry, or whose remittance got a code."""
-        summaries = self._summaries.read()
+        tables = self._tables.narrowed_to(ledger)
+        listed = stated_advice(tables.advice).where(F.col("remittance_id").isNotNull())
+        self._codes.append(batch, listed.groupBy("remittance_id", "entry_id", "code").count())
+        charges, advised = extract.diagnosed_charges(tables), advised_entries(tables.advice, ledger)
+        self._summaries.append(batch, charge_summaries(ledger, tables.claims, charges, advised))
+
+    def _touched_keys(self, batch: int) -> DataFrame:
+        """The keys that got an entry, or whose remittance got a code."""
         grown = self._codes.read_batch(batch).selectExpr("remittance_id AS answer_remittance_id")
-        touched = self._summaries.read_batch(batch).unionByName(
-            mentioned_in(summaries, grown, "answer_remittance_id")
-        )
-        return mentioned_in(summaries, touched, "match_key")
+        sharing = mentioned_in(self._summaries.read(), grown, "answer_remittance_id")
+        return self._summaries.read_batch(batch).unionByName(sharing).select("match_key").distinct()
 
-    def _latest_bills(self, summaries: DataFrame) -> DataFrame:
-        tables = self._tables.narrowed(schemas.CHARGES, summaries)
-        charges = extract.diagnosed_charges(tables.narrowed(schemas.DIAGNOSES, summaries))
-        return extract.with_remittance_date(latest_bills(merged_summaries(summaries), charges))
+    def _latest_bills(self, keys: DataFrame) -> DataFrame:
+        summaries = mentioned_in(self._summaries.read().drop("batch"), keys, "match_key")
+        return extract.with_remittance_date(latest_bills(merged_summaries(summaries)))
 
     def _completed(self, bills: DataFrame) -> DataFrame:
         """The bills with their advice lists and labels."""
@@ -163,4 +160,5 @@ def _summary_columns() -> str:
     sources = (schemas.LEDGER, schemas.CLAIMS, schemas.ADVICE)
     types = {f.name: f.data_type.simpleString() for table in sources for f in table.fields}
     roles = [f"{role}_{name} {types[name]}" for role, names in ROLES.items() for name in names]
-    return ", ".join(["match_key string", "charge_id bigint", "remitted boolean", *roles])
+    charge = "charge_id bigint, cpt_code string, client_id bigint, provider_id bigint"
+    return ", ".join(["match_key string", charge, "diagnosis_code string, remitted boolean", *roles])

@@ -91,7 +91,7 @@ def reidentification_risk(spark: SparkSession, source: Source) -> DataFrame:
     down to the day together with the client id.
     """
     tables = open_tables(spark, source)
-    bills = latest_bills(charge_summaries(tables.ledger, tables.claims), diagnosed_charges(tables))
+    bills = latest_bills(charge_summaries(tables.ledger, tables.claims, diagnosed_charges(tables)))
     views = {
         "client_day": (day_of("submitted_date"), F.col("client_id")),
         "day": (day_of("submitted_date"), F.lit(None)),

@@ -52,20 +52,22 @@ def unremitted_charges(spark: SparkSession, source: Source) -> DataFrame:
     `type_list` shows all their entry types. Entries without a charge count as one null charge.
     """
     tables = open_tables(spark, source)
-    known = tables.charges.select("charge_id", F.col("charge_id").alias("known_id"))
-    entries = lookup(tables.ledger, known, "charge_id").withColumn("charge_id", F.col("known_id"))
-    paid, remitted = entry_types.reads_as_payment(), entry_types.reads_as_remittance()
-    # Charges are judged on flags first, so that no list is built for those left out.
-    unremitted = (
-        tables.ledger.where(paid | remitted)
-        .groupBy("charge_id")
-        .agg(F.bool_or(remitted).alias("remitted"))
-        .join(known, "charge_id", "left")
-        .groupBy(F.col("known_id").alias("charge_id"))
-        .agg(F.bool_or("remitted").alias("remitted"))
-        .where(~F.col("remitted"))
+    paid = F.count_if(entry_types.reads_as_payment()) > 0
+    remitted = F.count_if(entry_types.reads_as_remittance()) > 0
+    # Existing charges are judged first, so that no list is built for those left out. The entries
+    # without a charge can only be judged together, from their list.
+    listed = (
+        tables.ledger.groupBy("charge_id")
+        .agg((paid & ~remitted).alias("unremitted"))
+        .join(tables.charges.selectExpr("charge_id", "charge_id AS known_id"), "charge_id", "left")
+        .where(F.col("unremitted") | F.col("known_id").isNull())
+    )
+    entries = lookup(tables.ledger, listed, "charge_id", how="inner", match_null=True)
+    types = F.col("type_list")
+    return ledger.type_lists(entries.withColumn("charge_id", F.col("known_id"))).where(
+        types.contains(str(entry_types.PAYER_PAYMENT))
+        & ~types.contains(str(entry_types.REMITTANCE))
     )
-    return ledger.type_lists(lookup(entries, unremitted, "charge_id", how="semi", match_null=True))
 
 
 def unremitted_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,8 +87,8 @@ def billing_candidates(spark: SparkSession, source: Source) -> DataFrame:
 def latest_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The newest candidate of each key. A key whose newest candidate has no payer gives no row."""
     tables = open_tables(spark, source)
-    summaries = charge_summaries(tables.ledger, tables.claims)
-    return latest_bills(summaries, ledger.keyed_charges(tables)).selectExpr(*LEDGER_LAYOUT)
+    summaries = charge_summaries(tables.ledger, tables.claims, ledger.keyed_charges(tables))
+    return latest_bills(summaries).selectExpr(*LEDGER_LAYOUT)
 
 
 def charge_advice(spark: SparkSession, source: Source) -> DataFrame:

@@ -66,14 +66,14 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     ledger = open_tables(spark, source).ledger
     alike = ("charge_id", "claim_id", "amount", "post_day")
     payments = ledger.where(entry_types.is_payment()).withColumn("post_day", day_of("post_date"))
+    payments = distinct_entries(payments, *alike)
     originals = (
         payments.groupBy(*alike)
-        .agg(F.min("entry_id").alias("original_id"), F.max("entry_id").alias("last_id"))
-        .where(F.col("original_id") < F.col("last_id"))
+        .agg(F.min("entry_id").alias("original_id"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
     )
     return (
         lookup(payments, originals, *alike, how="inner")
         .where(F.col("entry_id") > F.col("original_id"))
         .select("entry_id", "original_id", "charge_id", "claim_id", "amount")
-        .distinct()
     )

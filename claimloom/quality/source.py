@@ -31,7 +31,7 @@ def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Text columns also get their number of blank values and their greatest length.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).preload()
     profiles = [
         tables.raw(table)
         .agg(F.array(*map(_profile, table.fields)).alias("columns"))
@@ -43,7 +43,7 @@ def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """For each link between tables, how many rows leave it null or point to an id that is absent."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).preload()
     return reduce(DataFrame.unionByName, (_link_faults(tables, *link) for link in LINKS))
 
 

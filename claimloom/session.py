@@ -21,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The extract has more generated classes than the default cache holds, and streams rerun it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

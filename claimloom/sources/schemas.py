@@ -45,8 +45,14 @@ class Table:
 
     @property
     def schema(self) -> StructType:
+        """The declared schema, under the source's column names."""
         return StructType([StructField(f.source_name, f.data_type) for f in self.fields])
 
+    @property
+    def names(self) -> list[str]:
+        """The library's column names."""
+        return [f.name for f in self.fields]
+
     @property
     def columns(self) -> str:
         """The library's column names with their types, as DDL."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
 from typing import ClassVar, Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,21 +84,41 @@ class BillingTables:
     clients = _renamed(schemas.CLIENTS)
     providers = _renamed(schemas.PROVIDERS)
 
-    def __init__(self, load: Callable[[Table], DataFrame]):
+    def __init__(self, spark: SparkSession, load: Callable[[Table], DataFrame]):
+        self._spark = spark
         self.raw = cache(load)
 
+    def preload(self) -> BillingTables:
+        """Open all ten tables side by side, which is faster for a job that needs them all."""
+        with ThreadPoolExecutor(len(schemas.TABLES)) as pool:
+            # Each thread needs its own copy of the caller's job group and other properties.
+            opened = [
+                pool.submit(inheritable_thread_target(self._spark)(self.raw), table)
+                for table in schemas.TABLES
+            ]
+        for table in opened:
+            table.result()
+        return self
+
     def with_rows(self, table: Table, rows: DataFrame) -> BillingTables:
         """The same tables with one of them replaced by rows under the library's column names."""
-        raw = rows.select(*(field.name for field in table.fields)).toDF(*table.schema.names)
-        return BillingTables(lambda wanted: raw if wanted == table else self.raw(wanted))
+        raw = rows.select(*table.names).toDF(*table.schema.names)
+        return BillingTables(self._spark, lambda t: raw if t == table else self.raw(t))
 
-    def narrowed(self, table: Table, batch: DataFrame) -> BillingTables:
-        """The same tables with one of them reduced to the ids that a batch mentions.
+    def narrowed_to(self, ledger: DataFrame) -> BillingTables:
+        """Only the charges, claims, advice and diagnoses that a batch of ledger rows points to.
 
-        Joining a small batch to the result costs a scan of that table, but no shuffle of it.
+        Joining a small batch to one of them then costs a scan of that table, but no shuffle of it.
         """
-        rows = table.renamed(self.raw(table))
-        return self.with_rows(table, mentioned_in(rows, batch, table.fields[0].name))
+
+        def load(table: Table) -> DataFrame:
+            source_name, _, name = table.fields[0]
+            if name not in schemas.LEDGER.names:
+                return self.raw(table)
+            ids = ledger.selectExpr(f"{name} AS {source_name}")
+            return mentioned_in(self.raw(table), ids, source_name)
+
+        return BillingTables(self._spark, load)
 
 
 Source = Location | TableReader | BillingTables
@@ -117,5 +139,5 @@ def open_tables(spark: SparkSession, source: Source) -> BillingTables:
         return source
     reader = reader_for(source)
     if reader.live:
-        return BillingTables(lambda table: materialize(reader.read(spark, table)))
-    return BillingTables(lambda table: reader.read(spark, table))
+        return BillingTables(spark, lambda table: materialize(reader.read(spark, table)))
+    return BillingTables(spark, lambda table: reader.read(spark, table))

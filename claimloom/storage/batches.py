@@ -107,11 +107,15 @@ class KeyedTable(BatchLog):
         self.append(batch, changes)
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of now with the `batch` that last changed them, or those with keys `among`."""
+        """The rows as of now, or those with the keys in `among`, and the `batch` that wrote each."""
+        return self.latest(among).where(~F.col("deleted")).drop("deleted")
+
+    def latest(self, among: DataFrame | None = None) -> DataFrame:
+        """`current` together with the rows that have been `deleted`."""
         versions = self.read()
         if among is not None:
             versions = mentioned_in(versions, among, *self.keys, match_null=True)
-        return self._still_needed(versions).where(~F.col("deleted")).drop("deleted")
+        return self._still_needed(versions)
 
     def _still_needed(self, rows: DataFrame) -> DataFrame:
         # A key has at most one version per folder, so these windows are tiny.

@@ -10,7 +10,7 @@ from claimloom.operators.extract import EXTRACT_COLUMNS
 from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
 from claimloom.plans.incremental import StoredExtract, StoredLedger
-from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, LEDGER
+from claimloom.sources.schemas import ADVICE, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog
 from claimloom.storage.folders import Location
@@ -31,7 +31,7 @@ class LiveLedger(StreamJob):
         )
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        tables = self._tables.narrowed(CHARGES, rows).narrowed(CLAIMS, rows)
+        tables = self._tables.narrowed_to(rows)
         fresh = unseen_entries(rows, self.result().withColumnRenamed("transaction_id", "entry_id"))
         entries = with_charge(lookup(fresh, tables.claims, "claim_id"), keyed_charges(tables))
         self._entries.append(batch, entries.withColumnRenamed("entry_id", "transaction_id"))
@@ -78,7 +78,7 @@ class AdviceMatching(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         is_advice = F.col("code").isNotNull()
-        advice = rows.where(is_advice).select(*(field.name for field in ADVICE.fields))
+        advice = rows.where(is_advice).select(*ADVICE.names)
         new_entries = self._ledger.load(batch, rows.where(~is_advice))
         entries = mentioned_in(self._ledger.read().drop("first_delivery"), advice, "entry_id")
         self._early.append(batch, lookup(advice, entries, "entry_id", how="anti"))

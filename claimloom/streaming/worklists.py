@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.money import total
-from claimloom.operators.joins import mentioned_in
+from claimloom.plans.incremental import StoredLedger
 from claimloom.sources.schemas import CLAIMS, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog, KeyedTable
@@ -16,13 +16,16 @@ from claimloom.streaming.jobs import StreamJob
 
 
 class UnremittedWorklist(StreamJob):
-    """The existing charges with an entry that reads as a payment and none that reads as a
-    remittance, from the ledger feed. Spark's state keeps the entry ids and each charge's totals.
+    """The existing charges that were paid but lack a remittance, from the ledger feed.
+
+    A charge joins with an entry that reads as a payment, and leaves for good with one that reads as
+    a remittance, whichever comes first.
     """
 
     def __init__(self, spark: SparkSession, source: Source, location: Location):
         super().__init__(spark, location)
         self._tables = open_tables(spark, source)
+        self._ledger = StoredLedger(spark, self.folder / "entries")
         self._worklist = KeyedTable(
             self.folder / "worklist",
             "charge_id bigint, payments bigint, amount decimal(38,4), last_payment_id bigint",
@@ -30,23 +33,30 @@ class UnremittedWorklist(StreamJob):
         )
 
     def prepare(self, ledger: DataFrame) -> DataFrame:
-        paid, remitted = entry_types.reads_as_payment(), entry_types.reads_as_remittance()
-        return (
-            ledger.where((paid | remitted) & F.col("charge_id").isNotNull())
-            .select("entry_id", "charge_id", "type_id", "amount")
-            .dropDuplicates(["entry_id"])
+        return ledger.where(entry_types.reads_as_payment() | entry_types.reads_as_remittance())
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        entries = self._ledger.load(batch, rows)
+        # A remittance is counted like a payment, as its charge's totals are never shown again.
+        added = entries.select(
+            "charge_id",
+            F.lit(1).alias("payments"),
+            "amount",
+            F.col("entry_id").alias("last_payment_id"),
+            entry_types.reads_as_remittance().alias("deleted"),
+        )
+        changes = (
+            added.unionByName(self._worklist.latest(among=entries).drop("batch"))
             .groupBy("charge_id")
             .agg(
-                F.count_if(paid).alias("payments"),
-                total("amount", paid).alias("amount"),
-                F.max(F.when(paid, F.col("entry_id"))).alias("last_payment_id"),
-                F.bool_or(remitted).alias("deleted"),
+                F.sum("payments").alias("payments"),
+                total("amount").alias("amount"),
+                F.max("last_payment_id").alias("last_payment_id"),
+                F.bool_or("deleted").alias("deleted"),
             )
+            .join(self._tables.narrowed_to(entries).charges, "charge_id", "semi")
         )
-
-    def apply(self, batch: int, rows: DataFrame) -> None:
-        existing = mentioned_in(self._tables.charges, rows, "charge_id")
-        self._worklist.append(batch, rows.join(existing, "charge_id", "semi"))
+        self._worklist.append(batch, changes)
 
     def result(self) -> DataFrame:
         return self._worklist.current().drop("batch")
