@@ -35,8 +35,9 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"claimloom.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).values()
-            jobs.update({m.__name__: m for m in members if _is_job(m) and m.__module__ == found.name})
+            for member in vars(importlib.import_module(found.name)).values():
+                if _is_job(member) and member.__module__ == found.name:
+                    jobs[member.__name__] = member
     return jobs
 
 

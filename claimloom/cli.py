@@ -101,8 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable, *, reads: bool = True, writes: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    def command(
+        run: Callable, *, reads: bool = True, writes: bool = True
+    ) -> argparse.ArgumentParser:
+        name = run.__name__.lstrip("_")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(command=run)
         if reads:
             source = sub.add_mutually_exclusive_group()
@@ -114,7 +117,9 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command(_export)
     export.add_argument("--name", help="name of the extract, cut at its first dot")
-    export.add_argument("--pseudonyms", action="store_true", help="invent client and provider names")
+    export.add_argument(
+        "--pseudonyms", action="store_true", help="invent client and provider names"
+    )
     export.add_argument("--spec", help="JSON file with the columns to invent names for")
     export.add_argument("--sql-file", help="Spark SQL statement to publish instead")
     command(_land)
@@ -156,6 +161,7 @@ def _options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in settable:
-            raise SystemExit(f"unknown option {name!r}; the job takes: {', '.join(settable) or 'none'}")
+            known = ", ".join(settable) or "none"
+            raise SystemExit(f"unknown option {name!r}; the job takes: {known}")
         options[name] = parsers.get(type(defaults[name]), str)(text)
     return options

@@ -64,5 +64,5 @@ def with_suggestions(charges: DataFrame, uses: DataFrame, count: int) -> DataFra
     )
     overall = uses.groupBy("code").agg(F.sum("uses").alias("uses")).orderBy(*most_used).limit(count)
     both = F.array_union(F.coalesce("own", F.array()), overall.select(in_order).scalar())
-    suggested = lookup(charges, own, "procedure_id").withColumn("suggestions", F.slice(both, 1, count))
-    return suggested.drop("own")
+    suggestions = F.slice(both, 1, count).alias("suggestions")
+    return lookup(charges, own, "procedure_id").select(*charges.columns, suggestions)

@@ -39,7 +39,9 @@ def remittance_lag_model(
     tables = open_tables(spark, source)
     waited = days_between("submitted_date", "answered_at").alias("actual_days")
     claims = lookup(claim_answers(tables), tables.payers, "payer_id")
-    claims = materialize(claims.select("claim_id", "submitted_date", "payer_id", "class_id", waited))
+    claims = materialize(
+        claims.select("claim_id", "submitted_date", "payer_id", "class_id", waited)
+    )
 
     earlier = F.col("submitted_date") < local_time(cutoff)
     folder = result_folder(spark, model_folder, "lag_model")

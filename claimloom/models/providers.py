@@ -45,9 +45,8 @@ def unusual_provider_billing(
         )
     )
 
-    spread = listed.select(
-        F.struct(*(F.struct(F.avg(a).alias("mean"), F.std(a).alias("sd")).alias(a) for a in ASPECTS))
-    )
+    moments = [F.struct(F.avg(a).alias("mean"), F.std(a).alias("sd")).alias(a) for a in ASPECTS]
+    spread = listed.select(F.struct(*moments))
     standard = {
         aspect: F.coalesce(
             F.try_divide(F.col(aspect) - F.col(f"spread.{aspect}.mean"), f"spread.{aspect}.sd"),

@@ -46,7 +46,7 @@ def diagnosed_charges(tables: BillingTables) -> DataFrame:
 
 
 def with_remittance_date(bills: DataFrame) -> DataFrame:
-    """Add `remittance_date` to latest bills: a payment's own date, else that of the key's answer."""
+    """Add `remittance_date` to latest bills: a payment's own date, else that of the answer."""
     own_date = F.when(entry_types.is_payer_cash(), F.col("post_date"))
     return bills.withColumn("remittance_date", own_date.otherwise(F.col("answer_post_date")))
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most ids that are ever broadcast on purpose: about 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_null: bool = False
@@ -38,3 +43,14 @@ def mentioned_in(
     When `rows` is a small batch, Spark broadcasts its keys and `table` is never shuffled whole.
     """
     return lookup(table, rows.select(*keys).distinct(), *keys, how="semi", match_null=match_null)
+
+
+def narrower(batch: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that drops from a table the rows that a batch has no use for, by an id column.
+
+    A left join shuffles its whole table however small the batch is. Narrowed first by the batch's
+    broadcast ids, the table is only scanned. For a batch too large for that, tables stay whole.
+    """
+    if batch.count() > MAX_BROADCAST_IDS:
+        return lambda table, key: table
+    return lambda table, key: table.join(F.broadcast(batch.select(key)), key, "semi")

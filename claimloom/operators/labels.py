@@ -46,7 +46,8 @@ def with_label(named: DataFrame, label: str) -> DataFrame:
 def labelled_payers(payers: DataFrame, financial_classes: DataFrame) -> DataFrame:
     """`payer_id`, its label `payer` and its `payer_group`."""
     labelled = with_label(named_payers(payers), "payer")
-    return lookup(labelled, financial_classes, "class_id").select("payer_id", "payer", "payer_group")
+    classed = lookup(labelled, financial_classes, "class_id")
+    return classed.select("payer_id", "payer", "payer_group")
 
 
 def labelled_clients(clients: DataFrame) -> DataFrame:

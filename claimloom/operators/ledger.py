@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.text import fold, ordered_list, repeated_item, run_together
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import lookup, narrower
 from claimloom.sources.tables import BillingTables
 
 
@@ -32,7 +32,7 @@ def unseen_entries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     # Ids grow with time, so this range lets the scan skip most of the stored files.
     lowest, highest = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
     nearby = stored.select("entry_id").where(F.col("entry_id").between(lowest, highest))
-    known = mentioned_in(nearby, batch, "entry_id")
+    known = narrower(batch)(nearby, "entry_id")
     return batch.dropDuplicates(["entry_id"]).join(known, "entry_id", "anti")
 
 

@@ -160,5 +160,7 @@ def _summary_columns() -> str:
     sources = (schemas.LEDGER, schemas.CLAIMS, schemas.ADVICE)
     types = {f.name: f.data_type.simpleString() for table in sources for f in table.fields}
     roles = [f"{role}_{name} {types[name]}" for role, names in ROLES.items() for name in names]
-    charge = "charge_id bigint, cpt_code string, client_id bigint, provider_id bigint"
-    return ", ".join(["match_key string", charge, "diagnosis_code string, remitted boolean", *roles])
+    return (
+        "match_key string, charge_id bigint, cpt_code string, diagnosis_code string,"
+        f" client_id bigint, provider_id bigint, remitted boolean, {', '.join(roles)}"
+    )

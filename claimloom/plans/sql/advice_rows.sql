@@ -1,2 +1,3 @@
-SELECT transactiondetailid AS entry_id, claimtransactionremittanceid AS remittance_id, code, sequence
+SELECT transactiondetailid AS entry_id, claimtransactionremittanceid AS remittance_id,
+       code, sequence
 FROM tblclaim_remittance_transaction_advice

@@ -135,10 +135,12 @@ def payer_labels(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payer_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """The name of each payer's financial class, null if it has none."""
+    """The name of each payer's financial class, with the number of claims that it applies to."""
     tables = open_tables(spark, source)
     classed = lookup(tables.payers, tables.financial_classes, "class_id")
-    return classed.select("payer_id", "payer_group")
+    return classed.join(tables.claims.groupBy("payer_id").count(), "payer_id", "left").select(
+        "payer_id", "payer_group", F.coalesce("count", F.lit(0)).alias("claims")
+    )
 
 
 def client_labels(spark: SparkSession, source: Source) -> DataFrame:

@@ -42,7 +42,7 @@ def stated_advice_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rows_read_as_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """The ledger rows whose written type has the digit of a payment and not that of a remittance."""
+    """The ledger rows whose written type has a payment's digit and not a remittance's."""
     written = entry_types.written_type()
     return open_tables(spark, source).ledger.where(written.like("%3%") & ~written.like("%5%"))
 
@@ -190,9 +190,11 @@ def complete_provider_names(spark: SparkSession, source: Source) -> DataFrame:
     return open_tables(spark, source).providers.select("provider_id", name.alias("complete_name"))
 
 
-def payer_names(spark: SparkSession, source: Source) -> DataFrame:
-    """The name that each payer goes by: its long name, or its short one if that is null."""
-    return labels.named_payers(open_tables(spark, source).payers).select("payer_id", "name")
+def claim_payer_names(spark: SparkSession, source: Source) -> DataFrame:
+    """The name of each claim's payer: the long one, or the short one if that is null."""
+    tables = open_tables(spark, source)
+    named = lookup(tables.claims, labels.named_payers(tables.payers), "payer_id")
+    return named.select("claim_id", "payer_id", "name")
 
 
 def written_entry_types(spark: SparkSession, source: Source) -> DataFrame:

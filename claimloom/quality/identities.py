@@ -25,8 +25,8 @@ def similar_client_names(spark: SparkSession, source: Source) -> DataFrame:
     )
     pairs = _one_edit_candidates(names)
     for side in ("x", "y"):
-        details = names.select(F.col("id").alias(side), F.struct("name", "clients").alias(f"_{side}"))
-        pairs = lookup(pairs, details, side, how="inner")
+        details = F.struct("name", "clients").alias(f"_{side}")
+        pairs = lookup(pairs, names.select(F.col("id").alias(side), details), side, how="inner")
     a, b = F.least("_x", "_y"), F.greatest("_x", "_y")
     return pairs.where(F.levenshtein("_x.name", "_y.name", 1) == 1).select(
         a["name"].alias("name_a"),

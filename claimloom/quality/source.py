@@ -42,7 +42,7 @@ def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
-    """For each link between tables, how many rows leave it null or point to an id that is absent."""
+    """For each link between tables, how many rows leave it null or point to an absent id."""
     tables = open_tables(spark, source).preload()
     return reduce(DataFrame.unionByName, (_link_faults(tables, *link) for link in LINKS))
 

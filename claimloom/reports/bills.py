@@ -20,7 +20,6 @@ from claimloom.operators.extract import (
 from claimloom.operators.joins import lookup
 from claimloom.operators.labels import labelled_payers
 from claimloom.periods import REPORT_DAY
-from claimloom.plans.steps import payer_groups
 from claimloom.sources.tables import Source, open_tables
 
 
@@ -139,7 +138,8 @@ def unanswered_bill_aging(
 def extract_volume_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Bills by payer group, payer and month of submission, with a subtotal at every `level`."""
     tables = open_tables(spark, source)
-    bills = lookup(answered_bills(tables), payer_groups(spark, tables), "payer_id")
+    payers = lookup(tables.payers, tables.financial_classes, "class_id")
+    bills = lookup(answered_bills(tables), payers, "payer_id")
     level = (
         F.when(F.grouping("payer_group") == 1, "all")
         .when(F.grouping("payer_id") == 1, "group")

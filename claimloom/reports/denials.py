@@ -40,7 +40,7 @@ def denial_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def denial_recovery(spark: SparkSession, source: Source) -> DataFrame:
-    """Each denied line with the next payment entered for its procedure, under any claim or rebill."""
+    """Each denied line with the next payment for its procedure, under any claim or rebill."""
     tables = open_tables(spark, source)
     denials = (
         claim_lines(tables.ledger.where(entry_types.is_answer()), tables.claims)

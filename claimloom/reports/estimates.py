@@ -116,7 +116,8 @@ def audit_sample(
     """
     claims = open_tables(spark, source).claims
     sizes = claims.groupBy("payer_id").agg(F.count("*").alias("stratum_size"))
-    lottery = Window.partitionBy("payer_id").orderBy(F.xxhash64(F.lit(seed), "claim_id"), "claim_id")
+    draw = F.xxhash64(F.lit(seed), "claim_id")
+    lottery = Window.partitionBy("payer_id").orderBy(draw, "claim_id")
     # Spark applies the limit in each task before the shuffle, so a large payer costs no more.
     drawn = claims.withColumn("place", F.row_number().over(lottery))
     drawn = drawn.where(F.col("place") <= per_payer).drop("place")

@@ -7,7 +7,8 @@ WITH weeks AS (
 ),
 calendar AS (
     SELECT payer_id,
-           unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+           unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE
+               AS week_start
     FROM weeks
     GROUP BY payer_id
 ),

@@ -45,7 +45,7 @@ def open_snapshot(spark: SparkSession, snapshot: Location) -> BillingTables:
 
 
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows and of different rows in each table, to check a copy against its source."""
+    """The number of rows and of different rows per table, to check a copy against its source."""
     tables = open_tables(spark, source).preload()
     sizes = [
         tables.raw(table)

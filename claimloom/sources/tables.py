@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.joins import mentioned_in
+from claimloom.operators.joins import narrower
 from claimloom.sources import schemas
 from claimloom.sources.schemas import SchemaError, Table
 from claimloom.storage.folders import Location
@@ -106,17 +106,13 @@ class BillingTables:
         return BillingTables(self._spark, lambda t: raw if t == table else self.raw(t))
 
     def narrowed_to(self, ledger: DataFrame) -> BillingTables:
-        """Only the charges, claims, advice and diagnoses that a batch of ledger rows points to.
-
-        Joining a small batch to one of them then costs a scan of that table, but no shuffle of it.
-        """
+        """The tables that a batch of ledger rows points to, made cheap for it to join to."""
+        narrow = narrower(ledger)
 
         def load(table: Table) -> DataFrame:
-            source_name, _, name = table.fields[0]
-            if name not in schemas.LEDGER.names:
+            if table.names[0] not in schemas.LEDGER.names:
                 return self.raw(table)
-            ids = ledger.selectExpr(f"{name} AS {source_name}")
-            return mentioned_in(self.raw(table), ids, source_name)
+            return narrow(table.renamed(self.raw(table)), table.names[0]).toDF(*table.schema.names)
 
         return BillingTables(self._spark, load)
 

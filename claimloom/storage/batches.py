@@ -107,7 +107,7 @@ class KeyedTable(BatchLog):
         self.append(batch, changes)
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, or those with the keys in `among`, and the `batch` that wrote each."""
+        """The rows as of now, or those with the keys in `among`, each with its last `batch`."""
         return self.latest(among).where(~F.col("deleted")).drop("deleted")
 
     def latest(self, among: DataFrame | None = None) -> DataFrame:

@@ -57,9 +57,10 @@ class StreamJob(ABC):
         self, inbox: Location, *, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """`start` on the files that arrive in the folder `<inbox>/<table name>` of each feed."""
+        inbox = Folder(self.spark, inbox)
         feeds = [
-            read_feed(self.spark, t, f"{os.fspath(inbox)}/{t.name}", files_per_batch=files_per_batch)
-            for t in self.feeds
+            read_feed(self.spark, table, inbox / table.name, files_per_batch=files_per_batch)
+            for table in self.feeds
         ]
         return self.start(*feeds, every=every)
 

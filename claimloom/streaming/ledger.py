@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.advice import stated_advice
 from claimloom.operators.extract import EXTRACT_COLUMNS
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import lookup, narrower
 from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.sources.schemas import ADVICE, LEDGER
@@ -80,7 +80,7 @@ class AdviceMatching(StreamJob):
         is_advice = F.col("code").isNotNull()
         advice = rows.where(is_advice).select(*ADVICE.names)
         new_entries = self._ledger.load(batch, rows.where(~is_advice))
-        entries = mentioned_in(self._ledger.read().drop("first_delivery"), advice, "entry_id")
+        entries = narrower(advice)(self._ledger.read().drop("first_delivery"), "entry_id")
         self._early.append(batch, lookup(advice, entries, "entry_id", how="anti"))
 
         # An entry is new in exactly one batch, so early advice cannot be matched twice.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.dates import day_of, local_time, seconds_between
 from claimloom.functions.money import total
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import with_payer
 from claimloom.plans.incremental import StoredLedger
 from claimloom.sources.tables import Source, open_tables
@@ -41,7 +41,7 @@ class DailyPostings(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         entries = self._ledger.load(batch, rows)
-        claims = mentioned_in(self._tables.claims, entries, "claim_id")
+        claims = self._tables.narrowed_to(entries).claims
         added = lookup(lookup(entries, claims, "claim_id"), self._tables.payers, "payer_id").select(
             day_of("post_date").alias("post_day"),
             "class_id",
@@ -107,7 +107,7 @@ class PostingBatches(StreamJob):
 
         This leaves a payer a few dozen rows a day, however much it posts, so windows are safe.
         """
-        claims = mentioned_in(self._tables.claims, entries, "claim_id")
+        claims = self._tables.narrowed_to(entries).claims
         seconds = seconds_between(local_time(date(1970, 1, 1)), F.col("post_date"))
         return (
             with_payer(entries, claims)

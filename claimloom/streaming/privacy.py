@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import lookup, narrower
 from claimloom.plans.incremental import PseudonymRegistry
 from claimloom.sources.schemas import CHARGES
 from claimloom.sources.tables import Source, open_tables
@@ -32,7 +32,7 @@ class PseudonymizedCharges(StreamJob):
         )
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        clients = mentioned_in(self._tables.clients, rows, "client_id")
+        clients = narrower(rows)(self._tables.clients, "client_id")
         named = lookup(rows, clients.selectExpr("client_id", "name AS original"), "client_id")
         # Names are stored before any row shows them, so a replayed batch finds the same ones.
         self._registry.register(batch, named, "original")

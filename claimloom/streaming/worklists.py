@@ -63,7 +63,7 @@ class UnremittedWorklist(StreamJob):
 
 
 class OverdueClaims(StreamJob):
-    """Alerts for the claims that had no answer by their `due` time, from the claims and ledger feeds.
+    """Alerts for claims without an answer by their `due` time, from the claims and ledger feeds.
 
     Time is the latest posting seen in the ledger, not the wall clock. A timely answer that arrives
     late withdraws the alert. Spark's state keeps each claim's due time and first answer.

@@ -37,7 +37,8 @@ def test_run_takes_the_secret_from_the_environment(spark, odd_tables, tmp_path,
 
 def test_stream_catches_up_in_batches(spark, odd_tables, tmp_path):
     for n in (1, 2):
-        write_table(tmp_path / LEDGER.name / f"{n}.parquet", LEDGER, [(n, None, 1, 5, None, day(1))])
+        entry = (n, None, 1, 5, None, day(1))
+        write_table(tmp_path / LEDGER.name / f"{n}.parquet", LEDGER, [entry])
     paths = ["--inbox", str(tmp_path), "--tables", odd_tables, "--output", f"{tmp_path}/job"]
     main(["stream", "ledger", *paths, "--files-per-batch", "1"])
     assert LiveLedger(spark, odd_tables, tmp_path / "job").result().count() == 2

@@ -26,9 +26,10 @@ def test_order_estimates(spark, folder):
     charges = "SELECT labtestidentifier, performinglabid, servicedate::DATE FROM tbltransaction"
     for number, lab, served in ask(folder, charges):
         month = served and served.replace(day=1)
-        cells = [("lab_month", lab, month), ("lab", lab, None), ("month", None, month), ("all", None, None)]
-        for cell in cells if (number or "").strip(" ") else []:
-            orders[cell].append(number.rstrip(" ").lower())
+        cells = [("lab_month", lab, month), ("lab", lab, None), ("month", None, month)]
+        if (number or "").strip(" "):
+            for cell in [*cells, ("all", None, None)]:
+                orders[cell].append(number.rstrip(" ").lower())
 
     found = fetch(estimates.approx_distinct_tests(spark, folder))
     assert len(found) == len(orders)
@@ -57,7 +58,8 @@ GROUP BY payer_id
 
 
 def test_audit_sample(spark, folder):
-    strata = dict(ask(folder, "SELECT payerid, list(id ORDER BY id) FROM tblclaims GROUP BY payerid"))
+    by_payer = "SELECT payerid, list(id ORDER BY id) FROM tblclaims GROUP BY payerid"
+    strata = dict(ask(folder, by_payer))
     sample = fetch(estimates.audit_sample(spark, folder))
     assert Counter(row[1] for row in sample) == {p: min(30, len(ids)) for p, ids in strata.items()}
     assert sum(row[4] for row in sample) == pytest.approx(sum(map(len, strata.values())))
@@ -67,7 +69,8 @@ def test_audit_sample(spark, folder):
 
 def test_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, folder):
     stored = open_tables(spark, folder)
-    shuffled = stored.with_rows(CLAIMS, stored.claims.repartition(5).sortWithinPartitions(F.desc("claim_id")))
+    reordered = stored.claims.repartition(5).sortWithinPartitions(F.desc("claim_id"))
+    shuffled = stored.with_rows(CLAIMS, reordered)
 
     def draw(source, seed):
         return fetch(estimates.audit_sample(spark, source, per_payer=2, seed=seed))

@@ -77,7 +77,8 @@ def test_csv_keeps_awkward_values(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name, target", [(None, "claims.csv"), ("weekly", "weekly.csv"), ("weekly.v2.csv", "weekly.csv")]
+    "name, target",
+    [(None, "claims.csv"), ("weekly", "weekly.csv"), ("weekly.v2.csv", "weekly.csv")],
 )
 def test_name_is_cut_at_its_first_dot(name, target):
     assert target_name(name) == target
@@ -132,9 +133,10 @@ def test_connection_error_inside_a_python_task_is_recognized(spark, error, expec
 
 
 def test_sql_file_decides_the_result(spark, odd_tables, tmp_path):
-    statement = "WITH Named AS (SELECT ID, Code FROM TblClient) SELECT code AS c, id AS n FROM named;"
+    statement = "WITH Few AS (SELECT ID, Code FROM TblClient) SELECT code AS c, id AS n FROM few;"
     (tmp_path / "own.sql").write_text(statement)
-    assert_same(sql_file_query(spark, odd_tables, sql_file=tmp_path / "own.sql"), odd_tables, statement)
+    rows = sql_file_query(spark, odd_tables, sql_file=tmp_path / "own.sql")
+    assert_same(rows, odd_tables, statement)
 
     (tmp_path / "own.sql").write_text("SELECT nothing FROM tblclient")
     with pytest.raises(AnalysisException):
@@ -163,8 +165,10 @@ def test_import_quarantines_damaged_records_with_their_text(spark, tmp_path):
         5: "5,,,,,,5,,,,,,,surplus",
     }
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/part.csv").write_text("\n".join([",".join(EXTRACT_COLUMNS), *lines.values(), ""]))
-    found = {r["charge_id"]: r for r in records(import_extract(spark, tmp_path / "in", tmp_path / "out"))}
+    header = ",".join(EXTRACT_COLUMNS)
+    (tmp_path / "in/part.csv").write_text("\n".join([header, *lines.values(), ""]))
+    imported = import_extract(spark, tmp_path / "in", tmp_path / "out")
+    found = {record["charge_id"]: record for record in records(imported)}
 
     assert [found[n]["bad_columns"] for n in lines] == [
         None, "submitted_date;payer_id", "client_id", "field_count", "field_count",
@@ -179,7 +183,8 @@ def test_import_quarantines_damaged_records_with_their_text(spark, tmp_path):
 
 def test_import_refuses_a_wrong_header(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/part.csv").write_text(",".join(reversed(EXTRACT_COLUMNS)) + "\n" + "," * 12 + "\n")
+    header = ",".join(reversed(EXTRACT_COLUMNS))
+    (tmp_path / "in/part.csv").write_text(f"{header}\n,,,,,,,,,,,,\n")
     with pytest.raises(SPARK_ERRORS):
         import_extract(spark, tmp_path / "in", tmp_path / "out")
     assert not (tmp_path / "out").exists()

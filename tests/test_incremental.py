@@ -23,7 +23,8 @@ def test_overlapping_deliveries_store_each_entry_once(spark, tmp_path):
         rows = ledger_of(spark, tmp_path / str(step), [entries[n] for n in deliveries[number]])
         StoredLedger(spark, tmp_path / "ledger").load(number, rows)
     stored = StoredLedger(spark, tmp_path / "ledger")
-    assert fetch(stored.read().select("entry_id", "first_delivery")) == [(1, 3), (2, 1), (3, 1), (4, 3)]
+    first_deliveries = fetch(stored.read().select("entry_id", "first_delivery"))
+    assert first_deliveries == [(1, 3), (2, 1), (3, 1), (4, 3)]
     month = day(1).date()
     assert set(fetch(stored.monthly_totals())) == {
         (month, 1, 2, 20, 3), (month, 3, 1, 10, 1), (None, 3, 1, 10, 4),
@@ -46,7 +47,7 @@ def test_a_batch_changes_only_the_rows_it_affects_even_if_interrupted(spark, tmp
         tmp_path / "tables",
         {
             schemas.CLAIMS: [(1, 1, day(1))],
-            schemas.CHARGES: [(n, key, None, None, None, None, None, None) for n, key in enumerate("abcde")],
+            schemas.CHARGES: [(n, key, *[None] * 6) for n, key in enumerate("abcde")],
             schemas.ADVICE: [(11, 500, "X", 1), (21, 500, "Y", 1)],
         },
     )

@@ -39,69 +39,74 @@ def procedure_counts(folder):
 
 
 @both
-def test_denial_risk(spark, folder):
+def test_denial_risk(spark, tables, folder):
     scored = denial_risk_model(spark, folder)
     lines = "SELECT charge_id, claim_id, is_denied AS denied FROM claim_lines"
     lines = over("claim_lines", f"{lines} WHERE (is_paid OR is_denied) AND NOT {EARLIER}")
     assert_same(scored.drop("risk"), folder, lines)
     denied, risk = map(np.array, zip(*fetch(scored.select("denied", "risk"))))
     assert ((0 < risk) & (risk < 1)).all()
-    if len(risk) >= 1000:
+    if tables == "medium_tables":
         assert (np.sign(risk[denied, None] - risk[~denied]).mean() + 1) / 2 >= 0.65
         assert risk.mean() == pytest.approx(denied.mean(), abs=0.03)
 
 
 @both
-def test_remittance_lag(spark, folder):
+def test_remittance_lag(spark, tables, folder):
     scored = payments.remittance_lag_model(spark, folder)
-    waits = "SELECT claim_id, (answered_at::DATE - submitted_date::DATE)::INT AS actual_days FROM claim_answers"
-    assert_same(scored.drop("predicted_days"), folder, over("claim_answers", f"{waits} WHERE NOT {EARLIER}"))
+    days = "(answered_at::DATE - submitted_date::DATE)::INT AS actual_days"
+    waits = f"SELECT claim_id, {days} FROM claim_answers WHERE"
+    later = over("claim_answers", f"{waits} NOT {EARLIER}")
+    assert_same(scored.drop("predicted_days"), folder, later)
     rows = fetch(scored)
     assert all(0 <= predicted < np.inf for *_, predicted in rows)
     answered = [(actual, predicted) for _, actual, predicted in rows if actual is not None]
-    if len(answered) >= 500:
-        training = ask(folder, over("claim_answers", f"{waits} WHERE {EARLIER} AND actual_days >= 0"))
-        usual = median(days for _, days in training)
-        assert mean(abs(a - p) for a, p in answered) <= 0.8 * mean(abs(a - usual) for a, _ in answered)
+    if tables == "medium_tables":
+        training = ask(folder, over("claim_answers", f"{waits} {EARLIER} AND actual_days >= 0"))
+        usual = median(waited for _, waited in training)
+        error = mean(abs(actual - predicted) for actual, predicted in answered)
+        assert error <= 0.8 * mean(abs(actual - usual) for actual, _ in answered)
 
 
 @both
-def test_expected_payment(spark, folder):
+def test_expected_payment(spark, tables, folder):
     scored = payments.expected_payment_model(spark, folder)
     lines = "SELECT charge_id, claim_id, billed, paid FROM claim_lines WHERE billed > 0 AND"
     assert_same(scored.drop("expected_paid"), folder, over("claim_lines", f"{lines} NOT {EARLIER}"))
     billed, paid, expected = np.array([row[2:] for row in fetch(scored)], dtype=float).T
     assert np.isfinite(expected).all() and (expected >= 0).all()
-    if (paid > 0).sum() >= 1000:
+    if tables == "medium_tables":
         training = ask(folder, over("claim_lines", f"{lines} {EARLIER} AND paid > 0"))
         share = float(sum(row[3] for row in training) / sum(row[2] for row in training))
-        assert abs(paid - expected)[paid > 0].sum() <= 0.75 * abs(paid - share * billed)[paid > 0].sum()
+        error, naive_error = abs(paid - expected), abs(paid - share * billed)
+        assert error[paid > 0].sum() <= 0.75 * naive_error[paid > 0].sum()
 
 
 @both
-def test_weekly_cash(spark, folder):
+def test_weekly_cash(spark, tables, folder):
     weekly = """
 SELECT financialclassid, date_trunc('week', post_date)::DATE, sum(coalesce(-amount, 0))
 FROM ledger_entries LEFT JOIN tblpayer ON id = payer_id
 WHERE type_id = 3 AND payer_id IS NOT NULL AND post_date IS NOT NULL
 GROUP BY ALL"""
-    cash = {(group, week): amount for group, week, amount in ask(folder, over("ledger_entries", weekly))}
+    cash = {row[:2]: row[2] for row in ask(folder, over("ledger_entries", weekly))}
     mondays = [date(2024, 9, 30) + timedelta(weeks=n) for n in range(-13, 13)]
     groups = {group for group, week in cash if week < mondays[13]}
     found = fetch(payments.weekly_cash_forecast(spark, folder))
-    expected = [(group, week, cash.get((group, week), 0)) for group in groups for week in mondays[13:]]
+    expected = [(g, week, cash.get((g, week), 0)) for g in groups for week in mondays[13:]]
     assert Counter(row[:3] for row in found) == Counter(expected)
     assert all(np.isfinite(row[3]) for row in found)
-    if len(cash) >= 500:
-        recent = {g: float(sum(cash.get((g, week), 0) for week in mondays[:13])) / 13 for g in groups}
+    if tables == "medium_tables":
+        recent = {g: mean(float(cash.get((g, week), 0)) for week in mondays[:13]) for g in groups}
         error = sum(abs(float(actual) - forecast) for _, _, actual, forecast in found)
         assert error <= 1.15 * sum(abs(float(actual) - recent[g]) for g, _, actual, _ in found)
 
 
 @both
-def test_diagnosis_suggestions(spark, folder):
+def test_diagnosis_suggestions(spark, tables, folder):
     coded = """
-SELECT id AS charge_id, upper(rtrim(first(dxcode ORDER BY sequence NULLS FIRST, dxcode), ' ')) AS actual_code
+SELECT id AS charge_id,
+       upper(rtrim(first(dxcode ORDER BY sequence NULLS FIRST, dxcode), ' ')) AS actual_code
 FROM tbltransaction LEFT JOIN tbltransaction_dx ON transactionid = id AND rtrim(dxcode, ' ') <> ''
 WHERE servicedate {} DATE '2024-07-01'
 GROUP BY id"""
@@ -110,7 +115,7 @@ GROUP BY id"""
     training = Counter(code for _, code in ask(folder, coded.format("<")) if code)
     rows = fetch(scored)
     assert all(len(codes) == len(set(codes) & set(training)) == 3 for *_, codes in rows)
-    if len(rows) >= 1000:
+    if tables == "medium_tables":
         usual = dict(training.most_common(3))
         assert sum(code in codes for _, code, codes in rows) >= 2 * sum(r[1] in usual for r in rows)
 
@@ -129,13 +134,14 @@ def test_predictions_ignore_the_outcomes_they_predict(spark, small_tables, model
     refused = tables.ledger.join(tables.claims, "claim_id", "left").withColumns(
         {
             "type_id": F.when(later_payment, 5).otherwise(F.col("type_id")),
-            "post_date": F.when(later_payment, F.col("submitted_date")).otherwise(F.col("post_date")),
+            "post_date": F.coalesce(F.when(later_payment, F.col("submitted_date")), "post_date"),
         }
     )
     real, altered = model(spark, tables), model(spark, tables.with_rows(schemas.LEDGER, refused))
     assert fetch(real.select(outcome)) != fetch(altered.select(outcome))
     predicted = {row[:-1]: row[-1] for row in fetch(altered.drop(outcome))}
-    assert all(predicted[row[:-1]] == pytest.approx(row[-1], 1e-3) for row in fetch(real.drop(outcome)))
+    for *key, prediction in fetch(real.drop(outcome)):
+        assert predicted[tuple(key)] == pytest.approx(prediction, 1e-3)
 
 
 def test_cash_forecast_ignores_what_came_later(spark, odd_tables):
@@ -151,16 +157,18 @@ def test_cash_forecast_ignores_what_came_later(spark, odd_tables):
 
 @pytest.mark.parametrize("tables, least", [("odd_tables", 1), ("medium_tables", 10)])
 def test_similar_clients_against_all_pairs(spark, folder, least):
-    menus = {c: set(counts) for c, counts in procedure_counts(folder).items() if len(counts) >= least}
+    menus = {c: set(menu) for c, menu in procedure_counts(folder).items() if len(menu) >= least}
 
     def similarity(a, b):
         return len(menus[a] & menus[b]) / len(menus[a] | menus[b])
 
     found = defaultdict(list)
-    for client, peer, score, position in fetch(clients.similar_clients(spark, folder, min_procedures=least)):
+    similar = clients.similar_clients(spark, folder, min_procedures=least)
+    for client, peer, score, position in fetch(similar):
         assert client != peer and 0 < score == similarity(client, peer)
         found[client].append((-score, peer, position))
-    assert all([p for *_, p in sorted(peers)] == [1, 2, 3][: len(peers)] for peers in found.values())
+    for peers in found.values():
+        assert [position for *_, position in sorted(peers)] == [1, 2, 3][: len(peers)]
     best = sum(sum(sorted(similarity(a, b) for b in menus if b != a)[-3:]) for a in menus)
     assert -sum(score for peers in found.values() for score, *_ in peers) >= 0.9 * best
 
@@ -198,7 +206,10 @@ def test_planted_clinicians_rank_first_for_the_right_reason(spark, tmp_path):
 
 def test_every_known_clinician_is_ranked_on_odd_rows(spark, odd_tables):
     ranked = records(unusual_provider_billing(spark, odd_tables, min_charges=1).orderBy("position"))
-    known = "SELECT p.id, count(*) FROM tbltransaction JOIN tblprovider p ON p.id = providerid GROUP BY 1"
+    known = (
+        "SELECT p.id, count(*) FROM tbltransaction JOIN tblprovider p ON p.id = providerid"
+        " GROUP BY p.id"
+    )
     assert {r["provider_id"]: r["charges"] for r in ranked} == dict(ask(odd_tables, known))
     assert [r["position"] for r in ranked] == list(range(1, len(ranked) + 1))
     scores = [r["score"] for r in ranked]

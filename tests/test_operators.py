@@ -8,7 +8,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimloom.operators import running
+from claimloom.operators import joins, running
 from claimloom.operators.components import links_by, with_component
 from claimloom.operators.joins import lookup
 from tests.support import fetch, final_plan, in_order, settings
@@ -49,6 +49,12 @@ def test_lookup_matches_null_only_on_request(spark):
     assert dict(fetch(lookup(rows, table, "key", match_null=True))) == {None: 1, "": 2, "a": None}
 
 
+@pytest.mark.parametrize("limit, kept", [(10, 10), (9, 100)])
+def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    assert joins.narrower(spark.range(10))(spark.range(100), "id").count() == kept
+
+
 def test_a_hot_group_is_cut_into_small_consecutive_pieces(skewed):
     # Most of the order lies in a narrow band, which equal-width pieces would not divide.
     rows = skewed.withColumn("id", F.when(F.col("id") == 3, 2**62).otherwise(F.col("id")))
@@ -84,7 +90,8 @@ def test_running_aggregates_match_brute_force(spark, drawn):
     )
     expected = []
     for key in {row[0] for row in rows}:
-        group = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1], r[2]))
+        group = [row for row in rows if row[0] == key]
+        group.sort(key=lambda row: (row[1] is not None, row[1], row[2]))
         for place, row in enumerate(group):
             before = [r[3] for r in group[:place] if r[3] is not None]
             after = [r[3] for r in group[place + 1 :] if r[3] is not None]

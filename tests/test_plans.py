@@ -16,7 +16,10 @@ ROWS_WHEN_EMPTY = {
     "table_sizes": 10,
     "source_column_profile": 43,
 }
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "999",
+}
 
 
 @pytest.mark.parametrize("job", JOBS)

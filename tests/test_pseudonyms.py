@@ -32,7 +32,8 @@ def test_every_client_name_gets_its_own_company(spark, odd_tables):
 
 def test_every_clinician_name_gets_its_own_person(spark, odd_tables):
     pairs = fetch(privacy.person_pseudonyms(spark, odd_tables))
-    assert {a for a, _ in pairs} == {row[2] for row in ask(odd_tables, expected_sql("provider_names"))}
+    named = ask(odd_tables, expected_sql("provider_names"))
+    assert {original for original, _ in pairs} == {name for *_, name in named}
     assert_one_to_one(pairs)
     assert all(re.fullmatch(r"[A-Z][a-z]+ [A-Z]\. [A-Z][a-z]+", name) for _, name in pairs)
 
@@ -45,8 +46,10 @@ def test_names_repeat_only_under_the_same_secret(spark, odd_tables):
     assert names(None) != names(None)
 
 
-def test_the_key_is_not_shown_in_plans(spark, odd_tables):
-    assert not re.search("pseudonym-key:[0-9a-f]", final_plan(privacy.company_pseudonyms(spark, odd_tables)))
+def test_the_key_is_redacted_from_explained_plans(spark, odd_tables, capsys):
+    privacy.company_pseudonyms(spark, odd_tables).explain(extended=True)
+    plans = capsys.readouterr().out
+    assert "(redacted)" in plans and not re.search("pseudonym-key:[0-9a-f]", plans)
 
 
 def test_colliding_values_stay_apart(spark, three_names):

@@ -44,7 +44,7 @@ def run_with_crash(job, inbox, last_table):
     """Deliver the rows in thirds. The second batch dies just before its last table is written."""
     thirds = [{table: ROWS[table][n::3] for table in job.feeds} for n in range(3)]
     deliver(job, inbox, 0, thirds[0])
-    with stopping_before(last_table), pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with stopping_before(last_table), pytest.raises(StreamingQueryException, match="made up"):
         deliver(job, inbox, 1, thirds[1])
     deliver(job, inbox, 2, thirds[2])
     return job.result()
@@ -119,8 +119,8 @@ def test_a_late_entry_joins_two_posting_batches(spark, tmp_path):
 
 def test_overdue_claims(spark, tmp_path):
     clock = max(entry[-1] for entry in ENTRIES if entry[-1])
-    answers = [(claim, posted) for _, _, kind, _, claim, posted in ENTRIES if kind in (3, 5) and posted]
-    dues = [(c, payer, sent + timedelta(days=45)) for c, payer, sent in ROWS[CLAIMS] if payer and sent]
+    answers = [(claim, at) for _, _, kind, _, claim, at in ENTRIES if kind in (3, 5) and at]
+    dues = [(c, payer, sent + timedelta(45)) for c, payer, sent in ROWS[CLAIMS] if payer and sent]
     expected = [
         (claim, payer, due)
         for claim, payer, due in dues

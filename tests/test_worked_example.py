@@ -17,13 +17,23 @@ ROWS = {
         (3, "S1", "State Plan", None, 2),
         (4, "N1", None, None, 9),
     ],
-    schemas.CLIENTS: [(1, "C1", "North Clinic"), (2, None, "North Clinic"), (3, "C3", "South Clinic")],
+    schemas.CLIENTS: [
+        (1, "C1", "North Clinic"),
+        (2, None, "North Clinic"),
+        (3, "C3", "South Clinic"),
+    ],
     schemas.PROVIDERS: [
         (1, "P1", "Ann", None, "Lee", "", "MD"),
         (2, "P2", "Ann", " ", "Lee", None, "MD"),
         (3, "P3", "Bo", "Q", "Ray", "Jr", "DO"),
     ],
-    schemas.CLAIMS: [(1, 1, day(2)), (2, 2, day(2)), (3, 3, day(3)), (4, 4, day(3)), (5, None, day(3))],
+    schemas.CLAIMS: [
+        (1, 1, day(2)),
+        (2, 2, day(2)),
+        (3, 3, day(3)),
+        (4, 4, day(3)),
+        (5, None, day(3)),
+    ],
     schemas.CHARGES: [
         (1, "A", 1, 1, day(1), "80053", 1, 1),
         (2, "B", 1, 1, day(1), "80061", 2, 2),
@@ -132,7 +142,7 @@ def test_changes_since_cutoff(spark, example):
 
 def test_audits_account_for_the_missing_procedure(spark, example):
     assert fetch(payerless_latest_bills(spark, example)) == [(61, 6, "no_payer", 3)]
-    assert {fate: entries for fate, entries, _ in fetch(extract_reconciliation(spark, example))} == {
+    assert dict(fetch(extract_reconciliation(spark, example).drop("amount"))) == {
         "extracted": 6,
         "no_payer": 1,
         "superseded": 5,
