@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import with_charge
+from claimloom.sources.schemas import TEXT
 
 POSTING_COLUMNS = ("entry_id", "amount", "post_date")
 CLAIM_COLUMNS = ("payer_id", "submitted_date")
@@ -31,20 +32,27 @@ SUMMARY_COLUMNS = ("remitted", *(f"{role}_{name}" for role in ROLES for name in
 
 
 def charge_summaries(
-    ledger: DataFrame, claims: DataFrame, charges: DataFrame, advised: DataFrame | None = None
+    ledger: DataFrame,
+    claims: DataFrame,
+    charges: DataFrame,
+    advised: DataFrame | None = None,
+    *,
+    with_amounts: bool = False,
 ) -> DataFrame:
     """One summary per charge id in the ledger, with the columns of the keyed `charges`.
 
     It has the newest bill, the newest payment with a payer, and whether the charge is `remitted`.
-    If `advised` entries are given, the newest of those is its answer.
+    If `advised` entries are given, the newest of those is its answer. All columns of `charges` are
+    carried through to the latest bills, so pass only those that are needed.
     """
     bill, remittance = entry_types.is_bill(), entry_types.reads_as_remittance()
+    posting = [name for name in POSTING_COLUMNS if with_amounts or name != "amount"]
     entries = ledger.where(bill | entry_types.is_payment() | remittance).select(
         "charge_id",
         "claim_id",
         F.when(remittance, True).alias("remitted"),
-        *_in_role("bill", POSTING_COLUMNS, bill),
-        *_in_role("payment", POSTING_COLUMNS, entry_types.is_payer_cash()),
+        *_in_role("bill", posting, bill),
+        *_in_role("payment", posting, entry_types.is_payer_cash()),
     )
     of_claim = {f"{role}_{n}": F.col(n) for role in ("bill", "payment") for n in CLAIM_COLUMNS}
     payment_id = F.when(F.col("payer_id").isNotNull(), F.col("payment_entry_id"))
@@ -82,16 +90,14 @@ def latest_bills(summaries: DataFrame) -> DataFrame:
     winner = {
         name: F.when(payment_wins, F.col(f"payment_{name}")).otherwise(F.col(f"bill_{name}"))
         for name in ROLES["bill"]
+        if f"bill_{name}" in summaries.columns
     }
     winner["type_id"] = F.when(payment_wins, entry_types.PAYER_PAYMENT).otherwise(entry_types.BILL)
     kept = [*winner, *(name for name in _other_columns(summaries) if name != "match_key")]
+    winners = summaries.withColumns(winner)
     return (
-        summaries.withColumns(winner)
-        .groupBy("match_key")
-        .agg(
-            *(F.max_by(name, "entry_id").alias(name) for name in kept),
-            *_newest(summaries, "answer"),
-        )
+        winners.groupBy("match_key")
+        .agg(*_at_highest(winners, "entry_id", kept), *_newest(summaries, "answer"))
         .where(F.col("payer_id").isNotNull())
     )
 
@@ -103,8 +109,17 @@ def _in_role(role: str, names: Sequence[str], applies: Column) -> list[Column]:
 def _newest(summaries: DataFrame, role: str) -> list[Column]:
     """Aggregates that keep the newest entry in a role; none if the summaries lack the role."""
     names = [f"{role}_{name}" for name in ROLES[role]]
-    # One aggregate per column, not one struct: it can be hashed, and unused columns are pruned.
-    return [F.max_by(n, f"{role}_entry_id").alias(n) for n in names if n in summaries.columns]
+    return _at_highest(summaries, f"{role}_entry_id", [n for n in names if n in summaries.columns])
+
+
+def _at_highest(rows: DataFrame, order: str, names: Sequence[str]) -> list[Column]:
+    """Aggregates that keep the named columns of the row with the highest `order`."""
+    # Columns of fixed width are fastest one by one, in a hash table. Any text makes Spark sort
+    # instead, and then a single struct is fastest.
+    if all(rows.schema[name].dataType != TEXT for name in names):
+        return [F.max_by(name, order).alias(name) for name in names]
+    packed = F.max_by(F.struct(*names), order)
+    return [packed[name].alias(name) for name in names]
 
 
 def _other_columns(summaries: DataFrame) -> list[str]:

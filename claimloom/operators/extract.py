@@ -39,10 +39,14 @@ EXTRACT_COLUMNS = tuple(EXTRACT_SCHEMA.names)
 # The advice list of a payment that came without any advice.
 PAID_WITHOUT_ADVICE = "PWA"
 
+# What a latest bill knows of its charge, unless more is asked for.
+CHARGE_IDS = ("charge_id", "match_key", "client_id", "provider_id")
+
 
 def diagnosed_charges(tables: BillingTables) -> DataFrame:
-    """The keyed charges with their `diagnosis_code`."""
-    return keyed_charges(tables).join(primary_diagnoses(tables.diagnoses), "charge_id", "left")
+    """Each charge's `match_key` and the columns that it gives the extract."""
+    charges = keyed_charges(tables).select(*CHARGE_IDS, "cpt_code")
+    return charges.join(primary_diagnoses(tables.diagnoses), "charge_id", "left")
 
 
 def with_remittance_date(bills: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def with_advice_list(bills: DataFrame, lists: DataFrame) -> DataFrame:
 
 def answered_bills(tables: BillingTables) -> DataFrame:
     """The latest bills with their `remittance_date`."""
-    return _answered(tables, keyed_charges(tables), advised_entries(tables.advice, tables.ledger))
+    return _answered(tables, advised_entries(tables.advice, tables.ledger))
 
 
 def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
@@ -70,7 +74,7 @@ def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> Da
     """
     # Both uses share this frame's last shuffle, so the ledger is joined to the advice only once.
     advised = advised_entries(tables.advice, tables.ledger)
-    bills = _answered(tables, keyed_charges(tables) if charges is None else charges, advised)
+    bills = _answered(tables, advised, charges)
     code_counts = listed_advice(tables.advice, advised).groupBy("remittance_id", "code").count()
     return with_advice_list(bills, advice_lists(code_counts))
 
@@ -90,6 +94,10 @@ def keyed_extract(tables: BillingTables) -> DataFrame:
     return with_labels(outcomes, tables).select("match_key", *EXTRACT_COLUMNS)
 
 
-def _answered(tables: BillingTables, charges: DataFrame, advised: DataFrame) -> DataFrame:
+def _answered(
+    tables: BillingTables, advised: DataFrame, charges: DataFrame | None = None
+) -> DataFrame:
+    if charges is None:
+        charges = keyed_charges(tables).select(*CHARGE_IDS)
     summaries = charge_summaries(tables.ledger, tables.claims, charges, advised)
     return with_remittance_date(latest_bills(summaries))

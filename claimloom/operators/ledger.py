@@ -47,8 +47,8 @@ def with_charge(rows: DataFrame, charges: DataFrame, *, one_per_charge: bool = F
         joined = rows.join(charges, "charge_id", "left")
     else:
         joined = lookup(rows, charges, "charge_id")
-    keys = {name: F.coalesce(name, F.lit("")) for name in ("charge_key", "match_key")}
-    return joined.withColumns({"charge_id": F.col("_found_id"), **keys}).drop("_found_id")
+    keys = [name for name in ("charge_key", "match_key") if name in charges.columns]
+    return joined.withColumn("charge_id", F.col("_found_id")).drop("_found_id").fillna("", keys)
 
 
 def with_payer(rows: DataFrame, claims: DataFrame) -> DataFrame:

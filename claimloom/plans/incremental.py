@@ -13,7 +13,7 @@ from claimloom.functions.dates import start_of
 from claimloom.functions.money import total
 from claimloom.operators import extract
 from claimloom.operators.advice import advice_lists, advised_entries, stated_advice
-from claimloom.operators.bills import ROLES, charge_summaries, latest_bills, merged_summaries
+from claimloom.operators.bills import charge_summaries, latest_bills, merged_summaries
 from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.operators.ledger import unseen_entries
 from claimloom.operators.pseudonyms import COMPANY, with_pseudonym
@@ -23,6 +23,16 @@ from claimloom.storage.batches import BatchLog, KeyedTable
 from claimloom.storage.folders import Folder, Location
 from claimloom.storage.scratch import materialized
 
+_SUMMARY_COLUMNS = """
+    match_key string, charge_id bigint, cpt_code string, diagnosis_code string,
+    client_id bigint, provider_id bigint, remitted boolean,
+    bill_entry_id bigint, bill_post_date timestamp_ntz,
+    bill_payer_id bigint, bill_submitted_date timestamp_ntz,
+    payment_entry_id bigint, payment_post_date timestamp_ntz,
+    payment_payer_id bigint, payment_submitted_date timestamp_ntz,
+    answer_entry_id bigint, answer_post_date timestamp_ntz, answer_remittance_id bigint
+"""
+
 
 class StoredLedger:
     """A ledger table that holds each entry once, however often deliveries repeat it."""
@@ -89,7 +99,7 @@ class StoredExtract:
     def __init__(self, spark: SparkSession, source: Source, location: Location):
         folder = Folder(spark, location)
         self._tables = open_tables(spark, source).preload()
-        self._summaries = BatchLog(folder / "summaries", _summary_columns())
+        self._summaries = BatchLog(folder / "summaries", _SUMMARY_COLUMNS)
         self._codes = BatchLog(
             folder / "codes", "remittance_id bigint, entry_id bigint, code string, count bigint"
         )
@@ -154,13 +164,3 @@ def _changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("match_key", "new.*", F.col("new").isNull().alias("deleted"))
     )
-
-
-def _summary_columns() -> str:
-    sources = (schemas.LEDGER, schemas.CLAIMS, schemas.ADVICE)
-    types = {f.name: f.data_type.simpleString() for table in sources for f in table.fields}
-    roles = [f"{role}_{name} {types[name]}" for role, names in ROLES.items() for name in names]
-    return (
-        "match_key string, charge_id bigint, cpt_code string, diagnosis_code string,"
-        f" client_id bigint, provider_id bigint, remitted boolean, {', '.join(roles)}"
-    )

@@ -9,7 +9,7 @@ from claimloom.functions import entry_types
 from claimloom.functions.text import fold
 from claimloom.operators import advice, diagnoses, labels, ledger
 from claimloom.operators.bills import charge_summaries, latest_bills
-from claimloom.operators.extract import bill_outcomes
+from claimloom.operators.extract import CHARGE_IDS, bill_outcomes
 from claimloom.operators.joins import lookup
 from claimloom.operators.running import count_after, with_running
 from claimloom.sources.tables import Source, open_tables
@@ -87,7 +87,9 @@ def billing_candidates(spark: SparkSession, source: Source) -> DataFrame:
 def latest_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The newest candidate of each key. A key whose newest candidate has no payer gives no row."""
     tables = open_tables(spark, source)
-    summaries = charge_summaries(tables.ledger, tables.claims, ledger.keyed_charges(tables))
+    shown = (*CHARGE_IDS, "charge_key", "service_date", "cpt_code")
+    charges = ledger.keyed_charges(tables).select(*shown)
+    summaries = charge_summaries(tables.ledger, tables.claims, charges, with_amounts=True)
     return latest_bills(summaries).selectExpr(*LEDGER_LAYOUT)
 
 
