@@ -16,6 +16,9 @@ from claimloom.operators.running import with_pieces
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.scratch import materialize
 
+# Orderings are cut into pieces of about this length or more, so few neighbors straddle a cut.
+CLIENTS_PER_PIECE = 2_000
+
 # K-means sees shares in so many steps, hashed into so many slots. Distances use the exact shares.
 SHARE_STEPS = 500
 VECTOR_WIDTH = 2**14
@@ -36,18 +39,16 @@ def similar_clients(
     Clients are sorted by their MinHash sketch, which puts similar ones side by side, and compared
     with their `neighbors` on each side. More `orderings` find more of the true best peers.
     """
-    menus = (
+    menus = materialize(
         _ordered_procedures(spark, source)
         .groupBy("client_id")
         .agg(F.collect_set("procedure_id").alias("menu"))
         .where(F.size("menu") >= min_procedures)
     )
     sketch = F.array_sort(F.transform("menu", lambda item: F.hash("ordering", item)))
-    sketched = (
-        materialize(menus)
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumn("sketch", sketch)
-    )
+    ordering = F.explode(F.sequence(F.lit(1), F.lit(orderings)))
+    sketched = menus.withColumn("ordering", ordering).withColumn("sketch", sketch)
+    cut_count = 1 + menus.count() * orderings // CLIENTS_PER_PIECE
     order = ["sketch", "client_id"]
     line = Window.partitionBy("ordering", "_piece").orderBy(*order)
     following = F.collect_list(F.struct("client_id", "menu")).over(line.rowsBetween(1, neighbors))
@@ -58,7 +59,7 @@ def similar_clients(
     ]
     ranking = Window.partitionBy("client_id").orderBy(F.desc("similarity"), "peer_id")
     return (
-        with_pieces(sketched, ["ordering"], order)
+        with_pieces(sketched, ["ordering"], order, cut_count)
         .withColumn("following", following)
         .withColumn("other", F.explode("following"))
         .withColumn("similarity", _jaccard(F.col("menu"), F.col("other.menu")))

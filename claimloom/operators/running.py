@@ -67,7 +67,8 @@ def with_running(
     `order` must tell the rows of a group apart. With no `by`, all rows form one group. `rows` is
     scanned three times, so it must be deterministic and should be materialized if it is costly.
     """
-    pieces = with_pieces(rows, by, order)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = with_pieces(rows, by, order, CUTS_PER_PARTITION * partitions)
     group = ["_group", *by]
     totals = (
         pieces.where("_is_cut")
@@ -98,13 +99,14 @@ def with_running(
     )
 
 
-def with_pieces(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut large groups into consecutive pieces that are a fraction of a shuffle partition each.
+def with_pieces(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], cut_count: int
+) -> DataFrame:
+    """Cut the ordered groups into consecutive pieces, at `cut_count` rows sampled from them all.
 
     Adds the group's hash `_group`, whether the group `_is_cut`, and the row's `_piece` of it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
+    cut_count = min(cut_count, MAX_CUTS)
     draw = F.xxhash64(*by, *order)
     # Without `by` the group is 0 on every row; a literal could not serve as a join key.
     rows = rows.withColumn("_group", F.xxhash64(*by) if by else F.pmod(draw, F.lit(1)))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.dates import days_between, start_of
 from claimloom.functions.money import TOTAL_TYPE, ratio, total
+from claimloom.functions.text import non_blank, without_spaces
+from claimloom.operators.advice import advice_on_entries
 from claimloom.operators.claims import claim_lines
 from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import distinct_entries, enriched_entries, keyed_charges
@@ -39,6 +41,57 @@ def denial_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def denial_reasons(spark: SparkSession, source: Source) -> DataFrame:
+    """The advice codes on each payer's denied lines, with the amount billed on those lines.
+
+    `denial_rate` is the share denied among all decided lines with the code, which tells a reason
+    for refusal from a routine adjustment. A line with several codes counts under each.
+    """
+    tables = open_tables(spark, source)
+    line = ("charge_id", "claim_id")
+    codes = (
+        advice_on_entries(tables.advice, tables.ledger.where(entry_types.is_remittance()))
+        .select(*line, F.upper(without_spaces("code")).alias("code"))
+        .distinct()
+    )
+    denied = F.count_if("is_denied")
+    return (
+        lookup(codes, claim_lines(tables.ledger, tables.claims), *line, how="inner")
+        .groupBy("payer_id", "code")
+        .agg(
+            denied.alias("denied_lines"),
+            total("billed", F.col("is_denied")).alias("denied_amount"),
+            ratio(denied, F.count("*")).alias("denial_rate"),
+        )
+        .where(F.col("denied_lines") > 0)
+    )
+
+
+def first_pass_yield(spark: SparkSession, source: Source) -> DataFrame:
+    """Per payer and month, the share of procedures that were paid on the first claim sent for them.
+
+    A procedure counts under the payer and month of that claim. `paid_later` counts those that took
+    another claim or a rebill, which is the cost of rework.
+    """
+    tables = open_tables(spark, source)
+    keys = keyed_charges(tables).where(non_blank("order_number"))
+    lines = claim_lines(tables.ledger, tables.claims).where(F.col("submitted_date").isNotNull())
+    first_claim = F.min(F.struct("submitted_date", "claim_id", "charge_id", "payer_id", "is_paid"))
+    at_once = F.count_if("first.is_paid")
+    return (
+        lookup(lines, keys, "charge_id", how="inner")
+        .groupBy("match_key")
+        .agg(first_claim.alias("first"), F.bool_or("is_paid").alias("ever_paid"))
+        .groupBy("first.payer_id", start_of("month", "first.submitted_date").alias("first_month"))
+        .agg(
+            F.count("*").alias("procedures"),
+            at_once.alias("paid_at_once"),
+            (F.count_if("ever_paid") - at_once).alias("paid_later"),
+            ratio(at_once, F.count("*")).alias("first_pass_share"),
+        )
+    )
+
+
 def denial_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """Each denied line with the next payment for its procedure, under any claim or rebill."""
     tables = open_tables(spark, source)

@@ -90,6 +90,20 @@ def receivables_rollforward(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def days_in_receivables(spark: SparkSession, source: Source, *, months: int = 3) -> DataFrame:
+    """Each lab's receivables at each month's end, in days of its billing over the last `months`.
+
+    The figure is null where nothing was billed in that time.
+    """
+    recent = Window.partitionBy("lab_id").orderBy("post_month").rowsBetween(1 - months, 0)
+    days = F.sum(F.dayofmonth(F.last_day("post_month"))).over(recent)
+    daily_billing = ratio(F.sum("charged").over(recent), days)
+    outstanding = F.when(daily_billing > 0, F.col("closing") / daily_billing)
+    return receivables_rollforward(spark, source).select(
+        "lab_id", "post_month", "closing", outstanding.alias("days_outstanding")
+    )
+
+
 def collection_cohorts(spark: SparkSession, source: Source, *, months: int = 12) -> DataFrame:
     """For each month of service, the payer cash collected by each of the `months` after it."""
     tables = open_tables(spark, source)

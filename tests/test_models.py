@@ -15,7 +15,7 @@ from claimloom.models.diagnoses import diagnosis_suggestions
 from claimloom.models.providers import unusual_provider_billing
 from claimloom.sources import schemas
 from claimloom.sources.tables import open_tables
-from tests.support import ask, assert_same, day, fetch, records, write_tables
+from tests.support import ask, assert_same, day, fetch, records, settings, write_tables
 
 both = pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 EARLIER = "submitted_date < DATE '2024-07-01'"
@@ -163,8 +163,9 @@ def test_similar_clients_against_all_pairs(spark, folder, least):
         return len(menus[a] & menus[b]) / len(menus[a] | menus[b])
 
     found = defaultdict(list)
-    similar = clients.similar_clients(spark, folder, min_procedures=least)
-    for client, peer, score, position in fetch(similar):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        similar = fetch(clients.similar_clients(spark, folder, min_procedures=least))
+    for client, peer, score, position in similar:
         assert client != peer and 0 < score == similarity(client, peer)
         found[client].append((-score, peer, position))
     for peers in found.values():

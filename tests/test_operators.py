@@ -58,7 +58,7 @@ def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, monkeypatch, l
 def test_a_hot_group_is_cut_into_small_consecutive_pieces(skewed):
     # Most of the order lies in a narrow band, which equal-width pieces would not divide.
     rows = skewed.withColumn("id", F.when(F.col("id") == 3, 2**62).otherwise(F.col("id")))
-    pieces = running.with_pieces(rows, ["key"], ["id"]).where("key = 0")
+    pieces = running.with_pieces(rows, ["key"], ["id"], cut_count=128).where("key = 0")
     spans = sorted(fetch(pieces.groupBy("_piece").agg(F.min("id"), F.max("id"), F.count("*"))))
     assert max(size for *_, size in spans) < 30_000 / 4
     assert all(earlier[2] < later[1] for earlier, later in zip(spans, spans[1:]))
