@@ -16,7 +16,7 @@ from claimloom import __version__
 from claimloom.catalog import STREAM_JOBS, batch_jobs
 from claimloom.plans.delivery import import_extract
 from claimloom.plans.export import DEFAULT_SPEC, export_extract, publish_csv
-from claimloom.session import build_session
+from claimloom.session import build_session, fit_shuffles
 from claimloom.sources.database import Database
 from claimloom.sources.restarts import with_restarts
 from claimloom.sources.snapshot import land_tables
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _export(args: argparse.Namespace) -> None:
     """publish the claims extract as CSV"""
     export = export_extract(
-        _session(),
+        _session(args.tables),
         _source(args),
         args.output,
         name=args.name,
@@ -63,7 +63,7 @@ def _import(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """run a job and store its result as <output>/<job>.parquet or .csv"""
-    job, spark, source = batch_jobs()[args.job], _session(), _source(args)
+    job, spark, source = batch_jobs()[args.job], _session(args.tables), _source(args)
     options = _options(job, args.set)
     target = Folder(spark, args.output) / f"{args.job}.{args.format}"
 
@@ -138,8 +138,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(tables: str | None = None) -> SparkSession:
+    """The session, with shuffles sized for a job that reads the folder `tables` whole."""
+    spark = SparkSession.getActiveSession() or build_session()
+    if tables:
+        fit_shuffles(spark, Folder(spark, tables).size())
+    return spark
 
 
 def _source(args: argparse.Namespace) -> str | Database:
@@ -163,5 +167,8 @@ def _options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
         if name not in settable:
             known = ", ".join(settable) or "none"
             raise SystemExit(f"unknown option {name!r}; the job takes: {known}")
-        options[name] = parsers.get(type(defaults[name]), str)(text)
+        try:
+            options[name] = parsers.get(type(defaults[name]), str)(text)
+        except ValueError:
+            raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text!r}") from None
     return options

@@ -19,7 +19,7 @@ from claimloom.operators.joins import lookup
 from claimloom.periods import LAST_CLOSE
 from claimloom.sources.tables import BillingTables, Source, open_tables
 from claimloom.storage.folders import Location, replacing
-from claimloom.storage.scratch import materialize, result_folder
+from claimloom.storage.scratch import materialize, output_folder
 
 # What is known about a line when its claim is submitted.
 TRAITS = ("payer_id", "class_id", "procedure_id", "has_diagnosis")
@@ -34,7 +34,7 @@ def denial_risk_model(
     source: Source,
     *,
     cutoff: date = LAST_CLOSE,
-    model_folder: Location | None = None,
+    output: Location | None = None,
 ) -> DataFrame:
     """The decided lines submitted from `cutoff` on, with their outcome and predicted `risk`.
 
@@ -42,7 +42,7 @@ def denial_risk_model(
     """
     lines = materialize(decided_lines(open_tables(spark, source)))
     earlier = F.col("submitted_date") < local_time(cutoff)
-    folder = result_folder(spark, model_folder, "denial_model")
+    folder = output_folder(spark, output) / "denial_model"
     with replacing(folder) as draft:
         fit_denials(lines.where(earlier)).save(draft.path)
     scored = score_denials(PipelineModel.load(folder.path), lines.where(~earlier))

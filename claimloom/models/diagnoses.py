@@ -14,7 +14,7 @@ from claimloom.operators.joins import lookup
 from claimloom.periods import LAST_CLOSE
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location, replacing
-from claimloom.storage.scratch import materialize, result_folder
+from claimloom.storage.scratch import materialize, output_folder
 
 
 def diagnosis_suggestions(
@@ -23,7 +23,7 @@ def diagnosis_suggestions(
     *,
     cutoff: date = LAST_CLOSE,
     count: int = 3,
-    model_folder: Location | None = None,
+    output: Location | None = None,
 ) -> DataFrame:
     """The charges served from `cutoff` on, with their actual diagnosis and `count` suggestions.
 
@@ -42,7 +42,7 @@ def diagnosis_suggestions(
         .groupBy("procedure_id", F.col("actual_code").alias("code"))
         .agg(F.count("*").alias("uses"))
     )
-    folder = result_folder(spark, model_folder, "diagnosis_model")
+    folder = output_folder(spark, output) / "diagnosis_model"
     with replacing(folder) as draft:
         uses.write.parquet(draft.path)
     stored = spark.read.schema(uses.schema).parquet(folder.path)

@@ -16,7 +16,7 @@ from claimloom.operators.joins import lookup
 from claimloom.periods import FORECAST_START, LAST_CLOSE
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location
-from claimloom.storage.scratch import materialize, result_folder
+from claimloom.storage.scratch import materialize, output_folder
 
 LAG_FACTORS = [("class_id",), ("payer_id",)]
 PAYMENT_FACTORS = [("class_id",), ("payer_id",), ("procedure_id",), ("payer_id", "procedure_id")]
@@ -30,7 +30,7 @@ def remittance_lag_model(
     source: Source,
     *,
     cutoff: date = LAST_CLOSE,
-    model_folder: Location | None = None,
+    output: Location | None = None,
 ) -> DataFrame:
     """The claims submitted from `cutoff` on, with their actual and predicted days to an answer.
 
@@ -44,7 +44,7 @@ def remittance_lag_model(
     )
 
     earlier = F.col("submitted_date") < local_time(cutoff)
-    folder = result_folder(spark, model_folder, "lag_model")
+    folder = output_folder(spark, output) / "lag_model"
     training = claims.where(earlier & F.col("actual_days").isNotNull())
     training = training.withColumn("log_days", F.log1p("actual_days"))
     fit_effects(training, "log_days", LAG_FACTORS, folder)
@@ -59,7 +59,7 @@ def expected_payment_model(
     source: Source,
     *,
     cutoff: date = LAST_CLOSE,
-    model_folder: Location | None = None,
+    output: Location | None = None,
 ) -> DataFrame:
     """The billed lines submitted from `cutoff` on, with what they should bring if they are paid.
 
@@ -74,7 +74,7 @@ def expected_payment_model(
     lines = materialize(lines.select(*shown, "submitted_date", "class_id", *PAYMENT_FACTORS[-1]))
 
     earlier = F.col("submitted_date") < local_time(cutoff)
-    folder = result_folder(spark, model_folder, "payment_model")
+    folder = output_folder(spark, output) / "payment_model"
     training = lines.where(earlier & (F.col("paid") > 0))
     training = training.withColumn("log_share", F.log(ratio(F.col("paid"), F.col("billed"))))
     fit_effects(training, "log_share", PAYMENT_FACTORS, folder)

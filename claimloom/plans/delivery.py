@@ -11,18 +11,18 @@ from claimloom.sources.csv_files import read_csv, read_damaged_csv, write_csv
 from claimloom.sources.tables import Source
 from claimloom.storage.folders import Folder, Location, replacing
 from claimloom.storage.quarantine import write_with_quarantine
-from claimloom.storage.scratch import result_folder
+from claimloom.storage.scratch import output_folder
 
 
 def extract_delivery_by_payer(
     spark: SparkSession, source: Source, *, output: Location | None = None
 ) -> DataFrame:
-    """Write each payer's extract rows to `payers/for_payer=<id>` and return the `manifest`.
+    """Write each payer's extract rows to a CSV folder of its own, and return the manifest.
 
-    The manifest is measured on the written files. Both replace an earlier delivery as a whole, so
-    no folder of a payer without rows is left in it.
+    `<output>/delivery` gets the folders `payers/for_payer=<id>` and the `manifest`, which is
+    measured on the written files. It is replaced as a whole, so no former payer's folder is left.
     """
-    folder = result_folder(spark, output, "delivery")
+    folder = output_folder(spark, output) / "delivery"
     # Rebalancing gives a small payer one file and spreads a large one over many tasks.
     rows = claims_extract(spark, source).withColumn("for_payer", F.col("payer_id"))
     with replacing(folder) as draft:
@@ -44,8 +44,12 @@ def extract_delivery_by_payer(
 def import_extract(spark: SparkSession, files: Location, output: Location) -> DataFrame:
     """Load extract files into a typed table, and their damaged records into its quarantine.
 
-    Returns every record with its `bad_columns`; the quarantine also keeps the original text.
+    Both are in `<output>/imported_extract`, and the quarantine keeps each record's original text.
+    Returns every record with its `bad_columns`.
     """
-    records = read_damaged_csv(spark, files, EXTRACT_SCHEMA)
-    stored = write_with_quarantine(records, F.col("bad_columns").isNotNull(), Folder(spark, output))
+    stored = write_with_quarantine(
+        read_damaged_csv(spark, files, EXTRACT_SCHEMA),
+        F.col("bad_columns").isNotNull(),
+        Folder(spark, output) / "imported_extract",
+    )
     return stored.drop("original_text", "verdict")

@@ -14,7 +14,7 @@ from claimloom.operators.running import max_before, with_running
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location
 from claimloom.storage.quarantine import QUARANTINE, write_with_quarantine
-from claimloom.storage.scratch import result_folder
+from claimloom.storage.scratch import output_folder
 
 
 def ledger_validation(
@@ -23,6 +23,7 @@ def ledger_validation(
     """Store each entry once, in a clean table or its quarantine, and return the faulty ones.
 
     `reasons` names the rules an entry breaks. `copies` counts its rows; repeats are no fault.
+    Both tables are in `<output>/validated_ledger`.
     """
     tables = open_tables(spark, source)
     columns = tables.ledger.columns
@@ -42,7 +43,7 @@ def ledger_validation(
     stored = write_with_quarantine(
         entries.select(*columns, "copies", names_where(rules).alias("reasons")),
         F.col("reasons").isNotNull(),
-        result_folder(spark, output, "ledger"),
+        output_folder(spark, output) / "validated_ledger",
     )
     return stored.where(F.col("verdict") == QUARANTINE).select("entry_id", "copies", "reasons")
 

@@ -13,7 +13,7 @@ from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import with_payer
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location, replacing
-from claimloom.storage.scratch import materialize, result_folder
+from claimloom.storage.scratch import materialize, output_folder
 
 # 2^15 registers give a standard error of 0.6% in 32 KB.
 SKETCH_BITS = 15
@@ -40,7 +40,7 @@ def approx_distinct_tests(
             F.hll_sketch_agg(fold("order_number"), SKETCH_BITS).alias("orders"),
         )
     )
-    folder = result_folder(spark, output, "order_sketches")
+    folder = output_folder(spark, output) / "order_sketches"
     with replacing(folder) as draft:
         sketches.write.parquet(draft.path)
     return order_estimates(spark.read.schema(sketches.schema).parquet(folder.path))

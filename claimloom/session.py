@@ -1,10 +1,8 @@
-"""A Spark session with the settings the jobs are tuned for.
-
-Any session with adaptive execution, which is Spark's default, gives the same results.
-"""
+"""A Spark session with the settings the jobs are tuned for. No result depends on them."""
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides every hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Room for a sketch per payer, or per lab and month, before a task falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streams never drop a late row, so their state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,10 +25,14 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The extract has more generated classes than the default cache holds, and streams rerun it.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression more than doubles planning time.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
+MAX_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,3 +40,21 @@ def build_session(
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("claimloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for so much Parquet, unless it has been set."""
+    if spark.conf.get(PARTITIONS, None) is None:
+        wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        spark.conf.set(PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+
+
+def warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """Warn if a session that was built elsewhere would leave a hot key's join in one task."""
+    get = spark.conf.get
+    adaptive = get("spark.sql.adaptive.enabled"), get("spark.sql.adaptive.skewJoin.enabled")
+    exact_up_to = int(get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    averaged = int(get(PARTITIONS)) > exact_up_to
+    exact_if_skewed = float(get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    if "false" in map(str.lower, adaptive) or (averaged and not exact_if_skewed):
+        warnings.warn("this session cannot split hot keys; see claimloom.session.SETTINGS")

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.joins import narrower
+from claimloom.session import warn_if_blind_to_skew
 from claimloom.sources import schemas
 from claimloom.sources.schemas import SchemaError, Table
 from claimloom.storage.folders import Location
@@ -133,6 +134,7 @@ def open_tables(spark: SparkSession, source: Source) -> BillingTables:
     """
     if isinstance(source, BillingTables):
         return source
+    warn_if_blind_to_skew(spark)
     reader = reader_for(source)
     if reader.live:
         return BillingTables(spark, lambda table: materialize(reader.read(spark, table)))

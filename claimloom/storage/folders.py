@@ -53,6 +53,10 @@ class Folder(os.PathLike):
             return []
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder; 0 if it does not exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def touch(self) -> None:
         """Create an empty marker file at this path, unless there is one."""
         self._files.createNewFile(self._path)

@@ -28,11 +28,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, location)
 
 
-def result_folder(spark: SparkSession, location: Location | None, label: str) -> Folder:
-    """The place a caller chose for a stored result, or else a free one in the shared folder."""
-    if location is not None:
-        return Folder(spark, location)
-    return OwnFolder(shared_folder(spark), "claimloom-result") / label
+def output_folder(spark: SparkSession, location: Location | None = None) -> Folder:
+    """The folder a caller chose for stored results, or else a new one in the shared folder.
+
+    Jobs write to a subfolder with a name of their own, and leave everything else in it alone.
+    """
+    if location is None:
+        return OwnFolder(shared_folder(spark), "claimloom-result")
+    return Folder(spark, location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -33,6 +34,7 @@ def local_session() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York"
+            " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             " -Dderby.stream.error.method=java.io.Writer.nullWriter",
         },
     )
@@ -103,6 +105,17 @@ def assert_one_to_one(pairs: Iterable[tuple]) -> None:
     assert all(name and name.strip() and name != original for original, name in pairs)
 
 
+def side_by_side(request, check: Callable[..., None]) -> dict[frozenset, Future]:
+    """Run a check for the parameters of each selected test that uses the requesting fixture.
+
+    On tiny tables a job spends its time planning on one core, so several run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [test.callspec.params for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {frozenset(case.values()): pool.submit(check, **case) for case in cases}
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was executed."""
     frame.collect()

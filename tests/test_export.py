@@ -132,24 +132,29 @@ def test_connection_error_inside_a_python_task_is_recognized(spark, error, expec
     assert restarts.is_connection_error(raised.value) == expected
 
 
-def test_sql_file_decides_the_result(spark, odd_tables, tmp_path):
-    statement = "WITH Few AS (SELECT ID, Code FROM TblClient) SELECT code AS c, id AS n FROM few;"
-    (tmp_path / "own.sql").write_text(statement)
+@pytest.mark.parametrize("ending", ["", ";\n", " -- a remark", "; -- that's all\n-- really\n"])
+def test_sql_file_decides_the_result(spark, odd_tables, tmp_path, ending):
+    query = "WITH Few AS (SELECT * FROM TblClient) SELECT Code || '{;}' AS c, id AS n FROM few"
+    (tmp_path / "own.sql").write_text(query + ending)
     rows = sql_file_query(spark, odd_tables, sql_file=tmp_path / "own.sql")
-    assert_same(rows, odd_tables, statement)
+    assert_same(rows, odd_tables, query)
+    assert not spark.catalog.tableExists("tblclient")
+
 
-    (tmp_path / "own.sql").write_text("SELECT nothing FROM tblclient")
+@pytest.mark.parametrize("statement", ["SELECT x FROM tblclient", "DROP VIEW IF EXISTS x", ""])
+def test_sql_file_must_hold_a_valid_query(spark, odd_tables, tmp_path, statement):
+    with pytest.raises(FileNotFoundError):
+        sql_file_query(spark, odd_tables, sql_file=tmp_path / "own.sql")
+    (tmp_path / "own.sql").write_text(statement)
     with pytest.raises(AnalysisException):
         sql_file_query(spark, odd_tables, sql_file=tmp_path / "own.sql")
-    with pytest.raises(FileNotFoundError):
-        sql_file_query(spark, odd_tables, sql_file=tmp_path / "absent.sql")
 
 
 def test_new_delivery_has_no_folder_of_a_former_payer(spark, tmp_path):
     for payer in (7, 8):
         rows = {schemas.CLAIMS: [(1, payer, day(2))], schemas.LEDGER: [(1, None, 1, 5, 1, day(1))]}
         tables = write_tables(tmp_path / f"tables{payer}", rows)
-        manifest = extract_delivery_by_payer(spark, tables, output=tmp_path / "delivery")
+        manifest = extract_delivery_by_payer(spark, tables, output=tmp_path)
         assert fetch(manifest) == [(payer, 1, 0, day(2), day(2))]
     (folder,) = (tmp_path / "delivery" / "payers").glob("*=*")
     assert folder.name == "for_payer=8"
@@ -167,7 +172,7 @@ def test_import_quarantines_damaged_records_with_their_text(spark, tmp_path):
     (tmp_path / "in").mkdir()
     header = ",".join(EXTRACT_COLUMNS)
     (tmp_path / "in/part.csv").write_text("\n".join([header, *lines.values(), ""]))
-    imported = import_extract(spark, tmp_path / "in", tmp_path / "out")
+    imported = import_extract(spark, tmp_path / "in", tmp_path)
     found = {record["charge_id"]: record for record in records(imported)}
 
     assert [found[n]["bad_columns"] for n in lines] == [
@@ -175,9 +180,9 @@ def test_import_quarantines_damaged_records_with_their_text(spark, tmp_path):
     ]
     assert found[1]["payer"] == found[2]["payer"] == ' A "B"\nC'
     assert (found[2]["payer_id"], found[2]["cpt_code"]) == (None, "007")
-    clean = spark.read.parquet(str(tmp_path / "out/verdict=clean"))
+    clean = spark.read.parquet(str(tmp_path / "imported_extract/verdict=clean"))
     assert fetch(clean.select("charge_id", "submitted_date")) == [(1, day(2))]
-    quarantine = spark.read.parquet(str(tmp_path / "out/verdict=quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "imported_extract/verdict=quarantine"))
     assert fetch(quarantine.select("charge_id", "original_text")) == list(lines.items())[1:]
 
 
@@ -186,8 +191,8 @@ def test_import_refuses_a_wrong_header(spark, tmp_path):
     header = ",".join(reversed(EXTRACT_COLUMNS))
     (tmp_path / "in/part.csv").write_text(f"{header}\n,,,,,,,,,,,,\n")
     with pytest.raises(SPARK_ERRORS):
-        import_extract(spark, tmp_path / "in", tmp_path / "out")
-    assert not (tmp_path / "out").exists()
+        import_extract(spark, tmp_path / "in", tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
 def test_landing_resumes_after_a_stop(spark, odd_tables, tmp_path):

@@ -37,6 +37,12 @@ def test_lookup_splits_a_hot_key_between_grouping_steps(spark, skewed, how):
         assert "skew=true" in final_plan(regrouped)
 
 
+def test_lookup_still_splits_a_hot_key_among_thousands_of_partitions(spark, skewed):
+    with settings(spark, {**SMALL_CLUSTER, "spark.sql.shuffle.partitions": "2500"}):
+        joined = lookup(skewed, skewed.groupBy("key").count(), "key")
+        assert "skew=true" in final_plan(joined.agg(F.sum("id"), F.sum("count")))
+
+
 def test_plain_join_to_a_grouped_table_does_not_split_a_hot_key(spark, skewed):
     with settings(spark, SMALL_CLUSTER):
         assert "skew=true" not in final_plan(skewed.join(skewed.groupBy("key").count(), "key"))

@@ -7,7 +7,7 @@ import pytest
 from claimloom.catalog import batch_jobs
 from claimloom.plans.extract import claims_extract
 from claimloom.reports.bills import extract_volume_rollup
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, side_by_side
 
 JOBS = batch_jobs()
 ROWS_WHEN_EMPTY = {
@@ -22,12 +22,20 @@ NO_BROADCAST = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_tables):
+    def run(job):
+        rows = JOBS[job](spark, empty_tables)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
+        assert len(rows.collect()) == ROWS_WHEN_EMPTY.get(job, 0)
+
+    return side_by_side(request, run)
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables_without_python_or_cross_joins(spark, empty_tables, job):
-    rows = JOBS[job](spark, empty_tables)
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
-    assert len(rows.collect()) == ROWS_WHEN_EMPTY.get(job, 0)
+def test_job_runs_on_empty_tables_without_python_or_cross_joins(empty_runs, job):
+    empty_runs[frozenset([job])].result()
 
 
 def test_extract_ranks_nothing_and_forces_no_broadcast(spark, small_tables):

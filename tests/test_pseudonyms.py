@@ -13,7 +13,7 @@ from claimloom.operators.pseudonyms import ColumnSpec
 from claimloom.plans import privacy
 from claimloom.plans.export import pseudonymized_extract
 from claimloom.plans.incremental import PseudonymRegistry
-from tests.support import ask, assert_one_to_one, fetch, final_plan, records
+from tests.support import ask, assert_one_to_one, fetch, records
 
 
 @pytest.fixture
