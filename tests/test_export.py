@@ -132,6 +132,16 @@ def test_connection_error_inside_a_python_task_is_recognized(spark, error, expec
     assert restarts.is_connection_error(raised.value) == expected
 
 
+def test_connection_error_is_found_among_several_failed_stages(spark):
+    jvm = spark._jvm
+    task = jvm.org.apache.spark.api.python.PythonException("ConnectionResetError: made up", None)
+    several = jvm.java.lang.RuntimeException("stages failed", jvm.java.lang.Exception("cancelled"))
+    several.addSuppressed(jvm.java.lang.RuntimeException("job aborted", task))
+    with pytest.raises(Py4JJavaError) as raised:
+        jvm.java.util.concurrent.CompletableFuture.failedFuture(several).get()
+    assert restarts.is_connection_error(raised.value)
+
+
 @pytest.mark.parametrize("ending", ["", ";\n", " -- a remark", "; -- that's all\n-- really\n"])
 def test_sql_file_decides_the_result(spark, odd_tables, tmp_path, ending):
     query = "WITH Few AS (SELECT * FROM TblClient) SELECT Code || '{;}' AS c, id AS n FROM few"
