@@ -23,27 +23,34 @@ def advised_entries(advice: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     top_row = F.max(F.struct(fold("code"), "sequence", "remittance_id"))
     tops = stated_advice(advice).groupBy("entry_id").agg(top_row.alias("top"))
-    # Repeats are dropped after the join, which leaves far fewer rows than the ledger has.
+    # Both sides have one row per entry by now, so they join in place and without skew.
     return (
-        lookup(ledger, tops.select("entry_id", "top.remittance_id"), "entry_id", how="inner")
-        .select("entry_id", "charge_id", "post_date", "remittance_id")
-        .distinct()
+        ledger.dropDuplicates(["entry_id"])
+        .join(tops, "entry_id")
+        .select("entry_id", "charge_id", "post_date", "top.remittance_id")
     )
 
 
-def listed_advice(advice: DataFrame, entries: DataFrame) -> DataFrame:
-    """The stated advice rows that name a remittance and one of the distinct `entries`."""
-    named = stated_advice(advice).where(F.col("remittance_id").isNotNull())
-    return lookup(named, entries.select("entry_id"), "entry_id", how="semi")
+def listed_codes(advice: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `count` of each stated `code` per remittance and entry, for the distinct `entries`."""
+    counts = (
+        stated_advice(advice)
+        .where(F.col("remittance_id").isNotNull())
+        .groupBy("remittance_id", "entry_id", "code")
+        .count()
+    )
+    return lookup(counts, entries.select("entry_id"), "entry_id", how="semi")
 
 
-def advice_lists(code_counts: DataFrame) -> DataFrame:
-    """Turn rows of (`remittance_id`, `code`, `count`) into one `advice_list` per remittance.
+def advice_lists(codes: DataFrame) -> DataFrame:
+    """Turn `listed_codes` into one `advice_list` per remittance.
 
     Codes are sorted folded, then as they stand, and lose their spaces only after sorting.
     """
+    # A remittance's task gets one row per different code, however often each is repeated.
+    runs = codes.groupBy("remittance_id", "code").agg(F.sum("count").alias("count"))
     run = repeated_item(without_spaces("code"), F.col("count"))
-    return code_counts.groupBy("remittance_id").agg(
+    return runs.groupBy("remittance_id").agg(
         ordered_list(run, fold("code"), "code").alias("advice_list")
     )
 

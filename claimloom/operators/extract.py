@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from claimloom.functions import entry_types
 from claimloom.operators import labels
-from claimloom.operators.advice import advice_lists, advised_entries, listed_advice
+from claimloom.operators.advice import advice_lists, advised_entries, listed_codes
 from claimloom.operators.bills import charge_summaries, latest_bills
 from claimloom.operators.diagnoses import primary_diagnoses
 from claimloom.operators.joins import lookup
@@ -72,11 +72,13 @@ def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> Da
 
     Keyed `charges` can be given that have more columns to carry along.
     """
-    # Both uses share this frame's last shuffle, so the ledger is joined to the advice only once.
-    advised = advised_entries(tables.advice, tables.ledger)
-    bills = _answered(tables, advised, charges)
-    code_counts = listed_advice(tables.advice, advised).groupBy("remittance_id", "code").count()
-    return with_advice_list(bills, advice_lists(code_counts))
+    # Bills and lists both need the advised entries, and Spark computes a shuffle once if its users
+    # need exactly the same of it. Keyed by all columns and with an id that cannot be null, this
+    # one leaves neither user anything to prune or filter.
+    advised = advised_entries(tables.advice, tables.ledger).fillna(0, ["entry_id"])
+    advised = advised.repartition(*advised.columns)
+    lists = advice_lists(listed_codes(tables.advice, advised))
+    return with_advice_list(_answered(tables, advised, charges), lists)
 
 
 def with_labels(bills: DataFrame, tables: BillingTables) -> DataFrame:

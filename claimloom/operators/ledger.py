@@ -99,14 +99,14 @@ def candidate_entries(tables: BillingTables) -> DataFrame:
 
 
 def type_lists(entries: DataFrame) -> DataFrame:
-    """Per `charge_id`, the written types of its entries in ascending order, as `type_list`."""
+    """Per `charge_id`, the written types of its distinct `entries`, ascending, as `type_list`."""
     # All long codes are written alike, so a group is reduced to one count per written type.
     short = entry_types.SHORT_CODES
     clamped = F.least(F.greatest("type_id", F.lit(short.start - 1)), F.lit(short.stop))
     counts = (
         entries.where(F.col("type_id").isNotNull())
         .groupBy("charge_id", clamped.alias("type_id"))
-        .agg(F.count_distinct("entry_id").alias("entries"))
+        .agg(F.count("*").alias("entries"))
     )
     run = repeated_item(entry_types.written_type(), F.col("entries"))
     return counts.groupBy("charge_id").agg(ordered_list(run, "type_id").alias("type_list"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import start_of
 from claimloom.functions.money import total
 from claimloom.operators import extract
-from claimloom.operators.advice import advice_lists, advised_entries, stated_advice
+from claimloom.operators.advice import advice_lists, advised_entries, listed_codes
 from claimloom.operators.bills import charge_summaries, latest_bills, merged_summaries
 from claimloom.operators.joins import lookup, mentioned_in
-from claimloom.operators.ledger import unseen_entries
+from claimloom.operators.ledger import distinct_entries, unseen_entries
 from claimloom.operators.pseudonyms import COMPANY, with_pseudonym
 from claimloom.sources import schemas
 from claimloom.sources.tables import Source, open_tables
@@ -127,8 +127,7 @@ class StoredExtract:
 
     def _store_facts(self, batch: int, ledger: DataFrame) -> None:
         tables = self._tables.narrowed_to(ledger)
-        listed = stated_advice(tables.advice).where(F.col("remittance_id").isNotNull())
-        self._codes.append(batch, listed.groupBy("remittance_id", "entry_id", "code").count())
+        self._codes.append(batch, listed_codes(tables.advice, distinct_entries(ledger)))
         charges, advised = extract.diagnosed_charges(tables), advised_entries(tables.advice, ledger)
         self._summaries.append(batch, charge_summaries(ledger, tables.claims, charges, advised))
 
@@ -145,13 +144,10 @@ class StoredExtract:
     def _completed(self, bills: DataFrame) -> DataFrame:
         """The bills with their advice lists and labels."""
         wanted = bills.selectExpr("answer_remittance_id AS remittance_id")
-        counts = (
-            mentioned_in(self._codes.read(), wanted, "remittance_id")
-            .dropDuplicates(["remittance_id", "entry_id", "code"])
-            .groupBy("remittance_id", "code")
-            .agg(F.sum("count").alias("count"))
-        )
-        listed = extract.with_advice_list(bills, advice_lists(counts))
+        codes = mentioned_in(self._codes.read(), wanted, "remittance_id")
+        # An entry that came in several batches has had its codes stored by each of them.
+        lists = advice_lists(codes.drop("batch").distinct())
+        listed = extract.with_advice_list(bills, lists)
         return extract.with_labels(listed, self._tables)
 
 

@@ -54,6 +54,7 @@ def unremitted_charges(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     paid = F.count_if(entry_types.reads_as_payment()) > 0
     remitted = F.count_if(entry_types.reads_as_remittance()) > 0
+    entries = ledger.distinct_entries(tables.ledger, "charge_id", "type_id")
     # Existing charges are judged first, so that no list is built for those left out. The entries
     # without a charge can only be judged together, from their list.
     listed = (
@@ -62,7 +63,7 @@ def unremitted_charges(spark: SparkSession, source: Source) -> DataFrame:
         .join(tables.charges.selectExpr("charge_id", "charge_id AS known_id"), "charge_id", "left")
         .where(F.col("unremitted") | F.col("known_id").isNull())
     )
-    entries = lookup(tables.ledger, listed, "charge_id", how="inner", match_null=True)
+    entries = lookup(entries, listed, "charge_id", how="inner", match_null=True)
     types = F.col("type_list")
     return ledger.type_lists(entries.withColumn("charge_id", F.col("known_id"))).where(
         types.contains(str(entry_types.PAYER_PAYMENT))
@@ -116,8 +117,8 @@ def charge_advice(spark: SparkSession, source: Source) -> DataFrame:
 def remittance_advice_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each remittance's advice codes as one sorted list, repeats included."""
     tables = open_tables(spark, source)
-    listed = advice.listed_advice(tables.advice, ledger.distinct_entries(tables.ledger))
-    return advice.advice_lists(listed.groupBy("remittance_id", "code").count())
+    entries = ledger.distinct_entries(tables.ledger)
+    return advice.advice_lists(advice.listed_codes(tables.advice, entries))
 
 
 def remittance_outcome(spark: SparkSession, source: Source) -> DataFrame:

@@ -132,7 +132,8 @@ def charges_with_diagnosis_count(spark: SparkSession, source: Source) -> DataFra
 
 def entry_type_lists(spark: SparkSession, source: Source) -> DataFrame:
     """The ordered list of entry types under every charge id in the ledger."""
-    return ledger.type_lists(open_tables(spark, source).ledger)
+    rows = open_tables(spark, source).ledger
+    return ledger.type_lists(ledger.distinct_entries(rows, "charge_id", "type_id"))
 
 
 def rebilled_keys(spark: SparkSession, source: Source) -> DataFrame:

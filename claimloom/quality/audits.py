@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.money import or_zero, total
 from claimloom.functions.text import LIST_SEPARATOR, fold
-from claimloom.operators.advice import keyed_advice
-from claimloom.operators.ledger import candidate_entries, judged_entries, keyed_charges
+from claimloom.operators.advice import stated_advice
+from claimloom.operators.joins import lookup
+from claimloom.operators.ledger import (
+    candidate_entries,
+    distinct_entries,
+    judged_entries,
+    keyed_charges,
+    with_charge,
+)
 from claimloom.sources.tables import Source, open_tables
 
 
@@ -115,11 +122,16 @@ def payerless_latest_bills(spark: SparkSession, source: Source) -> DataFrame:
 
 def cross_key_remittances(spark: SparkSession, source: Source) -> DataFrame:
     """Remittances that cover several procedures, each of which shows the codes of them all."""
-    return (
-        keyed_advice(open_tables(spark, source))
+    tables = open_tables(spark, source)
+    counts = (
+        stated_advice(tables.advice)
         .where(F.col("remittance_id").isNotNull())
-        .groupBy("remittance_id", "match_key", "entry_id")
+        .groupBy("remittance_id", "entry_id")
         .count()
+    )
+    entries = lookup(counts, distinct_entries(tables.ledger, "charge_id"), "entry_id", how="inner")
+    return (
+        with_charge(entries, keyed_charges(tables))
         .groupBy("remittance_id")
         .agg(
             F.count_distinct("match_key").alias("key_count"),

@@ -49,11 +49,9 @@ def denial_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     line = ("charge_id", "claim_id")
-    codes = (
-        advice_on_entries(tables.advice, tables.ledger.where(entry_types.is_remittance()))
-        .select(*line, F.upper(without_spaces("code")).alias("code"))
-        .distinct()
-    )
+    given = tables.advice.select("entry_id", F.upper(without_spaces("code")).alias("code"))
+    remittances = tables.ledger.where(entry_types.is_remittance())
+    codes = advice_on_entries(given.distinct(), remittances).select(*line, "code").distinct()
     denied = F.count_if("is_denied")
     return (
         lookup(codes, claim_lines(tables.ledger, tables.claims), *line, how="inner")

@@ -94,14 +94,14 @@ def approx_frequent_code_pairs(
     merge in parallel, whereas sketches of them would all have to meet in one task.
     """
     tables = open_tables(spark, source)
-    diagnoses = tables.diagnoses.where(non_blank("code"))
+    diagnoses = tables.diagnoses.where(non_blank("code")).groupBy("charge_id", "code").count()
     counts = materialize(
         lookup(diagnoses, tables.charges.where(non_blank("cpt_code")), "charge_id", how="inner")
         .groupBy(
             standard_code("cpt_code").alias("cpt_code"),
             standard_code("code").alias("diagnosis_code"),
         )
-        .agg(F.count("*").alias("estimate"))
+        .agg(F.sum("count").alias("estimate"))
     )
     counted = counts.withColumn("total_rows", counts.select(F.sum("estimate")).scalar())
     return counted.where(F.col("estimate") * one_in >= F.col("total_rows"))

@@ -107,7 +107,10 @@ class BillingTables:
         return BillingTables(self._spark, lambda t: raw if t == table else self.raw(t))
 
     def narrowed_to(self, ledger: DataFrame) -> BillingTables:
-        """The tables that a batch of ledger rows points to, made cheap for it to join to."""
+        """The tables that a batch of ledger rows points to, made cheap for it to join to.
+
+        They have all the rows that the batch points to, and may have any others too.
+        """
         narrow = narrower(ledger)
 
         def load(table: Table) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from claimloom.expected import expected_sql
+from claimloom.operators import joins
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.sources import schemas
 from claimloom.sources.tables import open_tables
@@ -31,7 +32,9 @@ def test_overlapping_deliveries_store_each_entry_once(spark, tmp_path):
     }
 
 
-def test_stored_extract_equals_the_extract_after_every_batch(spark, tmp_path):
+def test_stored_extract_equals_the_extract_after_every_batch(spark, tmp_path, monkeypatch):
+    # Only the second batch is small enough to have its ids broadcast.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 100)
     rows = odd_rows(seed=3)
     source = write_tables(tmp_path / "all", rows)
     ledger = random.Random(3).sample(rows[schemas.LEDGER], len(rows[schemas.LEDGER]))

@@ -47,7 +47,7 @@ def test_extract_ranks_nothing_and_forces_no_broadcast(spark, small_tables):
 def test_extract_joins_the_ledger_to_the_advice_once(spark, small_tables):
     with settings(spark, NO_BROADCAST):
         plan = final_plan(claims_extract(spark, small_tables))
-    assert len(re.findall(r"Join \[_left_entry_id#\w+\], \[\w+#\w+\], Inner", plan)) == 1
+    assert len(re.findall(r"Join \[entry_id#\w+\], \[\w+#\w+\], Inner", plan)) == 1
 
 
 def test_report_reads_only_what_it_needs(spark, small_tables):
