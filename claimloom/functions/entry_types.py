@@ -1,4 +1,4 @@
-"""What a ledger entry is, judged from its `type_id` and `amount` columns.
+"""What a ledger entry is, going by its `type_id` and `amount` columns.
 
 There are two readings of the type. The `is_*` tests compare the code. The `reads_as_*` tests are
 the extract's established rule, which looks for a digit in the code written in two characters:

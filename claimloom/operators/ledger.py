@@ -62,7 +62,7 @@ def enriched_entries(ledger: DataFrame, charges: DataFrame, claims: DataFrame) -
     return with_charge(lookup(entries, claims, "claim_id"), charges)
 
 
-def judged_entries(tables: BillingTables, where: Column | None = None) -> DataFrame:
+def screened_entries(tables: BillingTables, where: Column | None = None) -> DataFrame:
     """The enriched entries that `where` selects, with `is_candidate` and `has_claim`.
 
     A candidate is an entry that can stand for its procedure in the extract: any bill, or a payment
@@ -93,9 +93,9 @@ def judged_entries(tables: BillingTables, where: Column | None = None) -> DataFr
 
 
 def candidate_entries(tables: BillingTables) -> DataFrame:
-    """The candidates among `judged_entries`."""
+    """The candidates among `screened_entries`."""
     possible = entry_types.is_bill() | entry_types.is_payment()
-    return judged_entries(tables, possible).where("is_candidate").drop("is_candidate")
+    return screened_entries(tables, possible).where("is_candidate").drop("is_candidate")
 
 
 def type_lists(entries: DataFrame) -> DataFrame:

@@ -52,4 +52,4 @@ def import_extract(spark: SparkSession, files: Location, output: Location) -> Da
         F.col("bad_columns").isNotNull(),
         Folder(spark, output) / "imported_extract",
     )
-    return stored.drop("original_text", "verdict")
+    return stored.drop("original_text", "status")

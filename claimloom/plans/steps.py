@@ -55,8 +55,8 @@ def unremitted_charges(spark: SparkSession, source: Source) -> DataFrame:
     paid = F.count_if(entry_types.reads_as_payment()) > 0
     remitted = F.count_if(entry_types.reads_as_remittance()) > 0
     entries = ledger.distinct_entries(tables.ledger, "charge_id", "type_id")
-    # Existing charges are judged first, so that no list is built for those left out. The entries
-    # without a charge can only be judged together, from their list.
+    # Existing charges are tested first, so that no list is built for those left out. The entries
+    # without a charge can only be tested together, from their list.
     listed = (
         tables.ledger.groupBy("charge_id")
         .agg((paid & ~remitted).alias("unremitted"))
@@ -73,7 +73,7 @@ def unremitted_charges(spark: SparkSession, source: Source) -> DataFrame:
 
 def unremitted_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The payments with a payer on existing charges that have nothing read as a remittance."""
-    payments = ledger.judged_entries(open_tables(spark, source), entry_types.is_payment())
+    payments = ledger.screened_entries(open_tables(spark, source), entry_types.is_payment())
     return payments.where("is_candidate").selectExpr(*LEDGER_LAYOUT)
 
 

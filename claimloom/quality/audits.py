@@ -13,8 +13,8 @@ from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import (
     candidate_entries,
     distinct_entries,
-    judged_entries,
     keyed_charges,
+    screened_entries,
     with_charge,
 )
 from claimloom.sources.tables import Source, open_tables
@@ -29,7 +29,7 @@ def extract_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
     contested_key = F.when(F.col("is_candidate"), F.col("match_key"))
     groups = (
-        judged_entries(open_tables(spark, source))
+        screened_entries(open_tables(spark, source))
         .groupBy(unless_newest.alias("fate"), contested_key.alias("match_key"))
         .agg(
             F.count("*").alias("entries"),

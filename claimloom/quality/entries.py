@@ -45,7 +45,7 @@ def ledger_validation(
         F.col("reasons").isNotNull(),
         output_folder(spark, output) / "validated_ledger",
     )
-    return stored.where(F.col("verdict") == QUARANTINE).select("entry_id", "copies", "reasons")
+    return stored.where(F.col("status") == QUARANTINE).select("entry_id", "copies", "reasons")
 
 
 def backdated_entries(spark: SparkSession, source: Source, *, grace_days: int = 7) -> DataFrame:

@@ -12,12 +12,12 @@ QUARANTINE = "quarantine"
 
 
 def write_with_quarantine(rows: DataFrame, faulty: Column, folder: Folder) -> DataFrame:
-    """Write each row to `verdict=clean` or `verdict=quarantine` in a folder, and read both back."""
-    judged = rows.withColumn("verdict", F.when(faulty, QUARANTINE).otherwise(CLEAN))
+    """Write each row to `status=clean` or `status=quarantine` in a folder, and read both back."""
+    marked = rows.withColumn("status", F.when(faulty, QUARANTINE).otherwise(CLEAN))
     with replacing(folder) as draft:
-        judged.write.partitionBy("verdict").parquet(draft.path)
-        for verdict in (CLEAN, QUARANTINE):
-            table = draft / f"verdict={verdict}"
+        marked.write.partitionBy("status").parquet(draft.path)
+        for status in (CLEAN, QUARANTINE):
+            table = draft / f"status={status}"
             if not table.exists():
                 rows.limit(0).write.parquet(table.path)
-    return rows.sparkSession.read.schema(judged.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(marked.schema).parquet(folder.path)

@@ -11,7 +11,7 @@ def test_land_export_and_import(spark, odd_tables, tmp_path):
     main(["land", "--tables", odd_tables, "--output", f"{tmp_path}/snapshot"])
     main(["export", "--tables", f"{tmp_path}/snapshot", "--output", str(tmp_path), "--pseudonyms"])
     main(["import", f"{tmp_path}/claims.csv", "--output", str(tmp_path)])
-    imported = spark.read.parquet(f"{tmp_path}/imported_extract/verdict=clean")
+    imported = spark.read.parquet(f"{tmp_path}/imported_extract/status=clean")
     extract = ask(odd_tables, expected_sql("claims_extract"))
     assert fetch(imported.select("charge_id")) == in_order(row[:1] for row in extract)
     assert not set(fetch(imported.select("client"))) & {row[8:9] for row in extract}

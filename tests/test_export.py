@@ -190,9 +190,9 @@ def test_import_quarantines_damaged_records_with_their_text(spark, tmp_path):
     ]
     assert found[1]["payer"] == found[2]["payer"] == ' A "B"\nC'
     assert (found[2]["payer_id"], found[2]["cpt_code"]) == (None, "007")
-    clean = spark.read.parquet(str(tmp_path / "imported_extract/verdict=clean"))
+    clean = spark.read.parquet(str(tmp_path / "imported_extract/status=clean"))
     assert fetch(clean.select("charge_id", "submitted_date")) == [(1, day(2))]
-    quarantine = spark.read.parquet(str(tmp_path / "imported_extract/verdict=quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "imported_extract/status=quarantine"))
     assert fetch(quarantine.select("charge_id", "original_text")) == list(lines.items())[1:]
 
 

@@ -69,7 +69,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
 
 def test_every_entry_is_stored_once_as_clean_or_faulty(spark, odd_tables, tmp_path):
     faulty = fetch(ledger_validation(spark, odd_tables, output=tmp_path))
-    clean = spark.read.parquet(str(tmp_path / "validated_ledger/verdict=clean"))
+    clean = spark.read.parquet(str(tmp_path / "validated_ledger/status=clean"))
     assert clean.where("reasons IS NOT NULL").isEmpty()
     stored = [row[0] for row in faulty + fetch(clean)]
     entries = ask(odd_tables, "SELECT DISTINCT id FROM tbltransaction_detail")
