@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most ids that are ever broadcast on purpose: about 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# Hot keys are found by counting rows in hash buckets, and dealt out in shares of a partition.
+BUCKETS_PER_PARTITION = 64
+SHARES_PER_PARTITION = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_null: bool = False
@@ -35,6 +39,41 @@ def lookup(
     return joined.drop(*left, *right)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    match_null: bool = False,
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
+    """`lookup` that deals out hot keys itself, at the price of counting the keys of `rows` first.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a hot key whose rows are copies.
+    Here a key is split by its share of the rows, and its rows in `table` are repeated to match.
+    The salt comes from the task that read a row, and from the columns `salt_by`. So copies are
+    spread as widely as they were read, and a retried task salts its rows the same way again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(BUCKETS_PER_PARTITION * partitions, MAX_BROADCAST_IDS)
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets))
+
+    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = (share * partitions * SHARES_PER_PARTITION).cast("int")
+    hot = F.broadcast(counts.select("_bucket", salts.alias("_salts")).where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    rows = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *salt_by), count))
+    table = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return lookup(rows, table, *keys, "_salt", how=how, match_null=match_null).drop("_salt")
+
+
 def mentioned_in(
     table: DataFrame, rows: DataFrame, *keys: str, match_null: bool = False
 ) -> DataFrame:

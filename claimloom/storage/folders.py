@@ -61,6 +61,14 @@ class Folder(os.PathLike):
         """Create an empty marker file at this path, unless there is one."""
         self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file at this path, which must be free."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename_to(self, target: Folder) -> None:
         """Give the folder a path that is still free."""
         if target.exists():
