@@ -132,7 +132,8 @@ class _Gadgets:
         """Each token's target and column, the rows of the states in use, and the pages of bits."""
         tokens = list(self._targets)
         used, states = np.unique([0, *self._targets.values()], return_inverse=True)
-        targets, columns = np.full((2, max(tokens) + 1), NONE, np.int32)
+        targets = np.full(max(self._widths) + 1, NONE, np.int32)
+        columns = np.zeros_like(targets)
         targets[tokens], columns[tokens] = states[1:], [self._columns[token] for token in tokens]
         bits = b"".join(page.to_bytes(ARC_PAGE // 8, "little") for page in self._pages)
         pages = np.frombuffer(bits, np.uint8).reshape(len(self._pages), -1)

@@ -1,6 +1,6 @@
 """Deleting runs of lines that occurred before, found by winnowing over line hashes.
 
-A window is the shortest run of whole lines, from any line on, that has `min_words` words. Its
+A window is the shortest run of whole lines, from or up to any line, that has `min_words` words. Its
 fingerprint is its line with the least hash (Schleimer, Wilkerson and Aiken, "Winnowing: local
 algorithms for document fingerprinting", SIGMOD 2003). A repeated run that is long enough holds a
 window, so all of its occurrences are guaranteed to select the same line.
@@ -13,7 +13,7 @@ positions would, but forms no pairs, so a passage that a third of the corpus sha
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import partial
 from itertools import accumulate
@@ -110,13 +110,16 @@ def winnow(text: bytes, min_words: int) -> tuple[list, list]:
     numbers = [number for number, words in enumerate(lines) if words]
     words_before = [0, *accumulate(len(lines[number]) for number in numbers)]
 
+    windows = set()
+    for bound, words in enumerate(words_before):
+        windows.add((bound, bisect_left(words_before, words + min_words)))
+        windows.add((bisect_right(words_before, words - min_words) - 1, bound))
+
     minima = defaultdict(list)
-    for start in range(len(numbers)):
-        end = bisect_left(words_before, words_before[start] + min_words, start + 1)
-        if end > len(numbers):
-            break
-        window = numbers[start:end]
-        minima[min(reversed(window), key=hashes.__getitem__)].append((window[0], window[-1]))
+    for start, end in sorted(windows):
+        if 0 <= start < end <= len(numbers):
+            window = numbers[start:end]
+            minima[min(reversed(window), key=hashes.__getitem__)].append((window[0], window[-1]))
     return hashes, list(minima.items())
 
 
