@@ -196,7 +196,7 @@ def chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _check_supported(settings: dict) -> None:
     model, decoder = settings["model"], settings["decoder"]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in settings["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options.append(token["normalized"] and settings["normalizer"])

@@ -35,7 +35,7 @@ def test_forward_backward_against_all_paths():
     marginals, moves = np.zeros((11, 3)), np.zeros((3, 3))
     for places in np.split(np.arange(11), np.cumsum(lengths)[:-1]):
         paths = [list(path) for path in product(range(3), repeat=len(places))]
-        weights = np.exp([scores[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        weights = np.exp([sum(scores[places, p]) + sum(transitions[p[:-1], p[1:]]) for p in paths])
         for path, share in zip(paths, weights / weights.sum()):
             marginals[places, path] += share
             for move in pairwise(path):
