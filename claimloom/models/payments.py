@@ -97,7 +97,7 @@ def weekly_cash_forecast(
     It uses nothing that was posted or submitted from `start` on.
     """
     tables = open_tables(spark, source)
-    week = F.floor(days_between(F.lit(start), "post_date") / 7).cast("int")
+    week = F.floor(days_between(F.lit(start), "post_day") / 7).cast("int")
     known = F.coalesce(F.col("submitted_date") < local_time(start), F.lit(True))
     weekly = materialize(
         lookup(payer_cash(tables), tables.payers, "payer_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import fold, non_blank, ordered_list, repeated_item, without_spaces
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.operators.ledger import keyed_charges, with_charge
 from claimloom.sources.tables import BillingTables
 
@@ -57,10 +57,19 @@ def advice_lists(codes: DataFrame) -> DataFrame:
 
 def advice_on_entries(advice: DataFrame, ledger: DataFrame) -> DataFrame:
     """The stated advice rows whose entry exists, with that entry's columns."""
-    entries = ledger.dropDuplicates(["entry_id"])
-    return lookup(stated_advice(advice), entries, "entry_id", how="inner")
+    return with_entry(stated_advice(advice), ledger.dropDuplicates(["entry_id"]))
 
 
 def keyed_advice(tables: BillingTables) -> DataFrame:
     """`advice_on_entries` with the columns of each entry's keyed charge."""
-    return with_charge(advice_on_entries(tables.advice, tables.ledger), keyed_charges(tables))
+    # Entries get their charges first, so that copies of advice rows pass through only one join.
+    advice = stated_advice(tables.advice)
+    advised = tables.ledger.dropDuplicates(["entry_id"]).join(
+        advice.select("entry_id").distinct(), "entry_id"
+    )
+    return with_entry(advice, with_charge(advised, keyed_charges(tables)))
+
+
+def with_entry(advice: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join advice rows, any share of which may be on one entry or equal, to distinct `entries`."""
+    return salted_lookup(advice, entries, "entry_id", how=how, salt_by=["code"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
+from claimloom.functions.dates import day_of
 from claimloom.functions.money import total
 from claimloom.operators.joins import lookup
 from claimloom.operators.ledger import with_payer
@@ -53,6 +54,11 @@ def claim_answers(tables: BillingTables) -> DataFrame:
 
 
 def payer_cash(tables: BillingTables) -> DataFrame:
-    """Each dated payer payment or reversal whose claim has a payer, once, with its claim."""
-    dated = tables.ledger.where(entry_types.is_payer_cash() & F.col("post_date").isNotNull())
-    return with_payer(dated.dropDuplicates(["entry_id"]), tables.claims)
+    """The `amount` of payer payments and reversals per `post_day` and claim that has a payer."""
+    daily = (
+        tables.ledger.where(entry_types.is_payer_cash() & F.col("post_date").isNotNull())
+        .dropDuplicates(["entry_id"])
+        .groupBy("claim_id", day_of("post_date").alias("post_day"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    return with_payer(daily, tables.claims)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ MAX_BROADCAST_IDS = 2_000_000
 BUCKETS_PER_PARTITION = 64
 SHARES_PER_PARTITION = 4
 
+# A batch's ids are summed up in at most so many blocks, and given to a scan as so many ranges.
+MAX_ID_BLOCKS = 4096
+MAX_ID_RANGES = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_null: bool = False
@@ -27,6 +33,7 @@ def lookup(
     the key gives the join shuffles of its own, which can always be split.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. With `match_null`, null is a key like any other.
+    Without it, rows whose id is null match nothing, and are spread by another of their ids.
     Where both sides are unique on the key, a plain join is cheaper.
     """
     left = {f"_left_{key}": F.greatest(key, key) for key in keys}
@@ -35,6 +42,11 @@ def lookup(
         F.col(a).eqNullSafe(F.col(b)) if match_null else F.col(a) == F.col(b)
         for a, b in zip(left, right)
     ]
+    ids = [name for name, kind in rows.dtypes if kind == "bigint" and name.isidentifier()]
+    other_ids = [name for name in ids if name not in keys]
+    if how in ("left", "anti") and not match_null and keys[0] in ids and other_ids:
+        left[f"_left_{keys[0]}"] = F.coalesce(keys[0], other_ids[0])
+        matches.append(F.col(keys[0]).isNotNull())
     joined = rows.withColumns(left).join(table.withColumns(right).drop(*keys), matches, how)
     return joined.drop(*left, *right)
 
@@ -75,21 +87,43 @@ def salted_lookup(
 
 
 def mentioned_in(
-    table: DataFrame, rows: DataFrame, *keys: str, match_null: bool = False
+    table: DataFrame, batch: DataFrame, *keys: str, match_null: bool = False
 ) -> DataFrame:
-    """The rows of `table` whose key occurs in `rows`.
+    """The rows of `table` whose key occurs in `batch`."""
+    return narrower(batch)(table, *keys, match_null=match_null)
+
+
+def narrower(batch: DataFrame) -> Callable[..., DataFrame]:
+    """`mentioned_in` for any number of tables and one batch, which is counted once.
 
-    When `rows` is a small batch, Spark broadcasts its keys and `table` is never shuffled whole.
+    The count decides only whether the keys are broadcast, so that a table is scanned and not
+    shuffled. The rows are the same either way.
     """
-    return lookup(table, rows.select(*keys).distinct(), *keys, how="semi", match_null=match_null)
+    is_small = batch.count() <= MAX_BROADCAST_IDS
+
+    def narrow(table: DataFrame, *keys: str, match_null: bool = False) -> DataFrame:
+        wanted = F.broadcast(batch.select(*keys)) if is_small else batch.select(*keys).distinct()
+        return lookup(table, wanted, *keys, how="semi", match_null=match_null)
+
+    return narrow
 
 
-def narrower(batch: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that drops from a table the rows that a batch has no use for, by an id column.
+def near_ids(batch: DataFrame, key: str) -> Column:
+    """A condition of a few ranges that holds for every id in the batch, for a scan to skip by.
 
-    A left join shuffles its whole table however small the batch is. Narrowed first by the batch's
-    broadcast ids, the table is only scanned. For a batch too large for that, tables stay whole.
+    The ranges leave out the widest gaps between blocks of ids, so that one stray id does not
+    stretch them over all that lies between.
     """
-    if batch.count() > MAX_BROADCAST_IDS:
-        return lambda table, key: table
-    return lambda table, key: table.join(F.broadcast(batch.select(key)), key, "semi")
+    ids = batch.select(key).dropna()
+    for bits in range(8, 64, 6):
+        spans = ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+        blocks = sorted(row[1:] for row in spans.limit(MAX_ID_BLOCKS + 1).collect())
+        if len(blocks) <= MAX_ID_BLOCKS:
+            break
+    if not blocks:
+        return F.lit(False)
+    gaps = [(earlier[1], later[0]) for earlier, later in pairwise(blocks)]
+    condition = F.col(key).between(blocks[0][0], blocks[-1][1])
+    for last, first in nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]):
+        condition &= (F.col(key) <= last) | (F.col(key) >= first)
+    return condition

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
-from claimloom.functions.text import fold, ordered_list, repeated_item, run_together
-from claimloom.operators.joins import lookup, narrower
+from claimloom.functions.text import fold, non_blank, ordered_list, repeated_item, run_together
+from claimloom.operators.joins import lookup, mentioned_in, near_ids
 from claimloom.sources.tables import BillingTables
 
 
@@ -22,17 +22,26 @@ def keyed_charges(tables: BillingTables) -> DataFrame:
     return with_lab.withColumns({"charge_key": key, "match_key": fold(key)})
 
 
+def procedure_of_charge() -> Column:
+    """The procedure of a keyed charge in reports: its key, or itself if it has no order number."""
+    by_itself = F.when(non_blank("order_number"), None).otherwise(F.col("charge_id"))
+    return F.struct("match_key", by_itself.alias("charge_id"))
+
+
 def distinct_entries(ledger: DataFrame, *columns: str) -> DataFrame:
     """`entry_id` and the given columns, once per entry however often the source repeats it."""
     return ledger.select("entry_id", *columns).distinct()
 
 
+def stored_entries(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The `stored` entries whose `entry_id` a batch names."""
+    # Ids grow with time, so their ranges let the scan skip most of the stored files.
+    return mentioned_in(stored.where(near_ids(batch, "entry_id")), batch, "entry_id")
+
+
 def unseen_entries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Each entry of a batch of ledger rows, once, whose `entry_id` is not among the `stored`."""
-    # Ids grow with time, so this range lets the scan skip most of the stored files.
-    lowest, highest = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
-    nearby = stored.select("entry_id").where(F.col("entry_id").between(lowest, highest))
-    known = narrower(batch)(nearby, "entry_id")
+    known = stored_entries(stored.select("entry_id"), batch)
     return batch.dropDuplicates(["entry_id"]).join(known, "entry_id", "anti")
 
 
@@ -62,12 +71,17 @@ def enriched_entries(ledger: DataFrame, charges: DataFrame, claims: DataFrame) -
     return with_charge(lookup(entries, claims, "claim_id"), charges)
 
 
-def screened_entries(tables: BillingTables, where: Column | None = None) -> DataFrame:
+def screened_entries(
+    tables: BillingTables, where: Column | None = None, charges: DataFrame | None = None
+) -> DataFrame:
     """The enriched entries that `where` selects, with `is_candidate` and `has_claim`.
 
     A candidate is an entry that can stand for its procedure in the extract: any bill, or a payment
-    with a payer on an existing charge none of whose entries reads as a remittance.
+    with a payer on an existing charge none of whose entries reads as a remittance. `charges`
+    can be given if other columns than those of the keyed charges are needed.
     """
+    if charges is None:
+        charges = keyed_charges(tables)
     remitted = (
         tables.ledger.where(entry_types.reads_as_remittance())
         .select("charge_id", F.lit(True).alias("remitted"))
@@ -75,7 +89,7 @@ def screened_entries(tables: BillingTables, where: Column | None = None) -> Data
     )
     entries = enriched_entries(
         tables.ledger if where is None else tables.ledger.where(where),
-        keyed_charges(tables).join(remitted, "charge_id", "left"),
+        charges.join(remitted, "charge_id", "left"),
         tables.claims.withColumn("has_claim", F.lit(True)),
     )
     unremitted_payment = (
@@ -92,10 +106,10 @@ def screened_entries(tables: BillingTables, where: Column | None = None) -> Data
     ).drop("remitted")
 
 
-def candidate_entries(tables: BillingTables) -> DataFrame:
+def candidate_entries(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
     """The candidates among `screened_entries`."""
     possible = entry_types.is_bill() | entry_types.is_payment()
-    return screened_entries(tables, possible).where("is_candidate").drop("is_candidate")
+    return screened_entries(tables, possible, charges).where("is_candidate").drop("is_candidate")
 
 
 def type_lists(entries: DataFrame) -> DataFrame:

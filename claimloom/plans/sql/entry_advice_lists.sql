@@ -1,5 +1,7 @@
--- uses: ledger_entries
-SELECT posted_to AS charge_id, string_agg(written_type, ';' ORDER BY type_id) AS type_list
-FROM ledger_entries
-WHERE type_id IS NOT NULL
-GROUP BY posted_to
+-- uses: stated_advice_rows
+SELECT entry_id, string_agg(listed, ';' ORDER BY sequence NULLS FIRST, listed) AS advice_list
+FROM (
+    SELECT *, replace(code, ' ', '') AS listed FROM stated_advice_rows
+    QUALIFY row_number() OVER (PARTITION BY entry_id, listed ORDER BY sequence NULLS LAST) = 1
+)
+GROUP BY entry_id

@@ -52,23 +52,21 @@ def unremitted_charges(spark: SparkSession, source: Source) -> DataFrame:
     `type_list` shows all their entry types. Entries without a charge count as one null charge.
     """
     tables = open_tables(spark, source)
-    paid = F.count_if(entry_types.reads_as_payment()) > 0
-    remitted = F.count_if(entry_types.reads_as_remittance()) > 0
-    entries = ledger.distinct_entries(tables.ledger, "charge_id", "type_id")
-    # Existing charges are tested first, so that no list is built for those left out. The entries
-    # without a charge can only be tested together, from their list.
-    listed = (
+    flags = (
         tables.ledger.groupBy("charge_id")
-        .agg((paid & ~remitted).alias("unremitted"))
+        .agg(
+            F.bool_or(entry_types.reads_as_payment()).alias("paid"),
+            F.bool_or(entry_types.reads_as_remittance()).alias("remitted"),
+        )
         .join(tables.charges.selectExpr("charge_id", "charge_id AS known_id"), "charge_id", "left")
-        .where(F.col("unremitted") | F.col("known_id").isNull())
     )
+    # Groups are tested by their flags, so that no list is built for one that is left out.
+    orphans = F.col("known_id").isNull()
+    together = flags.where(orphans).select(F.bool_or("paid") & ~F.bool_or("remitted")).scalar()
+    listed = flags.where(F.when(orphans, together).otherwise(F.col("paid") & ~F.col("remitted")))
+    entries = ledger.distinct_entries(tables.ledger, "charge_id", "type_id")
     entries = lookup(entries, listed, "charge_id", how="inner", match_null=True)
-    types = F.col("type_list")
-    return ledger.type_lists(entries.withColumn("charge_id", F.col("known_id"))).where(
-        types.contains(str(entry_types.PAYER_PAYMENT))
-        & ~types.contains(str(entry_types.REMITTANCE))
-    )
+    return ledger.type_lists(entries.withColumn("charge_id", F.col("known_id")))
 
 
 def unremitted_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -171,6 +169,7 @@ def primary_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """The first diagnosis of each candidate's charge, as the extract shows it."""
     tables = open_tables(spark, source)
     primary = diagnoses.primary_diagnoses(tables.diagnoses)
-    return lookup(ledger.candidate_entries(tables), primary, "charge_id").selectExpr(
+    charges = tables.charges.select("charge_id").join(primary, "charge_id", "left")
+    return ledger.candidate_entries(tables, charges).selectExpr(
         "entry_id AS transaction_id", "diagnosis_code AS code"
     )

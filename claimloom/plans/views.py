@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types, text
 from claimloom.operators import advice, labels, ledger
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.plans import steps
 from claimloom.sources.tables import Source, open_tables
 
@@ -72,7 +72,7 @@ def diagnosis_shapes(spark: SparkSession, source: Source) -> DataFrame:
 def rows_with_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger row with its claim's payer and submission date, null without a claim."""
     tables = open_tables(spark, source)
-    return lookup(tables.ledger, tables.claims, "claim_id")
+    return salted_lookup(tables.ledger, tables.claims, "claim_id", salt_by=["entry_id"])
 
 
 def advice_with_entries(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,7 +94,8 @@ def rows_of_remitted_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The payment rows that are no candidates because their charge has a remittance."""
     rows = open_tables(spark, source).ledger
     remitted = rows.where(entry_types.reads_as_remittance()).select("charge_id").distinct()
-    return lookup(rows.where(entry_types.is_payment()), remitted, "charge_id", how="semi")
+    payments = rows.where(entry_types.is_payment())
+    return salted_lookup(payments, remitted, "charge_id", how="semi", salt_by=["entry_id"])
 
 
 def candidates_with_winning_payer(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,10 +131,15 @@ def charges_with_diagnosis_count(spark: SparkSession, source: Source) -> DataFra
     return tables.charges.alias("charge").select("charge_id", codes.alias("codes"))
 
 
-def entry_type_lists(spark: SparkSession, source: Source) -> DataFrame:
-    """The ordered list of entry types under every charge id in the ledger."""
-    rows = open_tables(spark, source).ledger
-    return ledger.type_lists(ledger.distinct_entries(rows, "charge_id", "type_id"))
+def entry_advice_lists(spark: SparkSession, source: Source) -> DataFrame:
+    """The different advice codes under each entry id, in the order of their first sequence."""
+    stated = advice.stated_advice(open_tables(spark, source).advice)
+    return (
+        stated.groupBy("entry_id", text.without_spaces("code").alias("code"))
+        .agg(F.min("sequence").alias("sequence"))
+        .groupBy("entry_id")
+        .agg(text.ordered_list(F.col("code"), "sequence").alias("advice_list"))
+    )
 
 
 def rebilled_keys(spark: SparkSession, source: Source) -> DataFrame:

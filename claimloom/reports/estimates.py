@@ -9,8 +9,7 @@ from claimloom.functions import entry_types
 from claimloom.functions.dates import seconds_between, start_of
 from claimloom.functions.money import ratio
 from claimloom.functions.text import fold, non_blank, standard_code
-from claimloom.operators.joins import lookup
-from claimloom.operators.ledger import with_payer
+from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location, replacing
 from claimloom.storage.scratch import materialize, output_folder
@@ -69,14 +68,16 @@ def order_estimates(sketches: DataFrame) -> DataFrame:
 def approx_remittance_lag(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and tail of each payer's time from submission to remittance, in days."""
     tables = open_tables(spark, source)
-    remittances = tables.ledger.where(entry_types.is_remittance()).dropDuplicates(["entry_id"])
+    remittances = tables.ledger.where(entry_types.is_remittance())
+    claims = tables.claims.where(F.col("payer_id").isNotNull())
     seconds = seconds_between(F.col("submitted_date"), F.col("post_date")).cast("double")
     quantiles = F.percentile_approx(
         seconds / SECONDS_PER_DAY, list(LAG_QUANTILES.values()), QUANTILE_ACCURACY
     )
     return (
-        with_payer(remittances, tables.claims)
+        salted_lookup(remittances, claims, "claim_id", how="inner", salt_by=["entry_id"])
         .where(F.col("post_date") >= F.col("submitted_date"))
+        .dropDuplicates(["entry_id"])
         .groupBy("payer_id")
         .agg(
             F.count("*").alias("remittances"),

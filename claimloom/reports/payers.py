@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
@@ -18,6 +18,9 @@ from claimloom.periods import FIRST_DAY, REPORT_DAY
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.scratch import materialize
 
+# A smaller effect is what rounding leaves of none.
+NEGLIGIBLE = 1e-6
+
 
 def claim_response_curve(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DAY
@@ -78,7 +81,7 @@ def payer_payment_anomalies(
     """Weeks in which a payer's cash is over `z_limit` deviations from its previous `weeks`."""
     weekly = (
         payer_cash(open_tables(spark, source))
-        .groupBy("payer_id", start_of("week", "post_date").alias("week_start"))
+        .groupBy("payer_id", start_of("week", "post_day").alias("week_start"))
         .agg(total(-F.col("amount")).alias("cash"))
     )
     weekly = with_empty_periods(weekly, "payer_id", "week_start", "7 DAYS", ["cash"])
@@ -103,10 +106,13 @@ def payer_rate_index(spark: SparkSession, source: Source, *, iterations: int = 1
     tables = open_tables(spark, source)
     payments = tables.ledger.where(entry_types.is_payment()).dropDuplicates(["entry_id"])
     procedures = tables.charges.where(F.col("procedure_id").isNotNull())
+    lines = payments.groupBy("charge_id", "claim_id").agg(
+        F.count("*").alias("payments"), total(-F.col("amount")).alias("paid")
+    )
     cells = (
-        lookup(with_payer(payments, tables.claims), procedures, "charge_id", how="inner")
+        lookup(with_payer(lines, tables.claims), procedures, "charge_id", how="inner")
         .groupBy("payer_id", "procedure_id")
-        .agg(F.count("*").alias("payments"), total(-F.col("amount")).alias("paid"))
+        .agg(F.sum("payments").alias("payments"), total("paid").alias("paid"))
         .withColumn("factor", F.lit(1.0))
     )
     # The ledger is read once. A window below holds one cell per payer, or one per procedure.
@@ -123,3 +129,50 @@ def payer_rate_index(spark: SparkSession, source: Source, *, iterations: int = 1
     )
     mean = payers.select(F.sum(F.col("payments") * F.col("factor")) / F.sum("payments")).scalar()
     return payers.withColumn("rate_index", F.col("factor") / mean).drop("factor")
+
+
+def payer_cash_drivers(
+    spark: SparkSession, source: Source, *, year: int = REPORT_DAY.year - 1
+) -> DataFrame:
+    """Why each payer's cash in `year` differs from the year before: volume, rates or mix.
+
+    A unit is a charge with cash in a year. The volume effect prices the change in units at the old
+    mean rate, the rate effect reprices the new units of procedures that both years have, and the
+    mix effect is the rest of the change.
+    """
+    tables = open_tables(spark, source)
+    years = {"old": year - 1, "new": year}
+    lines = (
+        tables.ledger.where(entry_types.is_payer_cash())
+        .where(F.year("post_date").isin(*years.values()))
+        .dropDuplicates(["entry_id"])
+        .groupBy("charge_id", "claim_id", F.year("post_date").alias("year"))
+        .agg(total(-F.col("amount")).alias("cash"))
+    )
+    units = with_payer(lines, tables.claims).groupBy("payer_id", "charge_id", "year")
+    procedures = tables.charges.where(F.col("procedure_id").isNotNull())
+    cells = (
+        lookup(units.agg(total("cash").alias("cash")), procedures, "charge_id", how="inner")
+        .groupBy("payer_id", "procedure_id")
+        .agg(
+            *(F.count_if(F.col("year") == y).alias(f"{age}_units") for age, y in years.items()),
+            *(total("cash", F.col("year") == y).alias(f"{age}_cash") for age, y in years.items()),
+        )
+    )
+
+    def rate(age: str) -> Column:
+        return ratio(F.col(f"{age}_cash"), F.col(f"{age}_units"))
+
+    def change(measure: str) -> Column:
+        return (F.col(f"new_{measure}") - F.col(f"old_{measure}")).cast("double")
+
+    payers = cells.groupBy("payer_id").agg(
+        *(F.sum(name).alias(name) for name in cells.columns[2:]),
+        F.sum(F.col("new_units") * (rate("new") - rate("old"))).alias("repriced"),
+    )
+    volume = F.coalesce(change("units") * rate("old"), change("cash"))
+    rates = F.coalesce("repriced", F.lit(0.0))
+    effects = {"volume": volume, "rate": rates, "mix": change("cash") - volume - rates}
+    return payers.withColumns(
+        {f"{n}_effect": F.when(F.abs(e) > NEGLIGIBLE, e).otherwise(0.0) for n, e in effects.items()}
+    ).drop("repriced")

@@ -20,6 +20,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
+NOT_ADAPTIVE = {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
@@ -55,10 +56,47 @@ def test_lookup_matches_null_only_on_request(spark):
     assert dict(fetch(lookup(rows, table, "key", match_null=True))) == {None: 1, "": 2, "a": None}
 
 
-@pytest.mark.parametrize("limit, kept", [(10, 10), (9, 100)])
-def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, monkeypatch, limit, kept):
+def largest_task_share(rows):
+    sizes = [size for _, size in fetch(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_lookup_spreads_null_ids_without_matching_them(spark, skewed, how):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    table = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, NOT_ADAPTIVE):
+        joined = lookup(rows, table, "key", how=how)
+        assert largest_task_share(joined) < 0.05
+    assert fetch(joined) == fetch(rows.join(table, "key", how).select(joined.columns))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salted_lookup_spreads_exact_copies(spark, skewed, how):
+    copies = skewed.select("key")
+    table = spark.range(int(how == "anti"), 4000).selectExpr("int(id) AS key", "-id AS value")
+    with settings(spark, NOT_ADAPTIVE):
+        joined = joins.salted_lookup(copies, table, "key", how=how)
+        assert largest_task_share(joined) < 0.2
+    assert fetch(joined) == fetch(copies.join(table, "key", how))
+
+
+@pytest.mark.parametrize("limit, broadcast", [(10, True), (9, False)])
+def test_the_size_of_a_batch_decides_only_how_a_table_is_narrowed(
+    spark, monkeypatch, limit, broadcast
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
-    assert joins.narrower(spark.range(10))(spark.range(100), "id").count() == kept
+    with settings(spark, SMALL_CLUSTER):
+        narrowed = joins.mentioned_in(spark.range(100), spark.range(10), "id")
+        assert ("Broadcast" in final_plan(narrowed)) == broadcast
+    assert fetch(narrowed) == [(n,) for n in range(10)]
+
+
+@pytest.mark.parametrize("blocks", [4096, 4])
+def test_one_late_id_does_not_widen_the_scan_to_everything(spark, monkeypatch, blocks):
+    monkeypatch.setattr(joins, "MAX_ID_BLOCKS", blocks)
+    batch = spark.range(90_000, 95_000).union(spark.sql(f"VALUES (7), (NULL), ({-2**63})"))
+    assert spark.range(100_000).where(joins.near_ids(batch, "id")).count() == 5001
 
 
 def test_a_hot_group_is_cut_into_small_consecutive_pieces(skewed):
