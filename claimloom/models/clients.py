@@ -7,22 +7,19 @@ however many charges the client has.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import lookup
-from claimloom.operators.running import with_pieces
+from claimloom.operators.running import count_before, with_pieces, with_running
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.scratch import materialize
 
 # Orderings are cut into pieces of about this length or more, so few neighbors straddle a cut.
 CLIENTS_PER_PIECE = 2_000
 
-# K-means sees shares in so many steps, hashed into so many slots. Distances use the exact shares.
-SHARE_STEPS = 500
-VECTOR_WIDTH = 2**14
-
 
 def similar_clients(
     spark: SparkSession,
@@ -82,37 +79,46 @@ def client_segments(
     """Clients grouped by k-means on the share that each procedure has of their charges.
 
     `distance` is how far a client is from the mean of its segment. K-means can end in a poor local
-    optimum, so the best of several `restarts` is kept.
+    optimum, so the best of several `restarts` is kept. There are never more segments than there
+    are different profiles.
     """
-    profiles = materialize(
-        _ordered_procedures(spark, source)
-        .groupBy("client_id", "procedure_id")
-        .count()
+    counts = _ordered_procedures(spark, source).groupBy("client_id", "procedure_id").count()
+    counts = materialize(counts)
+    catalog = counts.select("procedure_id").distinct()
+    catalog = materialize(with_running(catalog, [], ["procedure_id"], slot=count_before()))
+    profiles = (
+        lookup(counts, catalog, "procedure_id")
         .groupBy("client_id")
         .agg(
             F.sum("count").alias("charges"),
-            F.map_from_entries(F.collect_list(F.struct("procedure_id", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("counts"),
         )
         .where(F.col("charges") >= min_charges)
-        .withColumn("shares", F.transform_values("counts", lambda _, n: n / F.col("charges")))
-        .drop("counts")
+        .select(
+            "client_id",
+            "charges",
+            F.col("counts.slot").alias("slot"),
+            F.transform("counts.count", lambda count: count / F.col("charges")).alias("share"),
+        )
+    )
+    assigned = _with_segment(_with_vector(profiles, catalog.count()), segments, restarts)
+    shares = assigned.selectExpr(
+        "client_id", "charges", "segment", "inline(arrays_zip(slot, share))"
     )
-    assigned = _with_segment(profiles, segments, restarts)
-    shares = assigned.select("*", F.explode("shares").alias("procedure_id", "share")).drop("shares")
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("members"))
     means = (
-        shares.groupBy("segment", "procedure_id")
+        shares.groupBy("segment", "slot")
         .agg(F.sum("share").alias("summed"))
         .join(sizes, "segment")
-        .select("segment", "procedure_id", (F.col("summed") / F.col("members")).alias("mean"))
+        .select("segment", "slot", (F.col("summed") / F.col("members")).alias("mean"))
         .withColumn("norm", F.sum(F.col("mean") ** 2).over(Window.partitionBy("segment")))
     )
     # Procedures that the client never orders add the rest of the mean's squared norm.
     on_own = F.sum((F.col("share") - F.col("mean")) ** 2)
     on_others = F.greatest(F.max("norm") - F.sum(F.col("mean") ** 2), F.lit(0.0))
     return (
-        lookup(shares, means, "segment", "procedure_id")
+        lookup(shares, means, "segment", "slot")
         .groupBy("client_id", "charges", "segment")
         .agg(F.sqrt(on_own + on_others).alias("distance"))
     )
@@ -127,16 +133,20 @@ def _jaccard(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def _with_vector(profiles: DataFrame, width: int) -> DataFrame:
+    """Store the profiles with their exact shares as a sparse vector of `features`."""
+    # No column function makes a sparse vector, but one can be read from its fields as JSON.
+    fields = f"named_struct('type', 0, 'size', {width}, 'indices', slot, 'values', share)"
+    written = F.to_json(F.struct(F.expr(fields).alias("features")))
+    vector = F.from_json(written, StructType().add("features", VectorUDT()))["features"]
+    return materialize(profiles.withColumn("features", vector))
+
+
 def _with_segment(profiles: DataFrame, segments: int, restarts: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.limit(0).withColumn("segment", F.lit(0))
-    # Each procedure is repeated by its share, which MLlib then counts into a sparse vector.
-    repeats = F.transform_values(
-        "shares", lambda id_, share: F.array_repeat(id_, F.round(share * SHARE_STEPS).cast("int"))
-    )
-    tokens = profiles.withColumn("tokens", F.flatten(F.map_values(repeats)))
-    counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=VECTOR_WIDTH)
-    vectors = materialize(counter.transform(tokens).drop("tokens"))
-    fits = (KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(restarts))
-    best = min((fit.fit(vectors) for fit in fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    k = profiles.select("slot", "share").distinct().limit(segments).count()
+    if k < 2:
+        # This is 0 on every row; a literal could not serve as a join key.
+        return profiles.withColumn("segment", F.pmod("client_id", F.lit(1)).cast("int"))
+    fits = (KMeans(k=k, seed=seed, predictionCol="segment") for seed in range(restarts))
+    best = min((fit.fit(profiles) for fit in fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles)

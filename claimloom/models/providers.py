@@ -15,6 +15,8 @@ from claimloom.sources.tables import BillingTables, Source, open_tables
 from claimloom.storage.scratch import materialize
 
 ASPECTS = ("test_mix", "diagnosis_mix", "rebills")
+# Every pool of peers is blended with so many charges in the mix of all clinicians.
+PRIOR_CHARGES = 200
 
 
 def unusual_provider_billing(
@@ -23,6 +25,7 @@ def unusual_provider_billing(
     """Every known clinician with at least `min_charges` charges, ranked from the most unusual.
 
     Peers are the clinicians with the same most ordered procedure, which stands in for a specialty.
+    The fewer charges those have, the more a clinician is compared with all others instead.
     Three mixes are compared with those of the peers: procedures, chapters of the primary diagnosis,
     and rebilled against once-billed charges. Each gives a divergence in nats per charge, 0 for a
     mix like the peers'. `score` adds them up in standard deviations over all listed clinicians, and
@@ -102,15 +105,19 @@ def _divergences(counts: DataFrame) -> DataFrame:
     """Per clinician, the Kullback-Leibler divergence of each mix from that of the other peers."""
     cell = ("peer_group", "aspect", "item")
     pooled = counts.groupBy(*cell).agg(F.sum("own").alias("pooled"))
-    totals = pooled.groupBy(*cell[:2]).agg(
-        F.sum("pooled").alias("pool_size"), F.count("*").alias("items")
+    pools = pooled.groupBy(*cell[:2]).agg(F.sum("pooled").alias("pool_size"))
+    overall = pooled.groupBy(*cell[1:]).agg(F.sum("pooled").alias("overall"))
+    totals = overall.groupBy("aspect").agg(
+        F.sum("overall").alias("overall_size"), F.count("*").alias("items")
     )
-    pooled = lookup(pooled, totals, *cell[:2], match_null=True)
+    pooled = lookup(pooled, pools, *cell[:2], match_null=True)
+    pooled = lookup(pooled, lookup(overall, totals, "aspect"), *cell[1:], match_null=True)
 
-    # The clinician's own charges are taken out of the pool, and each item gets half a charge.
+    # The clinician's own charges are left out of both mixes, and each item gets half a charge.
     share = F.col("own") / F.col("charges")
-    usual = (F.col("pooled") - F.col("own") + 0.5) / (
-        F.col("pool_size") - F.col("charges") + 0.5 * F.col("items")
+    among_all = F.expr("(overall - own + 0.5D) / (overall_size - charges + 0.5D * items)")
+    usual = (F.col("pooled") - F.col("own") + PRIOR_CHARGES * among_all) / (
+        F.col("pool_size") - F.col("charges") + PRIOR_CHARGES
     )
     # A small sample looks divergent by chance; this is the Miller-Madow estimate of how much.
     by_chance = (F.count("*") - 1) / (2 * F.col("charges"))

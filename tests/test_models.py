@@ -189,6 +189,41 @@ def test_client_segments(spark, folder, least):
     assert (distances**2).sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize(
+    "menus, groups",
+    [
+        ([[1] * 25], [[0]]),
+        ([[1, 2] * 10, [1, 2] * 30], [[0, 1]]),
+        ([range(1100), range(1100, 2200)] * 2, [[0, 2], [1, 3]]),
+        ([[1] * 2000 + [2], [1] * 2000 + [3]], [[0], [1]]),
+    ],
+    ids=["one client", "equal profiles", "many procedures", "tiny shares"],
+)
+def test_segments_follow_the_exact_shares(spark, tmp_path, menus, groups):
+    ordered = [(client, procedure) for client, menu in enumerate(menus) for procedure in menu]
+    charges = [(n, None, None, p, None, None, c, None) for n, (c, p) in enumerate(ordered)]
+    found = clients.client_segments(spark, write_tables(tmp_path, {schemas.CHARGES: charges}))
+    members = defaultdict(list)
+    for client, _, segment, distance in fetch(found):
+        members[segment].append(client)
+        assert distance == pytest.approx(0, abs=1e-7)
+    assert sorted(members.values()) == groups
+
+
+def test_a_clinician_without_any_peer_ranks_first(spark, tmp_path):
+    charges, diagnoses = [], []
+    for charge in range(30 * 40):
+        provider, procedure = charge // 40, [1, 1, 1, 1, 2, 2, 3][charge % 7]
+        procedure, code = (99, "Z99") if provider == 7 else (procedure, ["E11", "I10"][charge % 2])
+        charges.append((charge, str(charge), 1, procedure, day(1), None, None, provider))
+        diagnoses.append((charge, code, 1))
+    providers = [(n, None, "Made", None, f"Up{n}", None, None) for n in range(30)]
+    rows = {schemas.CHARGES: charges, schemas.DIAGNOSES: diagnoses, schemas.PROVIDERS: providers}
+    ranked = unusual_provider_billing(spark, write_tables(tmp_path, rows))
+    (first,) = records(ranked.where("position = 1"))
+    assert first["provider_id"] == 7 and min(first["test_mix"], first["diagnosis_mix"]) > 5
+
+
 def test_planted_clinicians_rank_first_for_the_right_reason(spark, tmp_path):
     charges, diagnoses = [], []
     for provider in range(30):
