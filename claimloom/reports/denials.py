@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.dates import days_between, start_of
 from claimloom.functions.money import TOTAL_TYPE, ratio, total
-from claimloom.functions.text import non_blank, without_spaces
+from claimloom.functions.text import without_spaces
 from claimloom.operators.advice import advice_on_entries
 from claimloom.operators.claims import claim_lines
 from claimloom.operators.joins import lookup
-from claimloom.operators.ledger import distinct_entries, enriched_entries, keyed_charges
+from claimloom.operators.ledger import (
+    distinct_entries,
+    enriched_entries,
+    keyed_charges,
+    procedure_of_charge,
+)
 from claimloom.operators.running import (
     count_before,
     max_before,
@@ -69,16 +74,19 @@ def first_pass_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Per payer and month, the share of procedures that were paid on the first claim sent for them.
 
     A procedure counts under the payer and month of that claim. `paid_later` counts those that took
-    another claim or a rebill, which is the cost of rework.
+    another claim or a rebill, which is the cost of rework. A charge without an order number is a
+    procedure by itself, and a claim without a date comes after those that have one.
     """
     tables = open_tables(spark, source)
-    keys = keyed_charges(tables).where(non_blank("order_number"))
-    lines = claim_lines(tables.ledger, tables.claims).where(F.col("submitted_date").isNotNull())
-    first_claim = F.min(F.struct("submitted_date", "claim_id", "charge_id", "payer_id", "is_paid"))
+    lines = claim_lines(tables.ledger, tables.claims)
+    claim = ("submitted_date", "claim_id", "payer_id")
+    first_claim = F.min(F.struct(F.isnull("submitted_date"), *claim, "is_paid"))
     at_once = F.count_if("first.is_paid")
     return (
-        lookup(lines, keys, "charge_id", how="inner")
-        .groupBy("match_key")
+        lookup(lines, keyed_charges(tables), "charge_id", how="inner")
+        .groupBy(procedure_of_charge().alias("procedure"), *claim)
+        .agg(F.bool_or("is_paid").alias("is_paid"))
+        .groupBy("procedure")
         .agg(first_claim.alias("first"), F.bool_or("is_paid").alias("ever_paid"))
         .groupBy("first.payer_id", start_of("month", "first.submitted_date").alias("first_month"))
         .agg(

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.dates import days_between
 from claimloom.functions.money import total
-from claimloom.functions.text import non_blank
 from claimloom.operators.joins import lookup
-from claimloom.operators.ledger import distinct_entries, keyed_charges, with_payer
+from claimloom.operators.ledger import distinct_entries, keyed_charges, procedure_of_charge
 from claimloom.operators.running import max_before, sum_before, with_running
 from claimloom.periods import REPORT_DAY
 from claimloom.sources.tables import Source, open_tables
@@ -22,20 +21,18 @@ from claimloom.storage.scratch import materialize
 def unclaimed_procedures(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DAY, filing_days: int = 365
 ) -> DataFrame:
-    """Procedures none of whose charges was ever billed on a claim that was sent to a payer.
+    """Procedures that never went out on a claim: no entry names one, and no payer has answered.
 
     Each is shown by its newest charge. `days_left` runs until `filing_days` after its first service
     date, when payers stop accepting it. A charge without an order number is a procedure by itself.
     """
     tables = open_tables(spark, source)
-    lines = tables.ledger.where(entry_types.is_bill()).select("charge_id", "claim_id").distinct()
-    sent = with_payer(lines, tables.claims.where(F.col("submitted_date").isNotNull()))
+    sent = tables.ledger.where(F.col("claim_id").isNotNull() | entry_types.is_answer())
     claimed = sent.select("charge_id", F.lit(True).alias("claimed")).distinct()
-    by_itself = F.when(non_blank("order_number"), None).otherwise(F.col("charge_id"))
     return (
         keyed_charges(tables)
         .join(claimed, "charge_id", "left")
-        .groupBy("match_key", by_itself)
+        .groupBy(procedure_of_charge())
         .agg(
             F.max("charge_id").alias("charge_id"),
             F.max_by("client_id", "charge_id").alias("client_id"),
@@ -55,16 +52,21 @@ def unclaimed_procedures(
 def payment_takebacks(spark: SparkSession, source: Source) -> DataFrame:
     """Each reversal of payer cash with the payment it takes back, and the days between the two.
 
-    That is the last earlier payment of the same amount on the same charge and claim. A reversal
-    without one is a partial takeback or a posting error.
+    That is the last earlier payment of the same amount on the same charge and claim that has not
+    been taken back yet. A reversal without one is a partial takeback or a posting error.
     """
     ledger = open_tables(spark, source).ledger
     cash = ledger.where(entry_types.is_payer_cash() & (F.col("amount") != 0))
     cash = distinct_entries(cash, "charge_id", "claim_id", "amount", "post_date")
     placed = (F.col("amount") < 0) & F.col("charge_id").isNotNull()
+    alike, step = ["charge_id", "claim_id", "size"], F.when(F.col("amount") < 0, 1).otherwise(-1)
+    cash = materialize(cash.withColumn("size", F.abs("amount")))
+    stacked = with_running(cash, alike, ["entry_id"], height=sum_before(step))
+    # Payments pile up and reversals take them off, so on each level of the pile the two alternate.
+    level = F.least("height", F.col("height") + step)
     matched = with_running(
-        cash.withColumn("size", F.abs("amount")),
-        ["charge_id", "claim_id", "size"],
+        materialize(stacked.withColumn("level", level)),
+        [*alike, "level"],
         ["entry_id"],
         payment=max_before(F.when(placed, F.struct("entry_id", "post_date"))),
     )

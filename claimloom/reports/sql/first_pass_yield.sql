@@ -1,13 +1,13 @@
 -- uses: claim_lines
 SELECT payer_id, date_trunc('month', submitted_date)::DATE AS first_month, count(*) AS procedures,
-       count(*) FILTER (WHERE is_paid) AS paid_at_once,
-       count(*) FILTER (WHERE ever_paid AND NOT is_paid) AS paid_later,
+       count(*) FILTER (WHERE claim_paid) AS paid_at_once,
+       count(*) FILTER (WHERE ever_paid AND NOT claim_paid) AS paid_later,
        paid_at_once / procedures AS first_pass_share
 FROM (
-    SELECT *, bool_or(is_paid) OVER (PARTITION BY match_key) AS ever_paid
+    SELECT *, if(rtrim(labtestidentifier, ' ') <> '', 'key ' || match_key, 'id ' || id) AS unit,
+           bool_or(is_paid) OVER (PARTITION BY unit) AS ever_paid,
+           bool_or(is_paid) OVER (PARTITION BY unit, claim_id) AS claim_paid
     FROM claim_lines JOIN tbltransaction ON id = charge_id
-    WHERE submitted_date IS NOT NULL AND rtrim(labtestidentifier, ' ') <> ''
-    QUALIFY row_number() OVER (
-        PARTITION BY match_key ORDER BY submitted_date, claim_id, charge_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY unit ORDER BY submitted_date NULLS LAST, claim_id) = 1
 )
 GROUP BY payer_id, first_month

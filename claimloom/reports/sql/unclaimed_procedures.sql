@@ -4,8 +4,8 @@ SELECT id AS charge_id, clientid AS client_id, min(servicedate) OVER same AS fir
 FROM (
     SELECT t.*, if(rtrim(labtestidentifier, ' ') <> '', 'key ' || match_key, 'id ' || id) AS unit,
            EXISTS (SELECT 1 FROM ledger_entries e
-                   WHERE e.charge_id = t.id AND type_id = 1
-                     AND payer_id IS NOT NULL AND submitted_date IS NOT NULL) AS claimed
+                   WHERE e.charge_id = t.id
+                     AND (claim_id IS NOT NULL OR type_id IN (3, 5))) AS claimed
     FROM tbltransaction t JOIN charge_key k ON k.charge_id = t.id
 )
 WINDOW same AS (PARTITION BY unit)
