@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -67,33 +69,50 @@ def answered_bills(tables: BillingTables) -> DataFrame:
     return _answered(tables, advised_entries(tables.advice, tables.ledger))
 
 
-def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
-    """`answered_bills` with their `advice_list`: the extract without its labels.
+def bills_and_codes(
+    tables: BillingTables, charges: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`answered_bills`, and the `listed_codes` of all remittances.
 
     Keyed `charges` can be given that have more columns to carry along.
     """
-    # Bills and lists both need the advised entries, and Spark computes a shuffle once if its users
+    # Bills and codes both need the advised entries, and Spark computes a shuffle once if its users
     # need exactly the same of it. Keyed by all columns and with an id that cannot be null, this
     # one leaves neither user anything to prune or filter.
     advised = advised_entries(tables.advice, tables.ledger).fillna(0, ["entry_id"])
     advised = advised.repartition(*advised.columns)
-    lists = advice_lists(listed_codes(tables.advice, advised))
-    return with_advice_list(_answered(tables, advised, charges), lists)
+    return _answered(tables, advised, charges), listed_codes(tables.advice, advised)
+
+
+def bill_outcomes(tables: BillingTables, charges: DataFrame | None = None) -> DataFrame:
+    """The bills of `bills_and_codes` with their `advice_list`: the extract without its labels."""
+    bills, codes = bills_and_codes(tables, charges)
+    return with_advice_list(bills, advice_lists(codes))
+
 
+def party_labels(tables: BillingTables) -> dict[str, DataFrame]:
+    """For 'provider', 'client' and 'payer', a table of `<party>_id` and that label."""
+    return {
+        "provider": labels.labelled_providers(tables.providers).drop("name"),
+        "client": labels.labelled_clients(tables.clients),
+        "payer": labels.labelled_payers(tables.payers, tables.financial_classes),
+    }
 
-def with_labels(bills: DataFrame, tables: BillingTables) -> DataFrame:
-    """Add `provider`, `client`, `payer` and `payer_group`."""
-    # Payers come last: their table is small, so their long labels are never shuffled.
-    bills = lookup(bills, labels.labelled_providers(tables.providers).drop("name"), "provider_id")
-    bills = lookup(bills, labels.labelled_clients(tables.clients), "client_id")
-    payers = labels.labelled_payers(tables.payers, tables.financial_classes)
-    return lookup(bills, payers, "payer_id")
 
+def completed(bills: DataFrame, codes: DataFrame, parties: Mapping[str, DataFrame]) -> DataFrame:
+    """Answered bills as `match_key` and the extract's columns."""
+    for party, labelled in parties.items():
+        bills = lookup(bills, labelled, f"{party}_id")
+    # Lists have no size limit, so they come last and their copies are never shuffled.
+    return with_advice_list(bills, advice_lists(codes)).select("match_key", *EXTRACT_COLUMNS)
 
-def keyed_extract(tables: BillingTables) -> DataFrame:
-    """`match_key` followed by the extract's columns."""
-    outcomes = bill_outcomes(tables, diagnosed_charges(tables))
-    return with_labels(outcomes, tables).select("match_key", *EXTRACT_COLUMNS)
+
+def keyed_extract(
+    tables: BillingTables, parties: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """`match_key` followed by the extract's columns, by default with the real `party_labels`."""
+    bills, codes = bills_and_codes(tables, diagnosed_charges(tables))
+    return completed(bills, codes, parties or party_labels(tables))
 
 
 def _answered(

@@ -6,21 +6,23 @@ was interrupted is completed by applying it again.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import start_of
 from claimloom.functions.money import total
 from claimloom.operators import extract
-from claimloom.operators.advice import advice_lists, advised_entries, listed_codes
+from claimloom.operators.advice import advised_entries, listed_codes
 from claimloom.operators.bills import charge_summaries, latest_bills, merged_summaries
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import lookup, mentioned_in, narrower
 from claimloom.operators.ledger import distinct_entries, unseen_entries
 from claimloom.operators.pseudonyms import COMPANY, with_pseudonym
 from claimloom.sources import schemas
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog, KeyedTable
-from claimloom.storage.folders import Folder, Location
+from claimloom.storage.folders import Folder, Location, creating
 from claimloom.storage.scratch import materialized
 
 _SUMMARY_COLUMNS = """
@@ -97,7 +99,7 @@ class StoredExtract:
     """
 
     def __init__(self, spark: SparkSession, source: Source, location: Location):
-        folder = Folder(spark, location)
+        self._folder = folder = Folder(spark, location)
         self._tables = open_tables(spark, source).preload()
         self._summaries = BatchLog(folder / "summaries", _SUMMARY_COLUMNS)
         self._codes = BatchLog(
@@ -145,10 +147,22 @@ class StoredExtract:
         """The bills with their advice lists and labels."""
         wanted = bills.selectExpr("answer_remittance_id AS remittance_id")
         codes = mentioned_in(self._codes.read(), wanted, "remittance_id")
+        narrow = narrower(bills)
+        parties = {party: narrow(rows, f"{party}_id") for party, rows in self._parties.items()}
         # An entry that came in several batches has had its codes stored by each of them.
-        lists = advice_lists(codes.drop("batch").distinct())
-        listed = extract.with_advice_list(bills, lists)
-        return extract.with_labels(listed, self._tables)
+        return extract.completed(bills, codes.drop("batch").distinct(), parties)
+
+    @cached_property
+    def _parties(self) -> dict[str, DataFrame]:
+        """The labels of all parties, which the first batch works out and stores."""
+        parties = {}
+        for party, rows in extract.party_labels(self._tables).items():
+            folder = self._folder / f"{party}_labels"
+            if not folder.exists():
+                with creating(folder) as draft:
+                    rows.write.parquet(draft.path)
+            parties[party] = folder.spark.read.schema(rows.schema).parquet(folder.path)
+        return parties
 
 
 def _changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from claimloom.functions import entry_types
 from claimloom.functions.dates import age_bucket, days_between, start_of
 from claimloom.functions.money import ratio
-from claimloom.functions.text import LIST_SEPARATOR, standard_code
+from claimloom.functions.text import LIST_SEPARATOR, standard_code, without_spaces
 from claimloom.operators.extract import (
     PAID_WITHOUT_ADVICE,
     answered_bills,
     bill_outcomes,
+    bills_and_codes,
     diagnosed_charges,
 )
 from claimloom.operators.joins import lookup
@@ -30,15 +31,22 @@ def payer_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     known and not negative.
     """
     tables = open_tables(spark, source)
+    bills, codes = bills_and_codes(tables)
+    only_code = F.when(F.sum("count") == 1, F.max(without_spaces("code")))
+    marked = (
+        codes.groupBy(F.col("remittance_id").alias("answer_remittance_id"))
+        .agg((only_code == PAID_WITHOUT_ADVICE).alias("is_marked"))
+        .where("is_marked")
+    )
     days = days_between("submitted_date", "remittance_date")
     # A histogram by day has a bounded number of rows per payer and still gives the exact median.
     histogram = (
-        bill_outcomes(tables)
+        lookup(bills, marked, "answer_remittance_id")
         .groupBy("payer_id", F.when(days >= 0, days).alias("days"))
         .agg(
             F.count("*").alias("bills"),
             F.count("remittance_date").alias("answered"),
-            F.count_if(_is_bare_payment()).alias("paid_without_advice"),
+            F.count_if(_is_bare_payment() | F.col("is_marked")).alias("paid_without_advice"),
             F.count_if(days >= 0).alias("timed"),
         )
     )
@@ -62,13 +70,20 @@ def payer_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_advice_codes(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
     """Each payer's most used advice codes, with the share of its bills that carry them."""
-    pieces = F.split(F.upper(F.coalesce("advice_list", F.lit(""))), LIST_SEPARATOR)
+    bills, listed = bills_and_codes(open_tables(spark, source))
+    pieces = F.array_remove(F.split(F.upper(without_spaces("code")), LIST_SEPARATOR), "")
+    codes = listed.select(
+        F.col("remittance_id").alias("answer_remittance_id"), F.explode(pieces).alias("code")
+    )
     # Every bill also gets the code '', which counts all the payer's bills and so ranks first.
+    own_code = F.when(_is_bare_payment(), PAID_WITHOUT_ADVICE)
+    uses = F.stack(F.lit(2), F.col("answer_remittance_id"), own_code, F.lit(None), F.lit(""))
+    answers = bills.select("payer_id", uses.alias("answer_remittance_id", "own_code"))
     counts = (
-        bill_outcomes(open_tables(spark, source))
-        .select("payer_id", F.explode(F.array_union(pieces, F.array(F.lit("")))).alias("code"))
-        .groupBy("payer_id", "code")
-        .agg(F.count("*").alias("bills"))
+        lookup(answers.groupBy(*answers.columns).count(), codes.distinct(), "answer_remittance_id")
+        .groupBy("payer_id", F.coalesce("own_code", "code").alias("code"))
+        .agg(F.sum("count").alias("bills"))
+        .where(F.col("code").isNotNull())
     )
     ranking = Window.partitionBy("payer_id").orderBy(F.desc("bills"), "code")
     return (
@@ -101,7 +116,7 @@ def procedure_diagnosis_outcomes(spark: SparkSession, source: Source) -> DataFra
     ).agg(
         F.count("*").alias("bills"),
         F.count_if(F.col("remittance_date").isNull()).alias("unanswered"),
-        F.count_if(_is_bare_payment()).alias("paid_without_advice"),
+        F.count_if(F.col("advice_list") == PAID_WITHOUT_ADVICE).alias("paid_without_advice"),
     )
 
     def over_payers(name: str) -> Column:
@@ -161,4 +176,5 @@ def extract_volume_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _is_bare_payment() -> Column:
-    return F.col("advice_list") == PAID_WITHOUT_ADVICE
+    """The bill is a payment whose answer names no remittance, which the extract shows as 'PWA'."""
+    return entry_types.is_payer_cash() & F.col("answer_remittance_id").isNull()

@@ -75,6 +75,7 @@ class BatchLog:
             self._write(spans[-1], self._still_needed(self._read(parts)))
 
     def _still_needed(self, rows: DataFrame) -> DataFrame:
+        """What is kept of the rows of folders that are rewritten as one."""
         return rows
 
     def _write(self, span: range, rows: DataFrame) -> None:

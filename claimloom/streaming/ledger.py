@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.advice import stated_advice
+from claimloom.operators.advice import stated_advice, with_entry
 from claimloom.operators.extract import EXTRACT_COLUMNS
-from claimloom.operators.joins import lookup, narrower
-from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
+from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.ledger import keyed_charges, stored_entries, unseen_entries, with_charge
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.sources.schemas import ADVICE, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog
-from claimloom.storage.folders import Location
+from claimloom.storage.folders import Folder, Location
 from claimloom.streaming.jobs import StreamJob
 
 
@@ -58,7 +58,7 @@ class AdviceMatching(StreamJob):
     """Matches the advice feed to the ledger feed, whichever of the two rows comes first.
 
     A stream-to-stream join without a watermark would keep every row of both feeds, and all advice
-    of one entry in one task. Here only advice that came before its entry is kept.
+    of one entry in one task. Here only advice that came before its entry is kept, until it comes.
     """
 
     feeds = (ADVICE, LEDGER)
@@ -66,12 +66,12 @@ class AdviceMatching(StreamJob):
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self._ledger = StoredLedger(spark, self.folder / "entries")
-        self._early = BatchLog(self.folder / "early_advice", ADVICE.columns)
         self._matches = BatchLog(
             self.folder / "matches",
             "transaction_id bigint, charge_id bigint, type_id int, post_date timestamp_ntz,"
             " remittance_id bigint, code string, sequence int",
         )
+        self._early = _EarlyAdvice(self.folder / "early_advice", self._matches)
 
     def prepare(self, advice: DataFrame, ledger: DataFrame) -> DataFrame:
         return stated_advice(advice).unionByName(ledger, allowMissingColumns=True)
@@ -80,13 +80,27 @@ class AdviceMatching(StreamJob):
         is_advice = F.col("code").isNotNull()
         advice = rows.where(is_advice).select(*ADVICE.names)
         new_entries = self._ledger.load(batch, rows.where(~is_advice))
-        entries = narrower(advice)(self._ledger.read().drop("first_delivery"), "entry_id")
-        self._early.append(batch, lookup(advice, entries, "entry_id", how="anti"))
+        entries = stored_entries(self._ledger.read().drop("first_delivery"), advice)
+        self._early.append(batch, with_entry(advice, entries, how="anti"))
 
         # An entry is new in exactly one batch, so early advice cannot be matched twice.
-        awaited = lookup(self._early.read().drop("batch"), new_entries, "entry_id", how="inner")
-        matches = lookup(advice, entries, "entry_id", how="inner").unionByName(awaited)
+        awaited = mentioned_in(self._early.read().drop("batch"), new_entries, "entry_id")
+        matches = with_entry(advice, entries).unionByName(with_entry(awaited, new_entries))
         self._matches.append(batch, matches.withColumnRenamed("entry_id", "transaction_id"))
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("batch")
+
+
+class _EarlyAdvice(BatchLog):
+    """Advice that came before its entry. What has been matched since goes with the next rewrite."""
+
+    fan_in = 4
+
+    def __init__(self, folder: Folder, matches: BatchLog):
+        super().__init__(folder, ADVICE.columns)
+        self._matches = matches
+
+    def _still_needed(self, rows: DataFrame) -> DataFrame:
+        matched = self._matches.read().selectExpr("transaction_id AS entry_id")
+        return with_entry(rows, stored_entries(matched, rows).distinct(), how="anti")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.dates import day_of, local_time, seconds_between
 from claimloom.functions.money import total
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.operators.ledger import with_payer
 from claimloom.plans.incremental import StoredLedger
 from claimloom.sources.tables import Source, open_tables
@@ -88,9 +88,11 @@ class PostingBatches(StreamJob):
         return ledger.where(entry_types.is_answer() & F.col("post_date").isNotNull())
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        slots = self._slots(self._ledger.load(batch, rows)).withColumn("is_new", F.lit(True))
-        spans = slots.unionByName(self.result().withColumn("is_new", F.lit(False)))
-        with materialized(self._in_changed_runs(spans)) as members:
+        with (
+            materialized(self._slots(self._ledger.load(batch, rows))) as slots,
+            materialized(self._keys_near(slots)) as keys,
+            materialized(self._in_changed_runs(slots, self._runs.current(among=keys))) as members,
+        ):
             runs = members.groupBy("payer_id", F.col("run_start").alias("batch_start")).agg(
                 F.max("batch_end").alias("batch_end"),
                 F.sum("entries").alias("entries"),
@@ -108,21 +110,31 @@ class PostingBatches(StreamJob):
         This leaves a payer a few dozen rows a day, however much it posts, so windows are safe.
         """
         claims = self._tables.narrowed_to(entries).claims
-        seconds = seconds_between(local_time(date(1970, 1, 1)), F.col("post_date"))
         return (
             with_payer(entries, claims)
-            .groupBy("payer_id", F.floor(seconds / self._gap_seconds).alias("slot"))
+            .groupBy("payer_id", self._slot("post_date").alias("slot"))
             .agg(
                 F.min("post_date").alias("batch_start"),
                 F.max("post_date").alias("batch_end"),
                 F.count("*").alias("entries"),
                 total(-F.col("amount"), entry_types.is_payer_cash()).alias("cash"),
             )
-            .drop("slot")
         )
 
-    def _in_changed_runs(self, spans: DataFrame) -> DataFrame:
-        """The spans whose run has a new span, each with that run's `run_start`."""
+    def _slot(self, moment: str) -> Column:
+        seconds = seconds_between(local_time(date(1970, 1, 1)), F.col(moment))
+        return F.floor(seconds / self._gap_seconds).cast("bigint")
+
+    def _keys_near(self, slots: DataFrame) -> DataFrame:
+        """The keys of the stored runs in or next to the slots. No other run can change."""
+        reach = F.sequence(self._slot("batch_start") - 1, self._slot("batch_end") + 1)
+        versions = self._runs.read().select(*self._runs.keys, F.explode(reach).alias("slot"))
+        return mentioned_in(versions, slots, "payer_id", "slot").drop("slot").distinct()
+
+    def _in_changed_runs(self, slots: DataFrame, runs: DataFrame) -> DataFrame:
+        """The new slots and the stored runs that they join, each with its run's `run_start`."""
+        spans = slots.unionByName(runs, allowMissingColumns=True)
+        spans = spans.withColumn("is_new", F.col("slot").isNotNull())
         timeline = Window.partitionBy("payer_id").orderBy("batch_start", "is_new")
         reached = F.max("batch_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         continues = seconds_between(reached, F.col("batch_start")) <= self._gap_seconds

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.money import total
+from claimloom.operators.joins import mentioned_in
 from claimloom.plans.incremental import StoredLedger
 from claimloom.sources.schemas import CLAIMS, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog, KeyedTable
 from claimloom.storage.folders import Location
+from claimloom.storage.scratch import materialized
 from claimloom.streaming.jobs import StreamJob
 
 
@@ -66,7 +68,7 @@ class OverdueClaims(StreamJob):
     """Alerts for claims without an answer by their `due` time, from the claims and ledger feeds.
 
     Time is the latest posting seen in the ledger, not the wall clock. A timely answer that arrives
-    late withdraws the alert. Spark's state keeps each claim's due time and first answer.
+    late withdraws the alert. A batch reviews only the claims that it names or lets fall due.
     """
 
     feeds = (CLAIMS, LEDGER)
@@ -75,40 +77,39 @@ class OverdueClaims(StreamJob):
         super().__init__(spark, location)
         self._allowed = F.make_dt_interval(F.lit(days_allowed))
         self._clock = BatchLog(self.folder / "clock", "latest_posting timestamp_ntz")
-        # `due` never changes. As part of the key, a filter on it reaches the stored files.
-        columns, key = "claim_id bigint, payer_id bigint, due timestamp_ntz", ["claim_id", "due"]
-        self._unanswered = KeyedTable(self.folder / "unanswered", columns, key)
-        self._alerts = KeyedTable(self.folder / "alerts", columns, key)
+        alert = "claim_id bigint, payer_id bigint, due timestamp_ntz"
+        self._claims = BatchLog(self.folder / "claims", f"{alert}, first_answer timestamp_ntz")
+        self._alerts = KeyedTable(self.folder / "alerts", alert, ["claim_id"])
 
     def prepare(self, claims: DataFrame, ledger: DataFrame) -> DataFrame:
         sent = claims.where(F.col("payer_id").isNotNull())
-        return (
-            sent.unionByName(ledger, allowMissingColumns=True)
-            .groupBy("claim_id")
-            .agg(
-                F.max("payer_id").alias("payer_id"),
-                F.max(F.col("submitted_date") + self._allowed).alias("due"),
-                F.min(F.when(entry_types.is_answer(), F.col("post_date"))).alias("first_answer"),
-                F.max("post_date").alias("latest_posting"),
-            )
+        return sent.unionByName(ledger, allowMissingColumns=True).select(
+            "claim_id",
+            "payer_id",
+            (F.col("submitted_date") + self._allowed).alias("due"),
+            F.when(entry_types.is_answer(), F.col("post_date")).alias("first_answer"),
+            "post_date",
         )
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        due = F.col("due")
-        in_time = F.coalesce(F.col("first_answer") <= due, F.lit(False))
-        changed = rows.where(due.isNotNull()).withColumn("deleted", in_time)
-        self._unanswered.append(batch, changed)
-        self._clock.append(batch, rows.agg(F.max("latest_posting").alias("latest_posting")))
+        self._claims.append(batch, _by_claim(rows.dropna("all", subset=["due", "first_answer"])))
+        self._clock.append(batch, rows.agg(F.max("post_date").alias("latest_posting")))
 
-        postings = self._clock.read()
+        postings, facts, due = self._clock.read(), self._claims.read(), F.col("due")
         now = postings.select(F.max("latest_posting")).scalar()
         before = postings.where(F.col("batch") < batch).select(F.max("latest_posting")).scalar()
         was_due = F.coalesce(due < before, F.lit(False))
-        fell_due = self._unanswered.current().where((due < now) & ~was_due)
-        changes = fell_due.withColumn("deleted", F.lit(False)).unionByName(
-            changed.where(was_due), allowMissingColumns=True
-        )
-        self._alerts.append(batch, changes)
+        in_time = F.coalesce(F.col("first_answer") <= due, F.lit(False))
+        touched = facts.where((F.col("batch") == batch) | ((due < now) & ~was_due))
+        with materialized(touched.select("claim_id")) as ids:
+            claims = _by_claim(mentioned_in(facts, ids, "claim_id"))
+            changes = claims.where((due < now) & (was_due | ~in_time))
+            self._alerts.append(batch, changes.withColumn("deleted", in_time))
 
     def result(self) -> DataFrame:
         return self._alerts.current().drop("batch")
+
+
+def _by_claim(facts: DataFrame) -> DataFrame:
+    earliest = [F.min(name).alias(name) for name in ("payer_id", "due", "first_answer")]
+    return facts.groupBy("claim_id").agg(*earliest)

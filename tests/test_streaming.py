@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimloom.expected import expected_sql
 from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER, PAYERS
+from claimloom.storage.batches import BatchLog
 from claimloom.streaming.ledger import AdviceMatching, LiveExtract, LiveLedger
 from claimloom.streaming.postings import DailyPostings, PostingBatches
 from claimloom.streaming.privacy import PseudonymizedCharges
@@ -71,6 +72,17 @@ def test_advice_matching(spark, tmp_path):
     )
 
 
+def test_early_advice_is_retired_once_it_is_matched(spark, tmp_path):
+    job = AdviceMatching(spark, tmp_path / "job")
+    first, second = ({LEDGER: [(n, None, 5, 0, None, None)]} for n in (1, 2))
+    batches = [{ADVICE: [(1, 5, "A", 1), (2, 5, "B", 1)] * 2}, first, {}, {}, second]
+    for number, rows in enumerate(batches):
+        deliver(job, tmp_path, number, rows)
+    waiting = BatchLog(job.folder / "early_advice", ADVICE.columns).read()
+    assert fetch(waiting.select("code")) == [("B",)] * 2
+    assert fetch(job.result().select("code")) == [("A",)] * 2 + [("B",)] * 2
+
+
 def test_unremitted_worklist(spark, odd_tables, tmp_path):
     job = UnremittedWorklist(spark, odd_tables, tmp_path / "job")
     expected = []
@@ -141,6 +153,7 @@ def test_alerts_follow_the_ledger_clock_and_are_withdrawn(spark, tmp_path):
     for number, (rows, alerts) in enumerate(steps):
         deliver(job, tmp_path, number, rows)
         assert fetch(job.result()) == [(claim, 7, day(6)) for claim in alerts]
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_pseudonymized_charges(spark, odd_tables, tmp_path):
