@@ -46,6 +46,8 @@ def _export(args: argparse.Namespace) -> None:
         spec_file=args.spec or DEFAULT_SPEC,
         secret=os.environ.get(SECRET_VARIABLE),
         sql_file=args.sql_file,
+        split_by=args.split_by,
+        archive=args.archive,
     )
     print(export.path)
 
@@ -70,9 +72,9 @@ def _run(args: argparse.Namespace) -> None:
     def attempt() -> None:
         rows = job(spark, source, **options)
         if args.format == "csv":
-            publish_csv(rows, target)
+            publish_csv(rows, target, args.archive)
         else:
-            with replacing(target) as draft:
+            with replacing(target, args.archive) as draft:
                 rows.write.parquet(draft.path)
 
     with_restarts(attempt)
@@ -121,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
         "--pseudonyms", action="store_true", help="invent client and provider names"
     )
     export.add_argument("--spec", help="JSON file with the columns to invent names for")
-    export.add_argument("--sql-file", help="Spark SQL statement to publish instead")
+    export.add_argument("--sql-file", help="query to publish instead; a database runs it itself")
+    export.add_argument("--split-by", help="integer column by which to fetch that in parallel")
     command(_land)
     command(_import, reads=False).add_argument("files", help="folder with the CSV files")
     run = command(_run)
@@ -132,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help="as in '1 minute'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+    for sub in (export, run):
+        sub.add_argument("--archive", help="folder outside --output for the result it replaces")
     for sub in (run, stream):
         sub.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     command(_jobs, reads=False, writes=False)

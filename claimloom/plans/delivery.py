@@ -15,17 +15,22 @@ from claimloom.storage.scratch import output_folder
 
 
 def extract_delivery_by_payer(
-    spark: SparkSession, source: Source, *, output: Location | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: Location | None = None,
+    archive: Location | None = None,
 ) -> DataFrame:
     """Write each payer's extract rows to a CSV folder of its own, and return the manifest.
 
     `<output>/delivery` gets the folders `payers/for_payer=<id>` and the `manifest`, which is
     measured on the written files. It is replaced as a whole, so no former payer's folder is left.
+    The earlier delivery moves to the `archive`, which lies outside `output`.
     """
     folder = output_folder(spark, output) / "delivery"
     # Rebalancing gives a small payer one file and spreads a large one over many tasks.
     rows = claims_extract(spark, source).withColumn("for_payer", F.col("payer_id"))
-    with replacing(folder) as draft:
+    with replacing(folder, archive) as draft:
         write_csv(rows.hint("rebalance", "for_payer"), draft / "payers", folder_per="for_payer")
         manifest = (
             read_csv(spark, draft / "payers", EXTRACT_SCHEMA)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
@@ -89,13 +89,13 @@ class BillingTables:
         self._spark = spark
         self.raw = cache(load)
 
-    def preload(self) -> BillingTables:
-        """Open all ten tables side by side, which is faster for a job that needs them all."""
+    def preload(self, tables: Sequence[Table] = schemas.TABLES) -> BillingTables:
+        """Open tables side by side, which is faster for a job that needs many of them."""
         with ThreadPoolExecutor(len(schemas.TABLES)) as pool:
             # Each thread needs its own copy of the caller's job group and other properties.
             opened = [
                 pool.submit(inheritable_thread_target(self._spark)(self.raw), table)
-                for table in schemas.TABLES
+                for table in tables
             ]
         for table in opened:
             table.result()
@@ -109,7 +109,7 @@ class BillingTables:
     def narrowed_to(self, ledger: DataFrame) -> BillingTables:
         """The tables that a batch of ledger rows points to, made cheap for it to join to.
 
-        They have all the rows that the batch points to, and may have any others too.
+        Charges, claims, advice and diagnoses keep just the rows whose id the batch has.
         """
         narrow = narrower(ledger)
 

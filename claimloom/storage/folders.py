@@ -11,11 +11,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 STAGING = "_staging"
-SUPERSEDED = "_superseded"
+ARCHIVE_SETTING = "spark.claimloom.archive.dir"
+ARCHIVE_SUFFIX = "-superseded"
 
 Location = str | os.PathLike
 
@@ -101,19 +103,20 @@ def creating(target: Folder) -> Iterator[Folder]:
 
 
 @contextmanager
-def replacing(target: Folder) -> Iterator[Folder]:
+def replacing(target: Folder, archive: Location | None = None) -> Iterator[Folder]:
     """Yield a free path to write to, which takes the place of `target` on success.
 
-    A failed write leaves `target` as it was. After a successful one the earlier content is kept
-    in the `_superseded` folder beside `target`; how long to keep it is the owner's decision.
+    A failed write leaves `target` as it was. After a successful one the earlier content leaves
+    the output folder for its `archive_folder`; how long to keep it there is the owner's decision.
     """
+    archive = archive_folder(target.parent, archive) if target.exists() else None
     with _staging(target) as draft:
         yield draft
-        if not target.exists():
+        if archive is None:
             draft.rename_to(target)
             return
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        earlier = target.parent / f"{SUPERSEDED}/{target.name}-{stamp}"
+        earlier = archive / f"{target.name}-{stamp}"
         target.rename_to(earlier)
         try:
             draft.rename_to(target)
@@ -122,6 +125,19 @@ def replacing(target: Folder) -> Iterator[Folder]:
             raise
 
 
+def archive_folder(output: Folder, location: Location | None = None) -> Folder:
+    """Where replaced results of an output folder are kept: outside it, on the same file system.
+
+    That is `location`, or else what `ARCHIVE_SETTING` names, or else `<output>-superseded`.
+    """
+    named = location or output.spark.conf.get(ARCHIVE_SETTING, None)
+    archive = Folder(output.spark, named or output.path + ARCHIVE_SUFFIX)
+    inside = f"{archive.path}/".startswith(f"{output.path.rstrip('/')}/")
+    if inside or urlparse(archive.path)[:2] != urlparse(output.path)[:2]:
+        raise ValueError(f"name an archive outside {output.path}, on the same file system")
+    return archive
+
+
 @contextmanager
 def _staging(target: Folder) -> Iterator[Folder]:
     attempt = OwnFolder(target.parent, STAGING)

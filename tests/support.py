@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,6 +45,8 @@ def local_session() -> SparkSession:
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -122,6 +126,15 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame: DataFrame) -> dict[str, set[str]]:
+    """For the first key of each planned shuffle, the names of the columns that it moves."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    moved = defaultdict(set)
+    for columns, key in re.findall(r"Exchange\nInput (.*)\nArguments: hash\w+\((\w+)", plan):
+        moved[key] |= set(re.findall(r"(\w+)#", columns))
+    return moved
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -18,9 +18,9 @@ from claimloom.sources import restarts, schemas
 from claimloom.sources.csv_files import read_csv, write_csv
 from claimloom.sources.snapshot import IncompleteSnapshot, land_tables, open_snapshot
 from claimloom.sources.tables import Frames, ParquetFolder, open_tables
-from claimloom.storage.folders import Folder
+from claimloom.storage.folders import ARCHIVE_SETTING, Folder
 from tests.odd_rows import NAMES
-from tests.support import ask, assert_same, day, fetch, records, write_tables
+from tests.support import ask, assert_same, day, fetch, records, settings, write_tables
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -108,11 +108,33 @@ def test_restarted_export_replaces_only_its_target(spark, odd_tables, tmp_path,
 
     assert (export.attempts, pauses) == (3, [2, 2])
     assert_same(export.read_back(), odd_tables, expected_sql("delivered_extract"))
-    assert {path.name for path in tmp_path.iterdir()} == {"weekly.csv", "notes.txt", "_superseded"}
-    (earlier,) = (tmp_path / "_superseded").iterdir()
+    assert {path.name for path in tmp_path.iterdir()} == {"weekly.csv", "notes.txt"}
+    (earlier,) = Path(f"{tmp_path}-superseded").iterdir()
     assert sum(len(file) - 1 for file in csv_records(earlier)) == 3
 
 
+def test_no_real_name_stays_anywhere_in_the_output(spark, tmp_path):
+    rows = {
+        schemas.CLIENTS: [(1, None, "Madeup Clinic")],
+        schemas.CHARGES: [(1, "a", None, None, None, None, 1, None)],
+        schemas.CLAIMS: [(1, 7, day(2))],
+        schemas.LEDGER: [(1, 1, 1, 5, 1, day(1))],
+    }
+    tables, archive = write_tables(tmp_path / "tables", rows), tmp_path / "kept"
+    for pseudonyms in (False, True):
+        export_extract(spark, tables, tmp_path / "out", pseudonyms=pseudonyms, archive=archive)
+    files = [path for path in tmp_path.rglob("part-*.csv") if "Madeup" in path.read_text()]
+    assert len(files) == 1 and files[0].is_relative_to(archive)
+
+
+def test_archive_must_lie_outside_the_output(spark, tmp_path):
+    target = Folder(spark, tmp_path / "weekly.csv")
+    publish_csv(spark.range(3), target)
+    with settings(spark, {ARCHIVE_SETTING: f"{tmp_path}/old"}), pytest.raises(ValueError):
+        publish_csv(spark.range(9), target)
+    assert read_csv(spark, target, spark.range(1).schema).count() == 3
+
+
 @pytest.mark.parametrize("error, attempts", [(ConnectionError, 5), (ValueError, 1)])
 def test_export_gives_up(spark, odd_tables, tmp_path, pauses, error, attempts):
     source = FailingSource(odd_tables, [error() for _ in range(9)])
@@ -142,7 +164,17 @@ def test_connection_error_is_found_among_several_failed_stages(spark):
     assert restarts.is_connection_error(raised.value)
 
 
-@pytest.mark.parametrize("ending", ["", ";\n", " -- a remark", "; -- that's all\n-- really\n"])
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "",
+        ";\n",
+        " -- a remark;",
+        "; -- that's all\n-- really\n",
+        "; /* end; /* of it; */ */ ;",
+        " WHERE code IS DISTINCT FROM ';--'",
+    ],
+)
 def test_sql_file_decides_the_result(spark, odd_tables, tmp_path, ending):
     query = "WITH Few AS (SELECT * FROM TblClient) SELECT Code || '{;}' AS c, id AS n FROM few"
     (tmp_path / "own.sql").write_text(query + ending)
@@ -151,7 +183,19 @@ def test_sql_file_decides_the_result(spark, odd_tables, tmp_path, ending):
     assert not spark.catalog.tableExists("tblclient")
 
 
-@pytest.mark.parametrize("statement", ["SELECT x FROM tblclient", "DROP VIEW IF EXISTS x", ""])
+def test_sql_file_opens_only_its_tables_and_exports_any_column_name(spark, odd_tables, tmp_path):
+    query = "SELECT id * 1.5, 'dbo.tblclient' AS `a.b` /* it's */ FROM DBO.tblclient WHERE id = 2"
+    (tmp_path / "own.sql").write_text(query)
+    source = FailingSource(odd_tables, [])
+    export_extract(spark, source, tmp_path, sql_file=tmp_path / "own.sql")
+    (file,) = csv_records(tmp_path / "claims.csv")
+    assert file == [["(id * 1.5)", "a.b"], ["3.0", "dbo.tblclient"]]
+    assert source.reads == [schemas.CLIENTS]
+
+
+@pytest.mark.parametrize(
+    "statement", ["SELECT x FROM tblclient", "DROP VIEW IF EXISTS x", "", "SELECT 1; SELECT 2"]
+)
 def test_sql_file_must_hold_a_valid_query(spark, odd_tables, tmp_path, statement):
     with pytest.raises(FileNotFoundError):
         sql_file_query(spark, odd_tables, sql_file=tmp_path / "own.sql")
@@ -164,9 +208,9 @@ def test_new_delivery_has_no_folder_of_a_former_payer(spark, tmp_path):
     for payer in (7, 8):
         rows = {schemas.CLAIMS: [(1, payer, day(2))], schemas.LEDGER: [(1, None, 1, 5, 1, day(1))]}
         tables = write_tables(tmp_path / f"tables{payer}", rows)
-        manifest = extract_delivery_by_payer(spark, tables, output=tmp_path)
+        manifest = extract_delivery_by_payer(spark, tables, output=tmp_path / "out")
         assert fetch(manifest) == [(payer, 1, 0, day(2), day(2))]
-    (folder,) = (tmp_path / "delivery" / "payers").glob("*=*")
+    (folder,) = (tmp_path / "out").rglob("*=*")
     assert folder.name == "for_payer=8"
     assert [tuple(file[0]) for file in csv_records(folder)] == [EXTRACT_COLUMNS]
 

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from claimloom.catalog import batch_jobs
+from claimloom.plans.export import export_extract
 from claimloom.plans.extract import claims_extract
 from claimloom.reports.bills import extract_volume_rollup
-from tests.support import final_plan, settings, side_by_side
+from tests.support import final_plan, settings, shuffled_columns, side_by_side
 
 JOBS = batch_jobs()
 ROWS_WHEN_EMPTY = {
@@ -55,3 +56,26 @@ def test_report_reads_only_what_it_needs(spark, small_tables):
         plan = final_plan(extract_volume_rollup(spark, small_tables))
     assert not re.search("tbltransaction_dx|tblclient|tblprovider|cpt|servicedate", plan)
     assert re.search(r"PushedFilters: \[[^\]]*\(type,", plan)
+
+
+def test_no_shuffle_of_bills_carries_an_advice_list(spark, small_tables):
+    with settings(spark, NO_BROADCAST):
+        moved = shuffled_columns(claims_extract(spark, small_tables))
+    assert {"_left_client_id", "_left_provider_id", "_left_payer_id"} <= set(moved)
+    assert [key for key in moved if "advice_list" in moved[key]] == ["_right_answer_remittance_id"]
+
+
+@pytest.mark.parametrize("job", ["payer_scorecard", "top_advice_codes"])
+def test_report_builds_no_advice_list(spark, small_tables, job):
+    assert "collect_list" not in final_plan(JOBS[job](spark, small_tables))
+
+
+def test_primary_diagnosis_needs_no_labs(spark, small_tables):
+    assert "tbllabcompany" not in str(JOBS["primary_diagnosis"](spark, small_tables).inputFiles())
+
+
+def test_pseudonymized_export_stores_only_the_names(spark, small_tables, tmp_path):
+    files = export_extract(spark, small_tables, tmp_path, pseudonyms=True).rows.inputFiles()
+    stored = spark.read.parquet(*(file for file in files if "claimloom-scratch" in file))
+    assert stored.columns == ["column", "original", "pseudonym"]
+    assert any("tbltransaction_detail" in file for file in files)
