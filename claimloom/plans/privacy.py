@@ -130,6 +130,9 @@ def deidentified_extract(
     - A diagnosis is shown only if at least `min_group` rows of the same year and procedure show
       the same one. Otherwise its category is shown on that condition, and failing that '*'.
       Free text is always masked.
+
+    Groups are counted without payer, client and provider. With those, most rows are unique, so a
+    recipient who knows them for a test can still find its row and read the diagnosis shown.
     """
     rows = pseudonyms.pseudonymize(
         claims_extract(spark, source), pseudonyms.read_spec(DEFAULT_SPEC), secret

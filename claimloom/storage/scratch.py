@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     location = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="claimloom-"))
         location = context.getCheckpointDir()
