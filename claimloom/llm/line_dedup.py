@@ -93,7 +93,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     suspects, others = sift(documents, runs)
 
     lines = F.split("row.text", "\n").alias("lines")
-    found = salted_lookup(materialize(suspects), runs, "document").select("row", "runs", lines)
+    found = salted_lookup(materialize(suspects), runs, "document", salt_by=["document"])
+    found = found.select("row", "runs", lines)
     starts = "concat(array(0), transform(runs, run -> run.last_line + 1))"
     ends = "concat(runs.first_line, array(size(lines)))"
     gaps = F.expr(f"zip_with({starts}, {ends}, (a, b) -> slice(lines, a + 1, b - a))")
