@@ -72,4 +72,4 @@ def keyed_advice(tables: BillingTables) -> DataFrame:
 
 def with_entry(advice: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
     """Join advice rows, any share of which may be on one entry or equal, to distinct `entries`."""
-    return salted_lookup(advice, entries, "entry_id", how=how, salt_by=["code"])
+    return salted_lookup(advice, entries, "entry_id", how=how)

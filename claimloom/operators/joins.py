@@ -63,8 +63,10 @@ def salted_lookup(
 
     Adaptive execution goes by compressed bytes, so it overlooks a hot key whose rows are copies.
     Here a key is split by its share of the rows, and its rows in `table` are repeated to match.
-    The salt comes from the task that read a row, and from the columns `salt_by`. So copies are
-    spread as widely as they were read, and a retried task salts its rows the same way again.
+
+    The salt comes from the task that read a row and from its columns `salt_by`. Without those, each
+    task deals its rows out in turn, which also parts exact copies. It sorts them first, so that a
+    retried task gives every row the same salt again.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(BUCKETS_PER_PARTITION * partitions, MAX_BROADCAST_IDS)
@@ -81,7 +83,11 @@ def salted_lookup(
         return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
     count = F.coalesce("_salts", F.lit(1))
-    rows = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *salt_by), count))
+    if salt_by:
+        turn = F.hash(F.spark_partition_id(), *salt_by)
+    else:
+        rows, turn = rows.sortWithinPartitions(rows.columns), F.monotonically_increasing_id()
+    rows = salted(rows, F.pmod(turn, count).cast("int"))
     table = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return lookup(rows, table, *keys, "_salt", how=how, match_null=match_null).drop("_salt")
 

@@ -72,7 +72,7 @@ def diagnosis_shapes(spark: SparkSession, source: Source) -> DataFrame:
 def rows_with_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger row with its claim's payer and submission date, null without a claim."""
     tables = open_tables(spark, source)
-    return salted_lookup(tables.ledger, tables.claims, "claim_id", salt_by=["entry_id"])
+    return salted_lookup(tables.ledger, tables.claims, "claim_id")
 
 
 def advice_with_entries(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,7 +95,7 @@ def rows_of_remitted_charges(spark: SparkSession, source: Source) -> DataFrame:
     rows = open_tables(spark, source).ledger
     remitted = rows.where(entry_types.reads_as_remittance()).select("charge_id").distinct()
     payments = rows.where(entry_types.is_payment())
-    return salted_lookup(payments, remitted, "charge_id", how="semi", salt_by=["entry_id"])
+    return salted_lookup(payments, remitted, "charge_id", how="semi")
 
 
 def candidates_with_winning_payer(spark: SparkSession, source: Source) -> DataFrame:

@@ -75,7 +75,7 @@ def approx_remittance_lag(spark: SparkSession, source: Source) -> DataFrame:
         seconds / SECONDS_PER_DAY, list(LAG_QUANTILES.values()), QUANTILE_ACCURACY
     )
     return (
-        salted_lookup(remittances, claims, "claim_id", how="inner", salt_by=["entry_id"])
+        salted_lookup(remittances, claims, "claim_id", how="inner")
         .where(F.col("post_date") >= F.col("submitted_date"))
         .dropDuplicates(["entry_id"])
         .groupBy("payer_id")

@@ -73,11 +73,11 @@ def test_lookup_spreads_null_ids_without_matching_them(spark, skewed, how):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_lookup_spreads_exact_copies(spark, skewed, how):
-    copies = skewed.select("key")
+    copies = skewed.select("key").coalesce(1)
     table = spark.range(int(how == "anti"), 4000).selectExpr("int(id) AS key", "-id AS value")
     with settings(spark, NOT_ADAPTIVE):
         joined = joins.salted_lookup(copies, table, "key", how=how)
-        assert largest_task_share(joined) < 0.2
+        assert largest_task_share(joined) < 0.1
     assert fetch(joined) == fetch(copies.join(table, "key", how))
 
 
