@@ -64,16 +64,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length are placed in the order of `doc_id` and `piece`, and repeated rows each get a place.
     A piece whose length is null or not from 1 to `capacity` keeps its row, with a null place.
     """
-    rows = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"), "length", "doc_id", "piece", F.xxhash64("*").alias("draw")
-        )
-    )
+    rows = pieces.drop("sequence_id", "offset")
+    rows = rows.select(F.struct("*").alias("row"), "length", "doc_id", "piece")
+    # `copy` orders repeated rows; it is stable because the rows are stored with it.
+    rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
     counts = rows.where(F.col("length").between(1, capacity)).groupBy("length").count().collect()
     plan = np.array(list(_slots(dict(counts), capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), names=_SLOT_COLUMNS))
 
-    ranked = with_running(rows, ["length"], ["doc_id", "piece", "draw"], rank=count_before())
+    ranked = with_running(rows, ["length"], ["doc_id", "piece", "copy"], rank=count_before())
     in_slot = F.expr("length = size AND rank >= first_rank AND rank < end_rank")
     return ranked.join(F.broadcast(slots), in_slot, "left").select(
         "row.*",

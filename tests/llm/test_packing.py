@@ -69,7 +69,7 @@ def test_odd_documents_are_cut_placed_and_assembled(spark):
     rows += [(6, "twice"), (6, "twice"), (None, "no id"), (7, "x<|endoftext|>y")]
     vocabulary = Vocabulary.named(queries.PACKING_TOKENIZER)
     pieces = packing.document_pieces(documents(spark, rows), vocabulary, end_id=0, capacity=16)
-    packed = packing.pack(with_clashes(pieces), 16)
+    packed = packing.pack(with_clashes(pieces).selectExpr("*", "map(1, 2) AS copy"), 16)
     assert fetch(packed.select(*pieces.columns)) == in_order(expected_pieces(rows, 16))
 
     placed = records(packed)
