@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from heapq import nlargest
 from itertools import pairwise
 
@@ -18,7 +19,9 @@ SHARES_PER_PARTITION = 4
 
 # A batch's ids are summed up in at most so many blocks, and given to a scan as so many ranges.
 MAX_ID_BLOCKS = 4096
-MAX_ID_RANGES = 32
+MAX_ID_RANGES = 16
+# A narrower gap between ranges would not let a scan skip even a page.
+MIN_ID_GAP = 20_000
 
 
 def lookup(
@@ -103,12 +106,17 @@ def narrower(batch: DataFrame) -> Callable[..., DataFrame]:
     """`mentioned_in` for any number of tables and one batch, which is counted once.
 
     The count decides only whether the keys are broadcast, so that a table is scanned and not
-    shuffled. The rows are the same either way.
+    shuffled. The rows are the same either way. Ids grow with time, so where the key is an id, the
+    scan also skips the files that lie outside the batch's ranges.
     """
     is_small = batch.count() <= MAX_BROADCAST_IDS
+    near = cache(partial(near_ids, batch))
 
     def narrow(table: DataFrame, *keys: str, match_null: bool = False) -> DataFrame:
-        wanted = F.broadcast(batch.select(*keys)) if is_small else batch.select(*keys).distinct()
+        wanted = batch.select(*keys)
+        if wanted.dtypes == [(keys[0], "bigint")] and not match_null:
+            table = table.where(near(keys[0]))
+        wanted = F.broadcast(wanted) if is_small else wanted.distinct()
         return lookup(table, wanted, *keys, how="semi", match_null=match_null)
 
     return narrow
@@ -129,7 +137,6 @@ def near_ids(batch: DataFrame, key: str) -> Column:
     if not blocks:
         return F.lit(False)
     gaps = [(earlier[1], later[0]) for earlier, later in pairwise(blocks)]
-    condition = F.col(key).between(blocks[0][0], blocks[-1][1])
-    for last, first in nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]):
-        condition &= (F.col(key) <= last) | (F.col(key) >= first)
-    return condition
+    widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    outside = [f"({key} <= {a} OR {key} >= {b})" for a, b in widest if b - a >= MIN_ID_GAP]
+    return F.expr(" AND ".join([f"{key} >= {blocks[0][0]} AND {key} <= {blocks[-1][1]}", *outside]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.text import fold, non_blank, ordered_list, repeated_item, run_together
-from claimloom.operators.joins import lookup, mentioned_in, near_ids
+from claimloom.operators.joins import lookup, mentioned_in
 from claimloom.sources.tables import BillingTables
 
 
@@ -33,15 +33,9 @@ def distinct_entries(ledger: DataFrame, *columns: str) -> DataFrame:
     return ledger.select("entry_id", *columns).distinct()
 
 
-def stored_entries(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The `stored` entries whose `entry_id` a batch names."""
-    # Ids grow with time, so their ranges let the scan skip most of the stored files.
-    return mentioned_in(stored.where(near_ids(batch, "entry_id")), batch, "entry_id")
-
-
 def unseen_entries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Each entry of a batch of ledger rows, once, whose `entry_id` is not among the `stored`."""
-    known = stored_entries(stored.select("entry_id"), batch)
+    known = mentioned_in(stored.select("entry_id"), batch, "entry_id")
     return batch.dropDuplicates(["entry_id"]).join(known, "entry_id", "anti")
 
 

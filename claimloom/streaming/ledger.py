@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.advice import stated_advice, with_entry
 from claimloom.operators.extract import EXTRACT_COLUMNS
 from claimloom.operators.joins import lookup, mentioned_in
-from claimloom.operators.ledger import keyed_charges, stored_entries, unseen_entries, with_charge
+from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.sources.schemas import ADVICE, LEDGER
 from claimloom.sources.tables import Source, open_tables
@@ -80,7 +80,7 @@ class AdviceMatching(StreamJob):
         is_advice = F.col("code").isNotNull()
         advice = rows.where(is_advice).select(*ADVICE.names)
         new_entries = self._ledger.load(batch, rows.where(~is_advice))
-        entries = stored_entries(self._ledger.read().drop("first_delivery"), advice)
+        entries = mentioned_in(self._ledger.read().drop("first_delivery"), advice, "entry_id")
         self._early.append(batch, with_entry(advice, entries, how="anti"))
 
         # An entry is new in exactly one batch, so early advice cannot be matched twice.
@@ -103,4 +103,4 @@ class _EarlyAdvice(BatchLog):
 
     def _still_needed(self, rows: DataFrame) -> DataFrame:
         matched = self._matches.read().selectExpr("transaction_id AS entry_id")
-        return with_entry(rows, stored_entries(matched, rows).distinct(), how="anti")
+        return with_entry(rows, mentioned_in(matched, rows, "entry_id").distinct(), how="anti")
