@@ -20,6 +20,7 @@ from claimloom.llm.tasks import ship_library
 from claimloom.storage.scratch import materialize
 
 SHARDS = 8
+VALUES_PER_SLICE = 2**14
 
 Learner = Callable[[np.ndarray, pa.RecordBatch], None]
 
@@ -51,7 +52,7 @@ def fit_by_mixing(
 ) -> np.ndarray:
     """The state after some epochs. `learn` updates it in place from `step_rows` examples at a time.
 
-    Only the states of the shards come back to the application, whatever the number of examples.
+    Only the averaged state comes back to the application, whatever the number of examples.
     """
     ship_library(examples.sparkSession)
     shards = (
@@ -69,7 +70,7 @@ def fit_by_mixing(
 
 
 def _epoch(shards: DataFrame, state: np.ndarray, learn: Learner, step_rows: int) -> np.ndarray:
-    start = shards.sparkSession.sparkContext.broadcast(state)
+    start, kind = shards.sparkSession.sparkContext.broadcast(state), state.dtype
 
     def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = start.value.copy(), 0
@@ -77,13 +78,19 @@ def _epoch(shards: DataFrame, state: np.ndarray, learn: Learner, step_rows: int)
             seen += len(batch)
             for first in range(0, len(batch), step_rows):
                 learn(own, batch.slice(first, step_rows))
-        if seen:
-            yield pa.record_batch({"seen": [seen], "state": [own.tobytes()]})
-
-    passes = shards.mapInArrow(one_pass, "seen long, state binary").collect()
+        values = own.ravel()
+        for first in range(0, len(values) if seen else 0, VALUES_PER_SLICE):
+            some = values[first : first + VALUES_PER_SLICE]
+            yield pa.record_batch({"first": [first], "seen": [seen], "values": [some.tobytes()]})
+
+    def averaged(slices: pa.Table) -> pa.Table:
+        slices = slices.sort_by([("seen", "ascending"), ("values", "ascending")])
+        values = [np.frombuffer(some, kind) for some in slices["values"].to_pylist()]
+        mean = np.average(values, axis=0, weights=slices["seen"]).astype(kind)
+        return pa.table({"first": slices["first"][:1], "values": [mean.tobytes()]})
+
+    passes = shards.mapInArrow(one_pass, "first long, seen long, values binary")
+    means = passes.groupBy("first").applyInArrow(averaged, "first long, values binary").collect()
     start.unpersist()
-    if not passes:
-        return state
-    total = sum(row.seen for row in passes)
-    mean = sum(np.frombuffer(row.state, state.dtype) * (row.seen / total) for row in passes)
-    return mean.reshape(state.shape)
+    mixed = b"".join(values for _, values in sorted(means))
+    return np.frombuffer(mixed, kind).reshape(state.shape) if means else state
