@@ -50,8 +50,8 @@ def flat_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    """The stretches of `data` between consecutive bounds as binary values, without copying."""
-    offsets = pa.array(bounds * data.itemsize, pa.int32()).buffers()[1]
+    """The bytes of `data` between consecutive bounds as binary values, without copying."""
+    offsets = pa.array(bounds, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 

@@ -20,6 +20,8 @@ from claimloom.storage.scratch import shared_folder
 PORTION_BYTES = 2 * 2**20
 ARCHIVE = "claimloom-library.zip"
 
+Compute = Callable[[pa.BinaryArray], pa.Array]
+
 _shipping = threading.Lock()
 
 
@@ -43,7 +45,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def computed(
     spark: SparkSession,
-    compute: Callable[[pa.BinaryArray], pa.Array],
+    compute: Compute,
     values: Column | str,
     returns: str,
     portion_bytes: int = PORTION_BYTES,
@@ -57,12 +59,21 @@ def computed(
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(returns)
-    def in_portions(batch: pa.Array) -> pa.Array:
-        lengths = pc.binary_length(batch).to_numpy()
-        order = np.argsort(lengths, kind="stable")
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths[order]) // portion_bytes)) + 1
-        portions = (batch.take(rows).cast(pa.binary()) for rows in np.split(order, cuts))
-        return pa.concat_arrays(map(shared.value, portions)).take(np.argsort(order))
+    def for_batch(batch: pa.Array) -> pa.Array:
+        results = _in_portions(shared.value, batch, portion_bytes)
+        # Workers outlive their tasks, and NumPy cannot reuse the memory that Arrow holds on to.
+        pa.default_memory_pool().release_unused()
+        return results
 
     column = F.col(values) if isinstance(values, str) else values
-    return in_portions(F.coalesce(column.cast("binary"), F.lit(b"")))
+    return for_batch(F.coalesce(column.cast("binary"), F.lit(b"")))
+
+
+def _in_portions(compute: Compute, batch: pa.Array, portion_bytes: int) -> pa.Array:
+    lengths = pc.binary_length(batch).to_numpy()
+    if lengths.sum() <= portion_bytes:
+        return compute(batch.cast(pa.binary()))
+    order = np.argsort(lengths, kind="stable")
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[order]) // portion_bytes)) + 1
+    portions = (batch.take(rows).cast(pa.binary()) for rows in np.split(order, cuts))
+    return pa.concat_arrays(map(compute, portions)).take(np.argsort(order))

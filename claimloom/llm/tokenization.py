@@ -25,7 +25,9 @@ from claimloom.llm.tasks import computed
 TOKEN = np.dtype("<u4")
 # Each distinct chunk of a portion is encoded once, so large portions save most of the work.
 PORTION_BYTES = 32 * 2**20
-CHUNKS_PER_STEP = 20_000
+# Within a portion, steps of these sizes keep the working arrays small.
+BYTES_PER_STEP = 2**18
+CHUNKS_PER_STEP = 8_000
 
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -36,8 +38,11 @@ FIRST_STAND_IN = 0x200
 
 # Latin, Greek and Cyrillic, whose letters no normal form joins with each other.
 SIMPLE_SCRIPTS = range(0x530)
-ASCII_SPACES = b" \t\n\v\f\r"
-WIDE_SPACES = [space.encode() for space in map(chr, range(0x80, 0x3001)) if space.isspace()]
+# The last two bytes of each white space character beyond ASCII, as a number.
+WIDE_SPACE_ENDINGS = [
+    int.from_bytes(space.encode()[-2:], "big")
+    for space in filter(str.isspace, map(chr, range(0x80, 0x3001)))
+]
 # A tokenizer is accepted only if it splits this into the same words whole and in chunks.
 PROBE = "It's 12.5, Dr. O'Neil said.\n\n  Two  spaces,\ta tab;\r\nÉté… é (x), y.z "
 
@@ -50,9 +55,10 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | os.PathLike):
-        tokenizer = Tokenizer.from_file(os.fspath(path))
-        settings = json.loads(tokenizer.to_str())
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(settings)
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        tokenizer = Tokenizer.from_str(json.dumps({**settings, "model": no_model}))
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
 
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -62,13 +68,14 @@ class Vocabulary:
         self._check_chunks(PROBE + "".join(special))
         self._plain_chunk, self._plain_start = self._plain_chunks()
 
-        ids, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
+        ids, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         whole = {self._stand_ins[text]: token for text, token in special.items()}
         inner = {character: ids[character] for character in BYTE_OF} | whole
         final = {character: ids[character + suffix] for character in BYTE_OF} | whole
         symbols = sorted({*inner.values(), *final.values()})
         self._inner, self._final = _places(inner, symbols), _places(final, symbols)
-        merges = [(ids[a], ids[b], ids[a + b]) for a, b in settings["model"]["merges"]]
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in settings["model"].pop("merges"))
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.automaton = Automaton(symbols, merges)
 
         # Without a decoder, the labels are written as they are, with spaces between them.
@@ -86,13 +93,15 @@ class Vocabulary:
         """The token ids of each text. Bytes that are no UTF-8 count as U+FFFD."""
         data, bounds = flat_bytes(texts)
         cuts = chunk_bounds(data, bounds)
+        firsts = np.searchsorted(cuts, bounds)
         chunks = cut_bytes(data, cuts).dictionary_encode()
+        del cuts
         distinct = [
             self._encode_chunks(chunks.dictionary.slice(first, CHUNKS_PER_STEP))
             for first in range(0, len(chunks.dictionary) + 1, CHUNKS_PER_STEP)
         ]
         ids, id_bounds = flat_bytes(pa.concat_arrays(distinct).take(chunks.indices))
-        return cut_bytes(ids, id_bounds[np.searchsorted(cuts, bounds)])
+        return cut_bytes(ids, id_bounds[firsts])
 
     def decode(self, ids: pa.BinaryArray) -> pa.StringArray:
         """The text that the labels of each value's arcs make. Unknown ids are skipped."""
@@ -131,7 +140,8 @@ class Vocabulary:
         symbols, last = self._inner[codes], np.cumsum(lengths) - 1
         symbols[last] = self._final[codes[last]]
         ids, word_bounds = self.automaton.encode(symbols, lengths)
-        return cut_bytes(ids.astype(TOKEN), word_bounds[bounds_of(list(map(len, split)))])
+        bounds = word_bounds[bounds_of(list(map(len, split)))]
+        return cut_bytes(ids.astype(TOKEN), bounds * TOKEN.itemsize)
 
     def _plain_chunks(self) -> tuple[str, int]:
         """A pattern for chunks whose bytes are one word as they stand, and where that word starts.
@@ -180,18 +190,23 @@ def chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
     Those lie before the first of a run of white space, and between a letter and a stop or comma.
     """
-    found = np.flatnonzero((data <= ord(" ")) | (data == ord(".")) | (data == ord(",")))
-    found = found[np.searchsorted(found, 2) :]
-    here, before = data[found], data[found - 1]
-    last_two = data[found - 2].astype(np.uint16) << 8 | before
-    wide_endings = [int.from_bytes(space[-2:], "big") for space in WIDE_SPACES]
-    after_space = np.isin(before, list(ASCII_SPACES)) | np.isin(last_two, wide_endings)
-    first_space = np.isin(here, list(ASCII_SPACES)) & ~after_space
-    stop = (here > ord(" ")) & (before >= ord("a")) & (before <= ord("z"))
-
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[found[first_space | stop]] = is_bound[bounds] = True
-    return np.flatnonzero(is_bound)
+    found = []
+    for start in range(0, len(data) + 1, BYTES_PER_STEP):
+        # Two bytes of context come before each step, and spaces lie beyond both ends of the data.
+        step = data[max(start - 2, 0) : start + BYTES_PER_STEP]
+        step = np.pad(step, (0 if start else 2, 1), constant_values=ord(" "))[: BYTES_PER_STEP + 2]
+        here, before = step[2:], step[1:-1]
+        is_space = (step == ord(" ")) | ((step >= ord("\t")) & (step <= ord("\r")))
+        is_stop = (here == ord(".")) | (here == ord(","))
+        after_letter = (before >= ord("a")) & (before <= ord("z"))
+        is_bound = (is_stop & after_letter) | (is_space[2:] & ~is_space[1:-1])
+
+        doubtful = np.flatnonzero(is_bound & (before >= 0x80))
+        endings = step[doubtful].astype(np.uint16) << 8 | before[doubtful]
+        is_bound[doubtful] = ~np.isin(endings, WIDE_SPACE_ENDINGS)
+        is_bound[bounds[(bounds >= start) & (bounds < start + BYTES_PER_STEP)] - start] = True
+        found.append((start + np.flatnonzero(is_bound)).astype(np.int32))
+    return np.concatenate(found)
 
 
 def _check_supported(settings: dict) -> None:

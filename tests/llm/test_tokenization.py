@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from claimloom.llm import queries
+from claimloom.llm import queries, tokenization
 from claimloom.llm.automaton import NONE, Automaton
 from claimloom.llm.tokenization import Vocabulary, with_decoded_text, with_token_ids
 from tests.llm.support import documents, prose, table, text_shuffles
@@ -94,7 +94,9 @@ def test_merges_must_make_new_tokens_from_earlier_ones(merges):
         Automaton([0, 1], merges)
 
 
-def test_odd_texts(both):
+@pytest.mark.parametrize("step", [2, 3, 64, tokenization.BYTES_PER_STEP])
+def test_odd_texts(both, monkeypatch, step):
+    monkeypatch.setattr(tokenization, "BYTES_PER_STEP", step)
     assert_like_the_library(both, ODD_TEXTS)
     assert_like_the_library(both, ["", ""])
 
