@@ -37,7 +37,7 @@ LEARNING_RATE = 0.2
 WORDS_PER_STRETCH = 20
 STRETCHES_PER_SEQUENCE = 4
 # Inference holds a few numbers per word and language, so portions shrink as languages are added.
-PORTION_BYTES_TIMES_LANGUAGES = 12 * 2**20
+PORTION_BYTES_TIMES_LANGUAGES = 6 * 2**20
 
 _LABELLED_WORD = "struct<word: string, language: string, probability: double>"
 
