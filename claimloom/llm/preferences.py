@@ -7,10 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.llm.sieve import Sieve
 from claimloom.llm.tables import whole_text
 from claimloom.operators.joins import lookup
+from claimloom.operators.running import count_before, with_running
+from claimloom.storage.scratch import materialize
 
+SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 512
+# So much of a role or text takes part in ordering the turns that share a number.
+ORDER_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -63,42 +69,28 @@ def format_preferences(
 
     Returns `conv_id`, `part`, `prompt_turns`, `prompt`, `chosen`, `rejected`, and `chosen_mask` and
     `rejected_mask`: the spans (`start`, exclusive `end`, in characters from 0) of each completion
-    that count towards the loss. Turn numbers under `turns_per_part` make part 0, so a usual pair
-    is one row. A longer one goes on in further rows, which in order make up its three whole texts.
-
-    Repeated rows count once. Turns with one number are ordered by role and text, and a null number
-    comes first. A null role or text is empty, and null is an id like any other. Equal conversations
-    have empty completions, and one without a counterpart has an empty prompt.
+    that count towards the loss. A row holds up to `turns_per_part` turns of each side, so a usual
+    pair is one row, part 0. A longer one goes on in further parts, which in order make up its three
+    whole texts. That holds however the turns are numbered, so no task gathers a hot conversation.
+
+    Repeated rows count once. Turns with one number are ordered by the starts of role and text, then
+    by hash, and a null number comes first. A null role or text is empty, and null is an id like any
+    other. Equal conversations have empty completions, and one without a counterpart has an empty
+    prompt. Empty tables give no rows.
     """
-    sides = {"chosen": chosen, "rejected": rejected}
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    part = F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part")
     one, other = (
-        rows.select(
-            F.struct("conv_id", part).alias("key"), F.lit(side).alias("side"), turn.alias("turn")
-        )
-        for side, rows in sides.items()
-    )
-    turns = one.union(other)
-
-    def by_side(value: Column) -> DataFrame:
-        sets = {side: F.collect_set(F.when(F.col("side") == side, value)) for side in sides}
-        return turns.groupBy("key").agg(*(F.sort_array(sets[side]).alias(side) for side in sides))
-
-    # Whether an earlier part already differs is settled on hashes, so texts are shuffled once.
-    outlines = by_side(F.struct(F.col("turn.turn"), F.xxhash64("turn"))).select(
-        "key", "key.conv_id", F.expr("chosen != rejected").alias("differs")
+        rows.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+        for side, rows in zip(SIDES, (chosen, rejected))
     )
-    forks = outlines.where("differs").groupBy("conv_id").agg(F.min("key.part").alias("fork"))
-    continued = outlines.where("key.part > 0")
-    forked = lookup(continued, forks, "conv_id", how="inner", match_null=True)
-    forked = forked.where("fork < key.part").select("key", "fork")
+    short, long = _in_parts(one.union(other), turns_per_part)
+    parts = _by_side(short.union(long), F.col("turn")).join(_after_fork(long), "key", "left")
+    parts = parts.withColumns({side: _in_order(side) for side in SIDES})
 
     equal = "zip_with(chosen, rejected, (a, b) -> a <=> b)"
     common = F.expr(f"if(fork IS NULL, array_position(array_append({equal}, false), false) - 1, 0)")
-    parts = by_side(F.col("turn")).join(forked, "key", "left")
     parts = parts.withColumn("prompt_turns", common.cast("int"))
-    rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in sides}
+    rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
     return parts.select(
         "key.*",
         "prompt_turns",
@@ -106,3 +98,46 @@ def format_preferences(
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
     )
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Key turns by `conv_id` and `part`: those of pairs that surely fit in one, and the others.
+
+    Only the others need their turns counted off, which is done in pieces of each conversation.
+    """
+    counts = turns.groupBy("conv_id", "side").count()
+    marked = Sieve(counts.where(F.col("count") > turns_per_part), "conv_id").mark(turns)
+    long = marked.where("passes").distinct().withColumn("order", _order(F.col("turn")))
+    long = with_running(materialize(long), ["conv_id", "side"], ["order"], place=count_before())
+
+    def keyed(rows: DataFrame, part: str) -> DataFrame:
+        return rows.selectExpr(f"struct(conv_id, {part} AS part) AS key", "side", "turn")
+
+    short = keyed(marked.where("NOT passes"), "0L")
+    return short, materialize(keyed(long, f"place DIV {turns_per_part}"))
+
+
+def _after_fork(turns: DataFrame) -> DataFrame:
+    """The `key` of each part after its pair's `fork`, the first in which the sides differ."""
+    outlines = _by_side(turns, F.xxhash64("turn")).select(
+        "key", "key.conv_id", F.expr("sort_array(chosen) != sort_array(rejected)").alias("differs")
+    )
+    forks = outlines.where("differs").groupBy("conv_id").agg(F.min("key.part").alias("fork"))
+    forked = lookup(outlines, forks, "conv_id", how="inner", match_null=True)
+    return forked.where("fork < key.part").select("key", "fork")
+
+
+def _by_side(turns: DataFrame, value: Column) -> DataFrame:
+    sets = (F.collect_set(F.when(F.col("side") == side, value)).alias(side) for side in SIDES)
+    return turns.groupBy("key").agg(*sets)
+
+
+def _in_order(turns: str) -> Column:
+    keyed = F.transform(turns, lambda turn: F.struct(_order(turn), turn.alias("turn")))
+    return F.sort_array(keyed)["turn"]
+
+
+def _order(turn: Column) -> Column:
+    """A sort key of bounded size, since a sample of the keys is broadcast to cut conversations."""
+    starts = (F.left(turn[name], F.lit(ORDER_CHARACTERS)).alias(name) for name in ("role", "text"))
+    return F.struct(turn["turn"].alias("number"), *starts, F.xxhash64(turn).alias("hash"))

@@ -73,6 +73,23 @@ def test_parts_make_up_what_a_plain_comparison_gives(spark, turns_per_part):
     assert formatted(spark, chosen[::-1], rejected, **options) == expected
 
 
+def test_parts_are_bounded_however_turns_are_numbered(spark):
+    opening = "An opening that is too long to tell the turns apart: "
+    hot = [(None, 0, "user", f"{opening}{n}") for n in range(2_050)]
+    timed = [(1, 1_700_000_000 + 60_000 * n, "user", "q") for n in range(3)]
+    chosen = frame(spark, TURNS, [*hot, *hot, *timed, (None, 1, "assistant", "good")])
+    rejected = frame(spark, TURNS, [*hot[::-1], *timed, (None, 1, "assistant", "bad")])
+    pairs = format_preferences(chosen, rejected, PLAIN, turns_per_part=100)
+
+    *parts, short = sorted(records(pairs), key=lambda row: (row["conv_id"] or 0, row["part"]))
+    assert (short["conv_id"], short["part"], short["prompt_turns"]) == (1, 0, 3)
+    assert [part["prompt_turns"] for part in parts] == [100] * 20 + [50]
+    prompt = "".join(part["prompt"] for part in parts).split("|")[:-1]
+    assert sorted(prompt) == sorted(f"[user]{text}$" for *_, text in hot)
+    assert "".join(part["chosen"] for part in parts) == "[assistant]good$|"
+    assert "".join(part["rejected"] for part in parts) == "[assistant]bad$|"
+
+
 def test_empty_tables(spark):
     assert formatted(spark, [], []) == {}
 
