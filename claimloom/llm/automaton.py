@@ -43,10 +43,10 @@ class Automaton:
 
     def follow(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The state that each token's arc leads to from each state, or NONE. State 0 starts."""
-        columns = self._columns[tokens]
-        pages = self._arc_rows[states, columns >> ARC_PAGE_BITS]
-        cells = self._arc_pages[pages, (columns & (ARC_PAGE - 1)) >> 3]
-        return np.where((cells >> (columns & 7)) & 1, self._targets[tokens], NONE)
+        columns = self._columns.take(tokens)
+        pages = _cells(self._arc_rows, states, columns >> ARC_PAGE_BITS)
+        cells = _cells(self._arc_pages, pages, (columns & (ARC_PAGE - 1)) >> 3)
+        return np.where((cells >> (columns & 7)) & 1, self._targets.take(tokens), NONE)
 
     def encode(self, text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of consecutive words, none of them empty, and the bounds of each word's.
@@ -62,24 +62,26 @@ class Automaton:
         origins = np.empty(len(text) + 1, np.int64)
 
         starts = positions = bounds[:-1]
-        states = nodes = np.zeros(len(lengths), np.int64)
+        states = nodes = np.zeros(len(lengths), np.int32)
         while len(positions):
             symbols, positions = text[positions], positions + 1
-            pages = self._trie_rows[nodes, symbols >> TRIE_PAGE_BITS]
-            nodes = self._trie_pages[pages, symbols & (TRIE_PAGE - 1)]
-            tokens = self._tokens[nodes]
+            pages = _cells(self._trie_rows, nodes, symbols >> TRIE_PAGE_BITS)
+            nodes = _cells(self._trie_pages, pages, symbols & (TRIE_PAGE - 1))
+            tokens = self._tokens.take(nodes)
             spelled = np.flatnonzero(tokens != NONE)
             targets = self.follow(states[spelled], tokens[spelled])
-            taken, targets = spelled[targets != NONE], targets[targets != NONE]
+            arcs = np.flatnonzero(targets != NONE)
+            taken, targets = spelled[arcs], targets[arcs]
             ends = positions[taken]
             arriving[ends], origins[ends] = tokens[taken], starts[taken]
 
             reading = np.flatnonzero((nodes != NONE) & inside[positions])
-            ends, targets = ends[inside[ends]], targets[inside[ends]]
+            unfinished = np.flatnonzero(inside[ends])
+            ends, targets = ends[unfinished], targets[unfinished]
             starts = np.concatenate([starts[reading], ends])
             positions = np.concatenate([positions[reading], ends])
             states = np.concatenate([states[reading], targets])
-            nodes = np.concatenate([nodes[reading], np.zeros(len(ends), np.int64)])
+            nodes = np.concatenate([nodes[reading], np.zeros(len(ends), np.int32)])
 
         on_path = np.zeros(len(text) + 1, bool)
         ends = bounds[1:]
@@ -152,6 +154,11 @@ class _Gadgets:
         return self._states - 1
 
 
+def _cells(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`table[rows, columns]` by a single index, which NumPy looks up faster."""
+    return table.take(rows * table.shape[1] + columns)
+
+
 def _trie(spellings: dict[int, tuple[int, ...]], alphabet: int) -> tuple[np.ndarray, ...]:
     """The arc labels as a trie with root 0: the token at each node, and its children in pages."""
     children: dict[tuple[int, int], int] = {}

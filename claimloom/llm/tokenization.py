@@ -66,7 +66,7 @@ class Vocabulary:
         longest_first = sorted(special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._check_chunks(PROBE + "".join(special))
-        self._plain_chunk, self._plain_start = self._plain_chunks()
+        self._plain_chunk, self._plain_trim = self._plain_chunks()
 
         ids, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         whole = {self._stand_ins[text]: token for text, token in special.items()}
@@ -127,35 +127,40 @@ class Vocabulary:
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
     def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        plain = pc.match_substring_regex(chunks.view(pa.string()), self._plain_chunk)
-        split = [
-            (chunk[self._plain_start :].decode("latin-1"),)
-            if is_plain
-            else self.words(chunk.decode(errors="replace"))
-            for chunk, is_plain in zip(chunks.to_numpy(False), plain.to_numpy(False).tolist())
-        ]
+        strings = chunks.view(pa.string())
+        is_plain = pc.match_substring_regex(strings, self._plain_chunk).to_numpy(False)
+        plain = pc.ascii_ltrim(strings.filter(is_plain), self._plain_trim)
+        plain_codes, plain_bounds = flat_bytes(plain)
+        others = chunks.filter(~is_plain).to_numpy(False)
+        split = [self.words(chunk.decode(errors="replace")) for chunk in others]
         words = list(chain.from_iterable(split))
-        lengths = np.fromiter(map(len, words), np.int64)
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        symbols, last = self._inner[codes], np.cumsum(lengths) - 1
-        symbols[last] = self._final[codes[last]]
+
+        # The plain chunks are encoded first, as one word each.
+        lengths = np.append(np.diff(plain_bounds), np.fromiter(map(len, words), np.int64))
+        codes = np.append(plain_codes, np.frombuffer("".join(words).encode("utf-32-le"), "<u4"))
+        symbols, last = self._inner.take(codes), np.cumsum(lengths) - 1
+        symbols[last] = self._final.take(codes[last])
         ids, word_bounds = self.automaton.encode(symbols, lengths)
-        bounds = word_bounds[bounds_of(list(map(len, split)))]
-        return cut_bytes(ids.astype(TOKEN), bounds * TOKEN.itemsize)
+        bounds = word_bounds[bounds_of([1] * len(plain) + list(map(len, split)))]
+        encoded = cut_bytes(ids.astype(TOKEN), bounds * TOKEN.itemsize)
+        return encoded.take(np.argsort(np.argsort(~is_plain, kind="stable"), kind="stable"))
 
-    def _plain_chunks(self) -> tuple[str, int]:
-        """A pattern for chunks whose bytes are one word as they stand, and where that word starts.
+    def _plain_chunks(self) -> tuple[str, str]:
+        """A pattern for chunks whose bytes are one word as they stand, and what to trim off first.
 
-        Most chunks are a space and letters that the tokenizer leaves alone, and need not visit it.
+        Most chunks are letters that the tokenizer leaves alone, perhaps after a space, and need
+        not visit it.
         """
-        start = 1 if self.words(" a") == ["a"] else 0
+        trim = " " if self.words(" a") == ["a"] else ""
 
         def is_plain(letter: str) -> bool:
-            chunk = f" {letter}a{letter}{letter}"
-            return [_label(word, True) for word in self.words(chunk)] == [chunk[start:].encode()]
+            return all(
+                [_label(word, True) for word in self.words(chunk)] == [chunk.lstrip(trim).encode()]
+                for chunk in (f"{space}{letter}a{letter}{letter}" for space in ("", " "))
+            )
 
         letters = "".join(filter(is_plain, filter(str.isalpha, map(chr, SIMPLE_SCRIPTS))))
-        return f"^ [{letters}]+$" if letters else "^$", start
+        return f"^ ?[{letters}]+$" if letters else "^$", trim
 
     def _check_chunks(self, text: str) -> None:
         data, bounds = flat_bytes(pa.array([text], pa.binary()))
