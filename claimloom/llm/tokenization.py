@@ -152,9 +152,11 @@ class Vocabulary:
         not visit it.
         """
         trim = " " if self.words(" a") == ["a"] else ""
+        # A chunk without the last character of a special token cannot hold one.
+        special_ends = {text[-1] for text in self._stand_ins}
 
         def is_plain(letter: str) -> bool:
-            return all(
+            return letter not in special_ends and all(
                 [_label(word, True) for word in self.words(chunk)] == [chunk.lstrip(trim).encode()]
                 for chunk in (f"{space}{letter}a{letter}{letter}" for space in ("", " "))
             )

@@ -133,6 +133,14 @@ def test_tokenizer_that_would_give_other_ids_is_refused(tmp_path, part, change):
         Vocabulary.named("own.json", tmp_path)
 
 
+def test_special_token_of_letters_alone(tmp_path):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILES[1]))
+    library.add_special_tokens(["ENDOFTURN"])
+    library.save(str(tmp_path / "own.json"))
+    texts = ["ENDOFTURN", "a ENDOFTURN b", "in aENDOFTURNword", "No ENDOF TURN"]
+    assert_like_the_library((Vocabulary.named("own.json", tmp_path), library), texts)
+
+
 def test_columns_make_an_exact_round_trip(spark):
     vocabulary = Vocabulary.named(FILES[1])
     rows = [*enumerate([*ODD_TEXTS, None, prose(1, 400_000)]), (None, "twice"), (None, "twice")]
