@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
@@ -14,6 +16,8 @@ CLASSIFIED_CODE_POINTS = 0x34000
 # The 64-bit golden ratio. It is odd, so it has an inverse modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
 
+_ASCII_SPACE = re.compile(rb"\s")
+
 
 class Kind(IntEnum):
     """What a character is. Letters of scripts without case count as lower case."""
@@ -55,6 +59,29 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def spans_between_words(data: bytes | np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Spans that cover the data, each ending at the first ASCII white space after `size` bytes."""
+    start = 0
+    while space := _ASCII_SPACE.search(data, start + size):
+        yield start, space.start()
+        start = space.start()
+    yield start, len(data)
+
+
+def sections(texts: pa.BinaryArray, size: int) -> Iterator[tuple[slice, pa.BinaryArray]]:
+    """The texts end to end, about `size` bytes at a time, without copying them or cutting a word.
+
+    A section is the rows that it touches and its part of each, which may be empty. Its first row is
+    the last row of the section before it.
+    """
+    data, bounds = flat_bytes(texts.cast(pa.binary()))
+    first = 0
+    for start, end in spans_between_words(data, size):
+        stop = int(np.searchsorted(bounds[:-1], end, "right"))
+        yield slice(first, stop), cut_bytes(data, bounds[first : stop + 1].clip(start, end))
+        first = stop - 1
+
+
 def mixed(hashes: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     """Hashes of the pairs of `hashes` and `salt`, in which the high bits are the best."""
     hashes = (hashes * np.uint64(HASH_BASE) + np.uint64(salt)) * np.uint64(HASH_BASE)

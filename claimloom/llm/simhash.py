@@ -9,7 +9,7 @@ on the bits in which its members differ. No link is lost, and no task holds a la
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import combinations, repeat
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from claimloom.llm.arrays import spans_between_words
 from claimloom.llm.sieve import keep_survivors
 from claimloom.llm.tables import document_key
 from claimloom.llm.tasks import computed, ship_library
@@ -29,6 +30,7 @@ from claimloom.storage.scratch import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHINGLE_SEED = 42
+SECTION_BYTES = 2**18
 BITS = 64
 AGREEING_BLOCKS = 3
 # Buckets up to the first size are joined with themselves as rows, and those up to the second as
@@ -43,11 +45,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words lie between ASCII white space, with A to Z in lower case. Repeated shingles count each
     time. Fewer words than a shingle make one shingle, and no words make fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), "u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    votes, voters = np.zeros(BITS, np.uint32), 0
+    for shingles in _shingles_by_section(text, shingle_words):
+        digests = map(xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
+        bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, BITS)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        voters += len(bits)
+    return np.packbits(votes > voters // 2).view(np.int64).item()
 
 
 def near_duplicates(
@@ -130,6 +134,18 @@ def _fingerprints(shingle_words: int, texts: pa.BinaryArray) -> pa.Array:
     return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
 
+def _shingles_by_section(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """Every shingle of a text once, with the words of only one section in memory at a time."""
+    words, is_short = [], True
+    for start, end in spans_between_words(text, SECTION_BYTES):
+        words = words[max(len(words) - size + 1, 0) :] + text[start:end].lower().split()
+        if len(words) >= size:
+            is_short = False
+            yield zip(*(words[first:] for first in range(size)))
+    if is_short and words:
+        yield [words]
+
+
 def _block_masks(max_distance: int) -> list[int]:
     """A signed mask for each choice of blocks that two close fingerprints may agree on."""
     count = max_distance + AGREEING_BLOCKS
