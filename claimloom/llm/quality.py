@@ -6,7 +6,9 @@ view from the trenches", KDD 2013), whose L1 term leaves most weights at exactly
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import Characters, Kind, mixed, slots_of
+from claimloom.llm.arrays import Characters, Kind, mixed, sections, slots_of
 from claimloom.llm.tasks import computed
 from claimloom.llm.training import fit_by_mixing, sampled_examples
 
 HASH_BITS = 18
 BIAS_SLOT = 0
 MIN_SCORE = 0.7
+PORTION_BYTES = 2**18
+SECTION_BYTES = 2 * PORTION_BYTES
+
+# Sorted cells of a sparse matrix, each a row and a slot in one number, and how often each occurs.
+CellCounts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -107,35 +114,52 @@ def ngram_features(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.nd
     and pairs of word shapes. A value is the square root of an n-gram's share of the text's words,
     so long and short texts have vectors of about the same length.
     """
-    characters = Characters(texts)
-    starts, ends = characters.runs(np.minimum(characters.kinds, np.uint8(Kind.DIGIT)))
-    rows, words = characters.texts_at(starts), characters.hashes(starts, ends)
-    follows = rows[1:] == rows[:-1]
-
-    # A shape is the kinds of a word's ends and whether it repeats the word before it. Shapes carry
-    # what was learned about shouting or stuttering over to words that training never saw.
-    repeats = np.zeros(len(words), np.uint64)
-    repeats[1:] = follows & (words[1:] == words[:-1])
-    shapes = characters.kinds[starts] << 4 | characters.kinds[ends - 1] << 1 | repeats
-
-    cells = [
-        np.arange(len(texts)) << HASH_BITS | BIAS_SLOT,
-        rows << HASH_BITS | _slots(words, 1),
-        (rows[1:] << HASH_BITS | _slots(mixed(words[:-1], words[1:]), 2))[follows],
-        (rows[1:] << HASH_BITS | _slots(mixed(shapes[:-1], shapes[1:]), 3))[follows],
-    ]
-    word_counts = np.maximum(np.bincount(rows, minlength=len(texts)), 1)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    cells, counts = reduce(_added, _counts_by_section(texts))
     rows, slots = cells >> HASH_BITS, cells & (2**HASH_BITS - 1)
+    word_counts = np.maximum(counts[slots == BIAS_SLOT], 1)
     return rows, slots, np.where(slots == BIAS_SLOT, 1, np.sqrt(counts / word_counts[rows]))
 
 
+def _counts_by_section(texts: pa.BinaryArray) -> Iterator[CellCounts]:
+    """The n-grams that end in each section of the texts. A row's bias cell counts its words."""
+    # These arrays start with the last word before the section, which at first is in no row.
+    rows, words, shapes = np.array([-1]), np.zeros(1, np.uint64), np.zeros(1, np.uint64)
+    for touched, parts in sections(texts, SECTION_BYTES):
+        characters = Characters(parts)
+        starts, ends = characters.runs(np.minimum(characters.kinds, np.uint8(Kind.DIGIT)))
+        owners = characters.texts_at(starts)
+        rows = np.append(rows[-1], touched.start + owners)
+        words = np.append(words[-1], characters.hashes(starts, ends))
+        follows = rows[1:] == rows[:-1]
+
+        # A shape is the kinds of a word's ends and whether it repeats the word before it. Shapes
+        # carry what was learned about shouting or stuttering over to words that training never saw.
+        edges = characters.kinds[starts] << 4 | characters.kinds[ends - 1] << 1
+        shapes = np.append(shapes[-1], edges | (follows & (words[1:] == words[:-1])))
+
+        biases = np.arange(touched.start, touched.stop) << HASH_BITS | BIAS_SLOT
+        ngrams = [
+            rows[1:] << HASH_BITS | _slots(words[1:], 1),
+            (rows[1:] << HASH_BITS | _slots(mixed(words[:-1], words[1:]), 2))[follows],
+            (rows[1:] << HASH_BITS | _slots(mixed(shapes[:-1], shapes[1:]), 3))[follows],
+        ]
+        cells, counts = np.unique(np.concatenate([biases, *ngrams]), return_counts=True)
+        counts[np.searchsorted(cells, biases)] = np.bincount(owners, minlength=len(parts))
+        yield cells, counts
+
+
+def _added(some: CellCounts, more: CellCounts) -> CellCounts:
+    cells, counts = map(np.concatenate, zip(some, more))
+    distinct, places = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(places, counts)
+
+
 def _slots(hashes: np.ndarray, family: int) -> np.ndarray:
     return np.maximum(slots_of(hashes, family, HASH_BITS), BIAS_SLOT + 1)
 
 
 def _score(documents: DataFrame, model: QualityModel) -> Column:
-    return computed(documents.sparkSession, model.scores, "text", "double", portion_bytes=2**18)
+    return computed(documents.sparkSession, model.scores, "text", "double", PORTION_BYTES)
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
