@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -10,22 +11,56 @@ from claimloom.llm.arrays import bounds_of, places_in
 
 # A label this far below the best score is as good as impossible, and must not underflow to zero.
 LEAST_LOG_WEIGHT = -100.0
+# What the rest of a sequence says about the position next to it: a relative weight per label.
+Message = np.ndarray | float
+NO_MESSAGE = 1.0
 
 
 class Chains:
     """The posterior over the labels of consecutive sequences with the given `lengths`.
 
     `scores` has a row per position and a column per label. `transitions[a, b]` is the score of
-    label `b` following label `a`.
+    label `b` following label `a`. A sequence that is too long for memory can be worked through in
+    sections: the message `before` stands for all that precedes the first sequence, and `after` for
+    all that follows the last, and the marginals are those of the whole.
     """
 
-    def __init__(self, scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray):
+    def __init__(
+        self,
+        scores: np.ndarray,
+        transitions: np.ndarray,
+        lengths: np.ndarray,
+        before: Message = NO_MESSAGE,
+        after: Message = NO_MESSAGE,
+    ):
         relative = scores - scores.max(axis=1, keepdims=True)
         self._weights = np.exp(np.maximum(relative, LEAST_LOG_WEIGHT))
+        if lengths[:1].any():
+            self._weights[0] *= before
+        if lengths[-1:].any():
+            self._weights[-1] *= after
         self._moves = np.exp(transitions - transitions.max(), dtype=np.float64)
-        self._lengths = lengths
-        self._forward = _sweep(self._weights, self._moves, lengths)
-        self._backward = _sweep(self._weights[::-1], self._moves.T, lengths[::-1])[::-1]
+        self._lengths, self._before, self._after = lengths, before, after
+
+    @cached_property
+    def _forward(self) -> np.ndarray:
+        return _sweep(self._weights, self._moves, self._lengths)
+
+    @cached_property
+    def _backward(self) -> np.ndarray:
+        return _sweep(self._weights[::-1], self._moves.T, self._lengths[::-1])[::-1]
+
+    def message_forward(self) -> Message:
+        """The `before` of the section that goes on from the last sequence."""
+        if self._lengths[-1]:
+            return (self._forward[-1] / self._after) @ self._moves
+        return self._before if len(self._lengths) == 1 else NO_MESSAGE
+
+    def message_backward(self) -> Message:
+        """The `after` of the section that leads up to the first sequence."""
+        if self._lengths[0]:
+            return self._moves @ (self._backward[0] / self._before)
+        return self._after if len(self._lengths) == 1 else NO_MESSAGE
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each position."""

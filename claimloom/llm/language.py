@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,8 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import Characters, Kind, bounds_of, owners_of, places_in, slots_of
-from claimloom.llm.chains import Chains
+from claimloom.llm.arrays import (
+    Characters,
+    Kind,
+    bounds_of,
+    owners_of,
+    places_in,
+    sections,
+    slots_of,
+)
+from claimloom.llm.chains import NO_MESSAGE, Chains, Message
 from claimloom.llm.tasks import computed
 from claimloom.llm.training import fit_by_mixing, sampled_examples
 
@@ -99,23 +107,26 @@ class LanguageModel:
 
     def label_words(self, texts: pa.BinaryArray) -> pa.Array:
         """For each text, its words with their likeliest language and its probability."""
-        words = Words(texts, self.lexicon)
-        marginals = self._marginals(words)
-        fields = {
-            "word": words.strings(),
-            "language": pa.array(self.languages).take(marginals.argmax(axis=1)),
-            "probability": marginals.max(axis=1),
-        }
-        labelled = pa.record_batch(fields).to_struct_array()
-        return pa.ListArray.from_arrays(bounds_of(words.counts), labelled)
+        counts, labelled = np.zeros(len(texts), np.int64), []
+        for rows, words, marginals in self._marginals_by_section(texts):
+            counts[rows] += words.counts
+            fields = {
+                "word": words.strings(),
+                "language": pa.array(self.languages).take(marginals.argmax(axis=1)),
+                "probability": marginals.max(axis=1),
+            }
+            labelled.append(pa.record_batch(fields).to_struct_array())
+        return pa.ListArray.from_arrays(bounds_of(counts), pa.concat_arrays(labelled))
 
     def label_texts(self, texts: pa.BinaryArray) -> pa.Array:
         """For each text, the language with the largest expected share of its words."""
-        words = Words(texts, self.lexicon)
-        rows = owners_of(words.counts)
-        sums = [np.bincount(rows, column, len(texts)) for column in self._marginals(words).T]
-        shares = np.array(sums) / np.maximum(words.counts, 1)
-        best = np.where(words.counts > 0, shares.argmax(axis=0), len(self.languages))
+        counts, sums = np.zeros(len(texts), np.int64), np.zeros((len(self.languages), len(texts)))
+        for rows, words, marginals in self._marginals_by_section(texts):
+            owners, size = owners_of(words.counts), len(words.counts)
+            counts[rows] += words.counts
+            sums[:, rows] += [np.bincount(owners, column, size) for column in marginals.T]
+        shares = sums / np.maximum(counts, 1)
+        best = np.where(counts > 0, shares.argmax(axis=0), len(self.languages))
         fields = {
             "language": pa.array([*self.languages, UNDETERMINED]).take(best),
             "share": np.minimum(shares.max(axis=0), 1),
@@ -126,11 +137,29 @@ class LanguageModel:
     def portion_bytes(self) -> int:
         return PORTION_BYTES_TIMES_LANGUAGES // max(len(self.languages), 4)
 
-    def _marginals(self, words: Words) -> np.ndarray:
-        if self.languages == [UNDETERMINED]:
-            return np.zeros((words.counts.sum(), 1))
+    def _marginals_by_section(
+        self, texts: pa.BinaryArray
+    ) -> Iterator[tuple[slice, Words, np.ndarray]]:
+        """Each section's rows, its words, and their marginals given the whole of their texts.
+
+        A pass from the end keeps one message per section, and a pass from the start uses them.
+        """
+        cut = list(sections(texts, 2 * self.portion_bytes))
+        before, afters = NO_MESSAGE, [NO_MESSAGE]
+        for _, parts in reversed(cut[1:]):
+            words = Words(parts, self.lexicon)
+            afters.append(self._chains(words, NO_MESSAGE, afters[-1]).message_backward())
+        for rows, parts in cut:
+            words = Words(parts, self.lexicon)
+            chains = self._chains(words, before, afters.pop())
+            marginals, before = chains.marginals(), chains.message_forward()
+            if self.languages == [UNDETERMINED]:
+                marginals[:] = 0
+            yield rows, words, marginals
+
+    def _chains(self, words: Words, before: Message, after: Message) -> Chains:
         weights, transitions = np.hsplit(self.parameters, [2**HASH_BITS])
-        return Chains(words.scores(weights), transitions, words.counts).marginals()
+        return Chains(words.scores(weights), transitions, words.counts, before, after)
 
 
 def fit_language_model(
