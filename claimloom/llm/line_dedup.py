@@ -3,9 +3,10 @@
 A window is the shortest run of whole lines, from or up to any line, that has `min_words` words. Its
 fingerprint is its line with the least hash (Schleimer, Wilkerson and Aiken, "Winnowing: local
 algorithms for document fingerprinting", SIGMOD 2003). A repeated run that is long enough holds a
-window, so all of its occurrences are guaranteed to select the same line.
+window, so all of its occurrences are guaranteed to select the same line. By default one word is
+enough: every line that is not blank is then a window, and no repeat is too short to be found.
 
-Positions are joined on their fingerprint. Each one that has company is extended backwards and
+Positions are counted by their fingerprint. Each one that has company is extended backwards and
 forwards to the windows it was selected for, and matches the earliest position with an equal
 extension. Matches that overlap chain into whole runs. That deletes what extending every pair of
 positions would, but forms no pairs, so a passage that a third of the corpus shares is no problem.
@@ -29,13 +30,16 @@ from claimloom.llm.tasks import computed
 from claimloom.operators.joins import salted_lookup
 from claimloom.storage.scratch import materialize
 
-MIN_WORDS = 20
+MIN_WORDS = 1
 
 _RUNS = "array<struct<first_line: int, last_line: int>>"
-_OUTLINE = f"struct<hashes: array<long>, minima: array<struct<line: int, windows: {_RUNS}>>>"
+_MINIMA = f"array<struct<line: int, windows: {_RUNS}>>"
+_OUTLINE = f"struct<hashes: array<long>, minima: {_MINIMA}, blanks: array<int>>"
 _ARROW_RUNS = pa.list_(pa.struct({"first_line": pa.int32(), "last_line": pa.int32()}))
 _ARROW_MINIMA = pa.list_(pa.struct({"line": pa.int32(), "windows": _ARROW_RUNS}))
-_ARROW_OUTLINE = pa.struct({"hashes": pa.list_(pa.int64()), "minima": _ARROW_MINIMA})
+_ARROW_OUTLINE = pa.struct(
+    {"hashes": pa.list_(pa.int64()), "minima": _ARROW_MINIMA, "blanks": pa.list_(pa.int32())}
+)
 
 
 def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -49,14 +53,19 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 
     fingerprints = F.expr("transform(minima, minimum -> hashes[minimum.line])")
     positions = outlines.select("document", F.posexplode(fingerprints).alias("minimum", "print"))
-    shared = positions.groupBy("print").count().where("count > 1")
-    seeds = salted_lookup(positions, shared, "print", how="semi", salt_by=["document", "minimum"])
-    seeds = seeds.groupBy("document").agg(F.collect_list("minimum").alias("seeds"))
+    # Counting names the positions that are alone, so the others need no join on a hot fingerprint.
+    prints = positions.groupBy("print").agg(
+        F.min(F.struct("document", "minimum")).alias("first"), F.count("*").alias("count")
+    )
+    alone = prints.where("count = 1").select("first.*")
+    alone = alone.groupBy("document").agg(F.collect_list("minimum").alias("alone"))
+    seeds = "array_except(transform(minima, (minimum, n) -> n), coalesce(alone, array()))"
 
     lines = "slice(hashes, run.first_line + 1, run.last_line - run.first_line + 1)"
-    extension = f"struct(hashes[minima[seed].line] AS print, xxhash64({lines}) AS content, run)"
-    extended = f"transform(seeds, seed -> transform(minima[seed].windows, run -> {extension}))"
-    matches = outlines.join(seeds, "document").select(
+    span = "struct(run.first_line, run.last_line, blanks[run.first_line] AS blanks)"
+    extension = f"struct(hashes[minima[seed].line] AS print, xxhash64({lines}) AS content, {span})"
+    extended = f"transform({seeds}, seed -> transform(minima[seed].windows, run -> {extension}))"
+    matches = outlines.join(alone, "document", "left").select(
         "document", F.inline(F.flatten(F.expr(extended))).alias("print", "content", "run")
     )
     matches = materialize(matches)
@@ -82,7 +91,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Earlier means in a smaller `doc_id`, null first, or higher up in the same text. Lines end at
     line feeds and are equal if their words are, by 64-bit hashes. Blank lines do not break a run,
-    and go only from within one. So each distinct line stays at least once.
+    and go only from between two deleted lines. So each distinct line that is not blank stays
+    exactly once by default, and at least once with a larger `min_words`.
 
     Every row stays, and gets `removed_runs` (`first_line`, `last_line`, from 0), which replaces a
     column of that name. Null and empty texts stay as they are. Rows with the same id and text are
@@ -125,12 +135,26 @@ def winnow(text: bytes, min_words: int) -> tuple[list, list]:
 
 
 def _outlines(min_words: int, texts: pa.BinaryArray) -> pa.Array:
-    return pa.array([winnow(text, min_words) for text in texts.to_pylist()], _ARROW_OUTLINE)
+    winnowed = (winnow(text, min_words) for text in texts.to_pylist())
+    outlines = [(hashes, minima, _blanks_above(hashes)) for hashes, minima in winnowed]
+    return pa.array(outlines, _ARROW_OUTLINE)
+
+
+def _blanks_above(hashes: list) -> list[int]:
+    """For each line, the number of blank lines right above it."""
+    blanks = [0]
+    for above in hashes[:-1]:
+        blanks.append(blanks[-1] + 1 if above is None else 0)
+    return blanks
 
 
 def _chained(windows: str) -> Column:
-    """Sorted windows, which also end in order, joined into runs where they touch or overlap."""
-    opens = f"(run, n) -> coalesce(get({windows}, n - 1).last_line + 1 < run.first_line, true)"
-    closes = f"(run, n) -> coalesce(run.last_line + 1 < get({windows}, n + 1).first_line, true)"
+    """Sorted windows, which also end in order, joined into runs unless words lie between them."""
+
+    def apart(upper: str, lower: str) -> str:
+        return f"coalesce({upper}.last_line + 1 + {lower}.blanks < {lower}.first_line, true)"
+
+    opens = "(run, n) -> " + apart(f"get({windows}, n - 1)", "run")
+    closes = "(run, n) -> " + apart("run", f"get({windows}, n + 1)")
     run = "(a, b) -> struct(a.first_line AS first_line, b.last_line AS last_line)"
     return F.expr(f"zip_with(filter({windows}, {opens}), filter({windows}, {closes}), {run})")

@@ -39,15 +39,17 @@ def test_same_lines_go_as_when_all_pairs_are_extended(spark, min_words):
     assert fetch(cleaned.select("doc_id", "text")) == in_order(enumerate(expected))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("options", [{}, {"min_words": 20}], ids=["every_line", "long_runs"])
+def test_odd_rows(spark, options):
     first, second, own = prose(1, 12), prose(2, 12), prose(3, 5)
+    short_repeats = (f"{first}\n{own}", []) if options else ("", [(0, 1)])
     long = "\n".join(f"line {n}" for n in range(50_000))
     cases = [
         (None, f"{first}\n{second}", f"{first}\n{second}", []),
         (1, None, None, []),
         (2, "", "", []),
         (3, f"{own}\n\n  {first}\r\n\n{second}\n\nend\n", f"{own}\n\n\nend\n", [(2, 4)]),
-        (4, f"{first}\n{own}", f"{first}\n{own}", []),
+        (4, f"{first}\n{own}", *short_repeats),
         *[(5, f"{first}\n{second}", "", [(0, 1)])] * 2,
         *[(6, prose(6, 30), prose(6, 30), [])] * 2,
         (7, "\n".join(["again and again"] * 500), "again and again", [(1, 499)]),
@@ -55,7 +57,7 @@ def test_odd_rows(spark):
         (9, f"top\n{long}\nbottom", "top\nbottom", [(1, 50_000)]),
     ]
     given = documents(spark, [case[:2] for case in cases])
-    cleaned = drop_repeated_lines(given.withColumnRenamed("row", "removed_runs"))
+    cleaned = drop_repeated_lines(given.withColumnRenamed("row", "removed_runs"), **options)
     assert cleaned.columns == ["doc_id", "text", "removed_runs", *CLASHING[1:]]
     found = [(*row[:2], list(map(tuple, row.removed_runs))) for row in cleaned.collect()]
     assert in_order(found) == in_order((number, *result) for number, _, *result in cases)
@@ -68,6 +70,26 @@ def test_a_passage_in_a_third_of_the_documents_stays_once(spark):
     assert fetch(cleaned) == in_order([rows[0], *((n, f"a{n}\nz{n}") for n in range(1, 3000))])
 
 
+def test_a_short_line_goes_from_its_second_copy_on(spark):
+    cases = [
+        (1, "Menu\nfirst page\nfirst page", "Menu\nfirst page"),
+        (2, "second page\nMenu\nback to top", "second page\nback to top"),
+        (3, "back to top", ""),
+    ]
+    cleaned = drop_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    assert fetch(cleaned.select("doc_id", "text")) == in_order(case[::2] for case in cases)
+
+
+def test_blank_lines_go_only_from_between_deleted_lines(spark):
+    rows = [(1, "a\n\nb\n\nc"), (2, "\na\n\n \nb\n\nown\n\nc\n"), (3, "a\n\nb\n\nc")]
+    cleaned = drop_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [(row.text, list(map(tuple, row.removed_runs))) for row in cleaned] == [
+        ("a\n\nb\n\nc", []),
+        ("\n\nown\n\n", [(1, 4), (8, 8)]),
+        ("", [(0, 4)]),
+    ]
+
+
 def test_winnowing_selects_few_lines_but_one_in_every_window():
     _, minima = winnow("\n".join(map(str, range(5000))).encode(), min_words=20)
     windows = [(first, line, last) for line, own in minima for first, last in own]
@@ -89,3 +111,16 @@ def test_report_loses_no_distinct_line_and_repeats_no_long_one(spark, small_tabl
     assert len(cleaned) == len(given) and set(lines(cleaned)) == set(lines(given))
     long = [line for line in lines(cleaned) if len(line) >= 20]
     assert len(long) == len(set(long)) and len(lines(cleaned)) < len(lines(given))
+
+
+def test_report_keeps_just_the_first_copy_of_every_line(spark, small_tables):
+    def places(rows):
+        rows = sorted(rows, key=lambda row: row["doc_id"])
+        lines = [(line.split(), row["doc_id"]) for row in rows for line in row["text"].split("\n")]
+        return [(tuple(words), number) for words, number in lines if words]
+
+    firsts = {}
+    for line, number in places(table(small_tables, "documents")):
+        firsts.setdefault(line, number)
+    cleaned = records(queries.texts_without_repeated_lines(spark, small_tables))
+    assert places(cleaned) == list(firsts.items())
