@@ -172,7 +172,9 @@ def _in_shared_buckets(members: DataFrame) -> DataFrame:
     )
     shared = buckets.where("size > 1")
     return materialize(
-        salted_lookup(members, shared, "mask", "blocks", how="inner", salt_by=["fingerprint"])
+        salted_lookup(
+            members, shared, "mask", "blocks", how="inner", shuffled=True, salt_by=["fingerprint"]
+        )
     )
 
 
@@ -181,7 +183,7 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     few = members.where(F.col("size") <= ROW_JOIN_SIZE)
     left, right = (few.selectExpr("mask", "blocks", f"fingerprint AS {end}") for end in "ab")
     close = f"a < b AND bit_count(a ^ b) <= {max_distance}"
-    pairs = left.join(right, ["mask", "blocks"]).where(close).select("a", "b")
+    pairs = left.join(right.hint("merge"), ["mask", "blocks"]).where(close).select("a", "b")
 
     many = members.where(F.col("size") > ROW_JOIN_SIZE).groupBy("mask", "blocks")
     buckets = many.agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))

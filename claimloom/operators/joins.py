@@ -25,7 +25,12 @@ MIN_ID_GAP = 20_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_null: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    match_null: bool = False,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with one row or a few per key.
 
@@ -38,7 +43,12 @@ def lookup(
     `how` is 'left', 'inner', 'semi' or 'anti'. With `match_null`, null is a key like any other.
     Without it, rows whose id is null match nothing, and are spread by another of their ids.
     Where both sides are unique on the key, a plain join is cheaper.
+
+    With `shuffled`, neither side is broadcast. Exploded rows need that, since Spark estimates their
+    size as if each array had one element.
     """
+    if shuffled:
+        table = table.hint("merge")
     left = {f"_left_{key}": F.greatest(key, key) for key in keys}
     right = {f"_right_{key}": F.greatest(key, key) for key in keys}
     matches = [
@@ -60,6 +70,7 @@ def salted_lookup(
     *keys: str,
     how: str = "left",
     match_null: bool = False,
+    shuffled: bool = False,
     salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """`lookup` that deals out hot keys itself, at the price of counting the keys of `rows` first.
@@ -92,7 +103,8 @@ def salted_lookup(
         rows, turn = rows.sortWithinPartitions(rows.columns), F.monotonically_increasing_id()
     rows = salted(rows, F.pmod(turn, count).cast("int"))
     table = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return lookup(rows, table, *keys, "_salt", how=how, match_null=match_null).drop("_salt")
+    joined = lookup(rows, table, *keys, "_salt", how=how, match_null=match_null, shuffled=shuffled)
+    return joined.drop("_salt")
 
 
 def mentioned_in(

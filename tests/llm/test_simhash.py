@@ -8,7 +8,7 @@ import xxhash
 
 from claimloom.llm import queries, simhash
 from tests.llm.support import documents, frame, kept_rows, prose, table
-from tests.support import fetch, in_order
+from tests.support import fetch, final_plan, in_order
 
 BASE = prose(1, 3000)
 TEXTS = [None, "", " \t\n", "One", "one  TWO", "ONE\ntwo", "É a b", "é a b", "a\u00a0b c\x1cd e"]
@@ -79,6 +79,20 @@ def test_no_link_is_lost_in_a_dense_cluster(spark, distance, bucket_size):
     assert components(prints, links) == components(prints, close_pairs(prints, distance))
 
 
+def test_bucket_members_are_never_broadcast(spark, monkeypatch):
+    plans, store = [], simhash.materialize
+
+    def watched(rows):
+        plans.append(final_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(simhash, "materialize", watched)
+    prints = store(spark.range(2000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint"))
+    links = simhash.close_links(prints, 3)
+    assert len({(a, b) for a, b in fetch(links) if a != b}) == 1000
+    assert not re.search("BroadcastHashJoin.*mask", "".join([*plans, final_plan(links)]))
+
+
 def test_empty_table(spark):
     assert kept_rows(simhash.drop_near_duplicates(documents(spark, []))) == Counter()
 
