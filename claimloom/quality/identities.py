@@ -25,8 +25,8 @@ def similar_client_names(spark: SparkSession, source: Source) -> DataFrame:
     )
     pairs = _one_edit_candidates(names)
     for side in ("x", "y"):
-        details = F.struct("name", "clients").alias(f"_{side}")
-        pairs = lookup(pairs, names.select(F.col("id").alias(side), details), side, how="inner")
+        details = names.selectExpr(f"id AS {side}", f"struct(name, clients) AS _{side}")
+        pairs = lookup(pairs, details, side, how="inner", shuffled=True)
     a, b = F.least("_x", "_y"), F.greatest("_x", "_y")
     return pairs.where(F.levenshtein("_x.name", "_y.name", 1) == 1).select(
         a["name"].alias("name_a"),
@@ -78,7 +78,8 @@ def _one_edit_candidates(names: DataFrame) -> DataFrame:
     """
     places = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name"))))
     rest = F.xxhash64(F.overlay("name", F.lit(""), "place", 1))
-    shortened = places.select(F.col("id").alias("x"), "place", rest.alias("text"))
+    # Spark takes these for one row per name, not per character, and would broadcast them.
+    shortened = places.select(F.col("id").alias("x"), "place", rest.alias("text")).hint("merge")
     whole = names.select(F.col("id").alias("y"), F.xxhash64("name").alias("text"))
     replaced = shortened.join(shortened.withColumnRenamed("x", "y"), ["text", "place"])
     inserted = shortened.join(whole, "text")
