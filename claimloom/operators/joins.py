@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
 from heapq import nlargest
 from itertools import pairwise
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # The most ids that are ever broadcast on purpose: about 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# More ids than that are broadcast as a Bloom filter, in which each sets so many bits of one word.
+BITS_PER_ID = 3
+
 # Hot keys are found by counting rows in hash buckets, and dealt out in shares of a partition.
 BUCKETS_PER_PARTITION = 64
 SHARES_PER_PARTITION = 4
@@ -20,6 +23,8 @@ SHARES_PER_PARTITION = 4
 # A batch's ids are summed up in at most so many blocks, and given to a scan as so many ranges.
 MAX_ID_BLOCKS = 4096
 MAX_ID_RANGES = 16
+# So many of its ids are looked at first, to rule out blocks that are too narrow.
+PROBED_IDS = 32_768
 # A narrower gap between ranges would not let a scan skip even a page.
 MIN_ID_GAP = 20_000
 
@@ -114,26 +119,39 @@ def mentioned_in(
     return narrower(batch)(table, *keys, match_null=match_null)
 
 
-def narrower(batch: DataFrame) -> Callable[..., DataFrame]:
-    """`mentioned_in` for any number of tables and one batch, which is counted once.
+def around(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of `mentioned_in` and perhaps others, found without shuffling `table`."""
+    return narrower(batch, exact=False)(table, *keys)
+
 
-    The count decides only whether the keys are broadcast, so that a table is scanned and not
-    shuffled. The rows are the same either way. Ids grow with time, so where the key is an id, the
-    scan also skips the files that lie outside the batch's ranges.
+def narrower(batch: DataFrame, *, exact: bool = True) -> Callable[..., DataFrame]:
+    """`mentioned_in`, or `around` if not `exact`, for any number of tables and one batch.
+
+    The batch is counted once. The keys of a small one are broadcast, so that a table is scanned and
+    not shuffled. Those of a large one are shuffled if `exact`, and else make a Bloom filter, which
+    lets the same keys pass in every table. Ids grow with time, so where the key is an id, the scan
+    also skips the files that lie outside the batch's ranges.
     """
-    is_small = batch.count() <= MAX_BROADCAST_IDS
+    is_small = fits_broadcast(batch)
     near = cache(partial(near_ids, batch))
 
     def narrow(table: DataFrame, *keys: str, match_null: bool = False) -> DataFrame:
         wanted = batch.select(*keys)
         if wanted.dtypes == [(keys[0], "bigint")] and not match_null:
             table = table.where(near(keys[0]))
+        if not is_small and not exact:
+            return _bloom_filtered(table, wanted)
         wanted = F.broadcast(wanted) if is_small else wanted.distinct()
         return lookup(table, wanted, *keys, how="semi", match_null=match_null)
 
     return narrow
 
 
+def fits_broadcast(ids: DataFrame) -> bool:
+    """Count the rows, and tell whether they are few enough to have their ids broadcast."""
+    return ids.count() <= MAX_BROADCAST_IDS
+
+
 def near_ids(batch: DataFrame, key: str) -> Column:
     """A condition of a few ranges that holds for every id in the batch, for a scan to skip by.
 
@@ -141,7 +159,10 @@ def near_ids(batch: DataFrame, key: str) -> Column:
     stretch them over all that lies between.
     """
     ids = batch.select(key).dropna()
+    probed = [value for (value,) in ids.limit(PROBED_IDS).collect()]
     for bits in range(8, 64, 6):
+        if len({value >> bits for value in probed}) > MAX_ID_BLOCKS:
+            continue
         spans = ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
         blocks = sorted(row[1:] for row in spans.limit(MAX_ID_BLOCKS + 1).collect())
         if len(blocks) <= MAX_ID_BLOCKS:
@@ -152,3 +173,15 @@ def near_ids(batch: DataFrame, key: str) -> Column:
     widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
     outside = [f"({key} <= {a} OR {key} >= {b})" for a, b in widest if b - a >= MIN_ID_GAP]
     return F.expr(" AND ".join([f"{key} >= {blocks[0][0]} AND {key} <= {blocks[-1][1]}", *outside]))
+
+
+def _bloom_filtered(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a `wanted` key, and by chance others: the more, the more keys are wanted."""
+    digest = F.xxhash64(*(F.col(key).cast(kind) for key, kind in wanted.dtypes))
+    word = F.pmod(F.shiftright(digest, 6 * BITS_PER_ID), F.lit(MAX_BROADCAST_IDS // 2))
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_ID))
+    each = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), each)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), passes, "semi")

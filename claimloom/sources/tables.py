@@ -109,9 +109,10 @@ class BillingTables:
     def narrowed_to(self, ledger: DataFrame) -> BillingTables:
         """The tables that a batch of ledger rows points to, made cheap for it to join to.
 
-        Charges, claims, advice and diagnoses keep just the rows whose id the batch has.
+        Charges, claims, advice and diagnoses keep the rows whose id the batch has. For a large
+        batch they keep others too, since picking exactly would shuffle them once more.
         """
-        narrow = narrower(ledger)
+        narrow = narrower(ledger, exact=False)
 
         def load(table: Table) -> DataFrame:
             if table.names[0] not in schemas.LEDGER.names:

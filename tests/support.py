@@ -26,6 +26,8 @@ from claimloom.storage.batches import BatchLog
 
 Rows = Mapping[Table, Sequence[tuple]]
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def local_session() -> SparkSession:
     """A session in a zone with daylight saving time, on which no result may depend."""

@@ -1,8 +1,12 @@
 """What the jobs broadcast, shuffle and store."""
 
+import pytest
+
+from claimloom.operators import joins
 from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import CLIENTS
-from tests.support import fetch, final_plan, write_tables
+from claimloom.sources.tables import open_tables
+from tests.support import AS_IF_LARGE, fetch, final_plan, settings, shuffled_columns, write_tables
 
 
 def test_similar_names_are_found_without_a_broadcast(spark, tmp_path):
@@ -10,3 +14,21 @@ def test_similar_names_are_found_without_a_broadcast(spark, tmp_path):
     found = similar_client_names(spark, write_tables(tmp_path, {CLIENTS: clients}))
     assert "Broadcast" not in final_plan(found)
     assert fetch(found) == [("lab", "labs", 2, 1), ("lab", "lob", 2, 1)]
+
+
+@pytest.fixture
+def large(spark, monkeypatch):
+    """Make the small tables of these tests count as too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 20)
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+def test_a_large_batch_narrows_the_charges_without_shuffling_them(spark, small_tables, large):
+    tables = open_tables(spark, small_tables)
+    batch = tables.ledger.where("charge_id % 20 = 0")
+    charges = tables.narrowed_to(batch).charges
+    assert not any("cpt_code" in moved for moved in shuffled_columns(charges).values())
+    needed, found = set(fetch(tables.charges.join(batch, "charge_id", "semi"))), fetch(charges)
+    assert needed and needed <= set(found)
+    assert len(found) == len(set(found)) < tables.charges.count() / 4
