@@ -11,10 +11,10 @@ from pyspark.sql.types import StructField, StructType
 from claimloom.functions import entry_types
 from claimloom.operators import labels
 from claimloom.operators.advice import advice_lists, advised_entries, listed_codes
-from claimloom.operators.bills import charge_summaries, latest_bills
+from claimloom.operators.bills import charge_summaries, latest_bills, merged_summaries
 from claimloom.operators.diagnoses import primary_diagnoses
-from claimloom.operators.joins import lookup
-from claimloom.operators.ledger import keyed_charges
+from claimloom.operators.joins import around, lookup
+from claimloom.operators.ledger import distinct_entries, keyed_charges
 from claimloom.sources.schemas import ID, TEXT, TIME
 from claimloom.sources.tables import BillingTables
 
@@ -115,6 +115,26 @@ def keyed_extract(
     return completed(bills, codes, parties or party_labels(tables))
 
 
+def ledger_facts(tables: BillingTables, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `charge_summaries` and `listed_codes` of a part of the ledger."""
+    charges, advised = diagnosed_charges(tables), advised_entries(tables.advice, ledger)
+    summaries = charge_summaries(ledger, tables.claims, charges, advised)
+    return summaries, listed_codes(tables.advice, distinct_entries(ledger))
+
+
+def touched_keys(summaries: DataFrame, new_summaries: DataFrame, new_codes: DataFrame) -> DataFrame:
+    """At least the keys that got an entry, or whose remittance got a code. Keys may repeat."""
+    grown = new_codes.selectExpr("remittance_id AS answer_remittance_id")
+    sharing = around(summaries, grown, "answer_remittance_id")
+    return new_summaries.select("match_key").union(sharing.select("match_key"))
+
+
+def merged_bills(summaries: DataFrame) -> DataFrame:
+    """The bills to be `completed`, from the summaries of any parts of the ledger."""
+    bills = with_remittance_date(latest_bills(merged_summaries(summaries)))
+    return bills.drop("entry_id", "post_date", "answer_entry_id", "answer_post_date")
+
+
 def _answered(
     tables: BillingTables, advised: DataFrame, charges: DataFrame | None = None
 ) -> DataFrame:

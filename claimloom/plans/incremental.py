@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import start_of
 from claimloom.functions.money import total
 from claimloom.operators import extract
-from claimloom.operators.advice import advised_entries, listed_codes
-from claimloom.operators.bills import charge_summaries, latest_bills, merged_summaries
-from claimloom.operators.joins import lookup, mentioned_in, narrower
-from claimloom.operators.ledger import distinct_entries, unseen_entries
+from claimloom.operators.joins import around, lookup, narrower
+from claimloom.operators.ledger import unseen_entries
 from claimloom.operators.pseudonyms import COMPANY, with_pseudonym
 from claimloom.sources import schemas
 from claimloom.sources.tables import Source, open_tables
@@ -114,13 +112,13 @@ class StoredExtract:
         if self._rows.has(batch):
             return
         self._store_facts(batch, ledger)
-        # With their true size known, few keys are broadcast and no stored table is shuffled whole.
-        with (
-            materialized(self._touched_keys(batch)) as keys,
-            materialized(self._latest_bills(keys)) as bills,
-        ):
-            stored = self._rows.current(among=keys)
-            self._rows.append(batch, _changes(stored, self._completed(bills)))
+        with materialized(self._touched_keys(batch)) as keys:
+            # An untouched key that passes does so in both tables, and is found unchanged.
+            narrow = narrower(keys, exact=False)
+            summaries = narrow(self._summaries.read().drop("batch"), "match_key")
+            stored = self._rows.current_of(narrow(self._rows.read(), "match_key"))
+            with materialized(extract.merged_bills(summaries)) as bills:
+                self._rows.append(batch, _changes(stored, self._completed(bills)))
 
     def read(self) -> DataFrame:
         """The extract, with each row's `match_key` and the batch it last `changed_in`."""
@@ -128,26 +126,20 @@ class StoredExtract:
         return self._rows.current().withColumn("changed_in", changed_in).drop("batch")
 
     def _store_facts(self, batch: int, ledger: DataFrame) -> None:
-        tables = self._tables.narrowed_to(ledger)
-        self._codes.append(batch, listed_codes(tables.advice, distinct_entries(ledger)))
-        charges, advised = extract.diagnosed_charges(tables), advised_entries(tables.advice, ledger)
-        self._summaries.append(batch, charge_summaries(ledger, tables.claims, charges, advised))
+        summaries, codes = extract.ledger_facts(self._tables.narrowed_to(ledger), ledger)
+        self._codes.append(batch, codes)
+        self._summaries.append(batch, summaries)
 
     def _touched_keys(self, batch: int) -> DataFrame:
-        """The keys that got an entry, or whose remittance got a code."""
-        grown = self._codes.read_batch(batch).selectExpr("remittance_id AS answer_remittance_id")
-        sharing = mentioned_in(self._summaries.read(), grown, "answer_remittance_id")
-        return self._summaries.read_batch(batch).unionByName(sharing).select("match_key").distinct()
-
-    def _latest_bills(self, keys: DataFrame) -> DataFrame:
-        summaries = mentioned_in(self._summaries.read().drop("batch"), keys, "match_key")
-        return extract.with_remittance_date(latest_bills(merged_summaries(summaries)))
+        earlier = self._summaries.read().where(F.col("batch") < batch)
+        summaries, codes = self._summaries.read_batch(batch), self._codes.read_batch(batch)
+        return extract.touched_keys(earlier, summaries, codes)
 
     def _completed(self, bills: DataFrame) -> DataFrame:
         """The bills with their advice lists and labels."""
         wanted = bills.selectExpr("answer_remittance_id AS remittance_id")
-        codes = mentioned_in(self._codes.read(), wanted, "remittance_id")
-        narrow = narrower(bills)
+        codes = around(self._codes.read(), wanted, "remittance_id")
+        narrow = narrower(bills, exact=False)
         parties = {party: narrow(rows, f"{party}_id") for party, rows in self._parties.items()}
         # An entry that came in several batches has had its codes stored by each of them.
         return extract.completed(bills, codes.drop("batch").distinct(), parties)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import mentioned_in
-from claimloom.storage.folders import Folder, creating
+from claimloom.storage.folders import COMPRESSION, Folder, creating
 
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
@@ -80,7 +80,8 @@ class BatchLog:
 
     def _write(self, span: range, rows: DataFrame) -> None:
         with creating(self.folder / _folder_name(span)) as draft:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(draft.path)
+            rows = rows.select(*self.schema.names).to(self.schema)
+            rows.write.parquet(draft.path, compression=COMPRESSION)
 
     def _read(self, spans: Sequence[range]) -> DataFrame:
         paths = [f"{self.folder.path}/{_folder_name(span)}" for span in spans]
@@ -111,6 +112,10 @@ class KeyedTable(BatchLog):
         """The rows as of now, or those with the keys in `among`, each with its last `batch`."""
         return self.latest(among).where(~F.col("deleted")).drop("deleted")
 
+    def current_of(self, versions: DataFrame) -> DataFrame:
+        """`current` for some rows of `read`, which hold every version of each of their keys."""
+        return self._still_needed(versions).where(~F.col("deleted")).drop("deleted")
+
     def latest(self, among: DataFrame | None = None) -> DataFrame:
         """`current` together with the rows that have been `deleted`."""
         versions = self.read()

@@ -19,6 +19,9 @@ STAGING = "_staging"
 ARCHIVE_SETTING = "spark.claimloom.archive.dir"
 ARCHIVE_SUFFIX = "-superseded"
 
+# Stored billing rows are mostly ids and timestamps, which Snappy shrinks little.
+COMPRESSION = "zstd"
+
 Location = str | os.PathLike
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.storage.folders import Folder, Location, OwnFolder
+from claimloom.storage.folders import COMPRESSION, Folder, Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,12 +56,12 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     """
     folder = OwnFolder(shared_folder(spark or rows.sparkSession), "claimloom-scratch")
     try:
-        yield _stored(rows, folder)
+        yield _stored(rows, folder, COMPRESSION)
     finally:
         folder.remove()
 
 
-def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+def _stored(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return folder.spark.read.schema(rows.schema).parquet(path)

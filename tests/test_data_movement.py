@@ -2,11 +2,22 @@
 
 import pytest
 
+from claimloom.expected import expected_sql
 from claimloom.operators import joins
+from claimloom.plans.incremental import StoredExtract
 from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import CLIENTS
 from claimloom.sources.tables import open_tables
-from tests.support import AS_IF_LARGE, fetch, final_plan, settings, shuffled_columns, write_tables
+from claimloom.storage.batches import BatchLog
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    fetch,
+    final_plan,
+    settings,
+    shuffled_columns,
+    write_tables,
+)
 
 
 def test_similar_names_are_found_without_a_broadcast(spark, tmp_path):
@@ -32,3 +43,25 @@ def test_a_large_batch_narrows_the_charges_without_shuffling_them(spark, small_t
     needed, found = set(fetch(tables.charges.join(batch, "charge_id", "semi"))), fetch(charges)
     assert needed and needed <= set(found)
     assert len(found) == len(set(found)) < tables.charges.count() / 4
+
+
+@pytest.fixture
+def appended(monkeypatch):
+    """By stored table, the `shuffled_columns` of the last batch that was added to it."""
+    moved, append = {}, BatchLog.append
+
+    def watched(log, batch, rows):
+        moved[log.folder.name] = dict(shuffled_columns(rows))
+        append(log, batch, rows)
+
+    monkeypatch.setattr(BatchLog, "append", watched)
+    return moved
+
+
+def test_a_large_merge_picks_stored_rows_in_place(spark, odd_tables, tmp_path, large, appended):
+    ledger = open_tables(spark, odd_tables).ledger
+    stored = StoredExtract(spark, odd_tables, tmp_path)
+    stored.merge(0, ledger.where("entry_id % 10 <> 0"))
+    stored.merge(1, ledger.where("entry_id % 10 = 0"))
+    assert [key for key, moved in appended["rows"].items() if "deleted" in moved] == ["match_key"]
+    assert_same(stored.read().drop("changed_in"), odd_tables, expected_sql("keyed_extract"))
