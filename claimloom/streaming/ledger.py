@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.advice import stated_advice, with_entry
 from claimloom.operators.extract import EXTRACT_COLUMNS
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import around, lookup, mentioned_in
 from claimloom.operators.ledger import keyed_charges, unseen_entries, with_charge
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.sources.schemas import ADVICE, LEDGER
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.batches import BatchLog
 from claimloom.storage.folders import Folder, Location
+from claimloom.storage.scratch import materialized
 from claimloom.streaming.jobs import StreamJob
 
 
@@ -80,13 +81,20 @@ class AdviceMatching(StreamJob):
         is_advice = F.col("code").isNotNull()
         advice = rows.where(is_advice).select(*ADVICE.names)
         new_entries = self._ledger.load(batch, rows.where(~is_advice))
-        entries = mentioned_in(self._ledger.read().drop("first_delivery"), advice, "entry_id")
-        self._early.append(batch, with_entry(advice, entries, how="anti"))
+        awaited = around(self._early.read().where(F.col("batch") < batch), new_entries, "entry_id")
+        pending = advice.withColumn("batch", F.lit(batch)).unionByName(awaited)
+
+        arrived, is_new = F.col("first_delivery"), F.col("batch") == batch
+        entries = self._ledger.read().drop("amount", "claim_id")
+        earlier = around(entries.where(arrived < batch), advice, "entry_id")
+        entries = earlier.unionByName(entries.where(arrived == batch))
 
         # An entry is new in exactly one batch, so early advice cannot be matched twice.
-        awaited = mentioned_in(self._early.read().drop("batch"), new_entries, "entry_id")
-        matches = with_entry(advice, entries).unionByName(with_entry(awaited, new_entries))
-        self._matches.append(batch, matches.withColumnRenamed("entry_id", "transaction_id"))
+        joined = with_entry(pending, entries, how="left").where(is_new | (arrived == batch))
+        with materialized(joined) as stored:
+            self._early.append(batch, stored.where(arrived.isNull()))
+            matches = stored.where(arrived.isNotNull())
+            self._matches.append(batch, matches.withColumnRenamed("entry_id", "transaction_id"))
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("batch")

@@ -1,14 +1,17 @@
 """What the jobs broadcast, shuffle and store."""
 
+from unittest.mock import patch
+
 import pytest
 
 from claimloom.expected import expected_sql
-from claimloom.operators import joins
+from claimloom.operators import advice, joins
 from claimloom.plans.incremental import StoredExtract
 from claimloom.quality.identities import similar_client_names
-from claimloom.sources.schemas import CLIENTS
+from claimloom.sources.schemas import ADVICE, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
 from claimloom.storage.batches import BatchLog
+from claimloom.streaming.ledger import AdviceMatching
 from tests.support import (
     AS_IF_LARGE,
     assert_same,
@@ -65,3 +68,18 @@ def test_a_large_merge_picks_stored_rows_in_place(spark, odd_tables, tmp_path, l
     stored.merge(1, ledger.where("entry_id % 10 = 0"))
     assert [key for key, moved in appended["rows"].items() if "deleted" in moved] == ["match_key"]
     assert_same(stored.read().drop("changed_in"), odd_tables, expected_sql("keyed_extract"))
+
+
+def test_advice_meets_the_entries_once_per_batch(spark, tmp_path, large):
+    job = AdviceMatching(spark, tmp_path / "job")
+    with patch.object(advice, "salted_lookup", wraps=advice.salted_lookup) as join:
+        for batch in range(2):
+            rows = {
+                ADVICE: [(n, batch, "A", 1) for n in range(70)],
+                LEDGER: [(n, 1, 5, 0, 1, None) for n in range(batch, 60, 2)],
+            }
+            tables = open_tables(spark, write_tables(tmp_path / str(batch), rows))
+            job.apply(batch, job.prepare(tables.advice, tables.ledger))
+    assert join.call_count == 2
+    found = fetch(job.result().select("transaction_id", "remittance_id"))
+    assert sorted(found) == [(n, batch) for n in range(60) for batch in range(2)]
