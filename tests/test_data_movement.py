@@ -6,15 +6,17 @@ import pytest
 
 from claimloom.expected import expected_sql
 from claimloom.operators import advice, joins
+from claimloom.plans.extract import extract_changes
 from claimloom.plans.incremental import StoredExtract
 from claimloom.quality.identities import similar_client_names
-from claimloom.sources.schemas import ADVICE, CLIENTS, LEDGER
+from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
 from claimloom.storage.batches import BatchLog
 from claimloom.streaming.ledger import AdviceMatching
 from tests.support import (
     AS_IF_LARGE,
     assert_same,
+    day,
     fetch,
     final_plan,
     settings,
@@ -83,3 +85,23 @@ def test_advice_meets_the_entries_once_per_batch(spark, tmp_path, large):
     assert join.call_count == 2
     found = fetch(job.result().select("transaction_id", "remittance_id"))
     assert sorted(found) == [(n, batch) for n in range(60) for batch in range(2)]
+
+
+def test_changes_are_found_from_summaries_of_the_touched_keys(spark, tmp_path):
+    bills = [(n, n, 1, 10, 1, day(1)) for n in range(4)]
+    # b's answer also extends a's list, c loses its payer, d stays, and e is billed without a date.
+    later = [(21, 1, 5, 0, 1, day(3)), (22, 2, 1, 10, None, day(3)), (23, 4, 1, 10, 1, None)]
+    rows = {
+        CLAIMS: [(1, 1, day(1))],
+        CHARGES: [(n, key, *[None] * 6) for n, key in enumerate("abcde")],
+        ADVICE: [(11, 500, "X", 1), (21, 500, "Y", 1)],
+        LEDGER: [*bills, (11, 0, 5, 0, 1, day(2)), *later],
+    }
+    changes = extract_changes(spark, write_tables(tmp_path, rows), cutoff=day(3).date())
+    assert not any(LEDGER.name in file for file in changes.inputFiles())
+    assert fetch(changes) == [
+        ("a", "update", 0, 0, "advice_list"),
+        ("b", "update", 1, 1, "remittance_date;advice_list"),
+        ("c", "delete", 2, None, None),
+        ("e", "insert", None, 4, None),
+    ]
