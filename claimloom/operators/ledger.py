@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import entry_types
 from claimloom.functions.text import fold, non_blank, ordered_list, repeated_item, run_together
-from claimloom.operators.joins import lookup, mentioned_in
+from claimloom.operators.joins import around, fits_broadcast, lookup
 from claimloom.sources.tables import BillingTables
+from claimloom.storage.scratch import materialized
 
 
 def keyed_charges(tables: BillingTables) -> DataFrame:
@@ -33,10 +37,16 @@ def distinct_entries(ledger: DataFrame, *columns: str) -> DataFrame:
     return ledger.select("entry_id", *columns).distinct()
 
 
-def unseen_entries(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each entry of a batch of ledger rows, once, whose `entry_id` is not among the `stored`."""
-    known = mentioned_in(stored.select("entry_id"), batch, "entry_id")
-    return batch.dropDuplicates(["entry_id"]).join(known, "entry_id", "anti")
+@contextmanager
+def unseen_entries(batch: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+    """For the length of a block, each entry of a batch, once, that is not among the `stored`."""
+    known = around(stored.select("entry_id"), batch, "entry_id").withColumn("known", F.lit(True))
+    ids = known.union(batch.select("entry_id", F.lit(False))).groupBy("entry_id")
+    counts = ids.agg(F.count("*").alias("count"), F.bool_or("known").alias("known"))
+    with materialized(counts.where("count > 1")) as repeated:
+        lone, others = _split(batch, repeated)
+        once = others.dropDuplicates(["entry_id"])
+        yield lone.unionByName(once.join(repeated.where("known"), "entry_id", "anti"))
 
 
 def with_charge(rows: DataFrame, charges: DataFrame, *, one_per_charge: bool = False) -> DataFrame:
@@ -118,3 +128,12 @@ def type_lists(entries: DataFrame) -> DataFrame:
     )
     run = repeated_item(entry_types.written_type(), F.col("entries"))
     return counts.groupBy("charge_id").agg(ordered_list(run, "type_id").alias("type_list"))
+
+
+def _split(ledger: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose id is sure not to be `repeated`, and the others: all, if many ids are."""
+    if not fits_broadcast(repeated):
+        return ledger.limit(0), ledger
+    ids, has_id = F.broadcast(repeated.select("entry_id")), F.col("entry_id").isNotNull()
+    others = ledger.join(ids, "entry_id", "semi").unionByName(ledger.where(~has_id))
+    return ledger.where(has_id).join(ids, "entry_id", "anti"), others

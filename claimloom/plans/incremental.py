@@ -43,7 +43,8 @@ class StoredLedger:
     def load(self, delivery: int, ledger: DataFrame) -> DataFrame:
         """Store the entries of a delivery that are not stored yet, and return them."""
         if not self._entries.has(delivery):
-            self._entries.append(delivery, unseen_entries(ledger, self._entries.read()))
+            with unseen_entries(ledger, self._entries.read()) as fresh:
+                self._entries.append(delivery, fresh)
         return self._entries.read_batch(delivery).drop("batch")
 
     def read(self) -> DataFrame:

@@ -33,9 +33,10 @@ class LiveLedger(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         tables = self._tables.narrowed_to(rows)
-        fresh = unseen_entries(rows, self.result().withColumnRenamed("transaction_id", "entry_id"))
-        entries = with_charge(lookup(fresh, tables.claims, "claim_id"), keyed_charges(tables))
-        self._entries.append(batch, entries.withColumnRenamed("entry_id", "transaction_id"))
+        stored = self.result().withColumnRenamed("transaction_id", "entry_id")
+        with unseen_entries(rows, stored) as fresh:
+            entries = with_charge(lookup(fresh, tables.claims, "claim_id"), keyed_charges(tables))
+            self._entries.append(batch, entries.withColumnRenamed("entry_id", "transaction_id"))
 
     def result(self) -> DataFrame:
         return self._entries.read().drop("batch")

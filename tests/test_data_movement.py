@@ -3,11 +3,12 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom.expected import expected_sql
 from claimloom.operators import advice, joins
 from claimloom.plans.extract import extract_changes
-from claimloom.plans.incremental import StoredExtract
+from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
@@ -105,3 +106,17 @@ def test_changes_are_found_from_summaries_of_the_touched_keys(spark, tmp_path):
         ("c", "delete", 2, None, None),
         ("e", "insert", None, 4, None),
     ]
+
+
+@pytest.mark.parametrize("overlap", [5, 50])
+def test_a_delivery_shuffles_whole_rows_only_if_many_repeat(spark, tmp_path, large, overlap):
+    stored = StoredLedger(spark, tmp_path / "ledger")
+    for number, ids in enumerate([range(100), [*range(100 - overlap, 200), 150]]):
+        rows = {LEDGER: [(n, 1, 1, 10, 1, None) for n in ids]}
+        ledger = open_tables(spark, write_tables(tmp_path / str(number), rows)).ledger
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            fresh = stored.load(number, ledger)
+    assert fetch(fresh.select("entry_id")) == [(n,) for n in range(100, 200)]
+    # Rows that were not shuffled are still together in one file.
+    sizes = [size for _, size in fetch(fresh.groupBy(F.input_file_name()).count())]
+    assert (max(sizes) == 99) == (overlap == 5)
