@@ -14,10 +14,10 @@ from claimloom.operators.bills import charge_summaries, latest_bills
 from claimloom.operators.extract import diagnosed_charges
 from claimloom.operators.joins import lookup
 from claimloom.operators.labels import named_providers
-from claimloom.plans.export import DEFAULT_SPEC
-from claimloom.plans.extract import claims_extract
+from claimloom.plans.export import DEFAULT_SPEC, extract_with_pseudonyms
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location
+from claimloom.storage.scratch import materialize
 
 CHARGE_PARTIES_SPEC = Path(__file__).with_name("charge_parties_spec.json")
 
@@ -134,16 +134,16 @@ def deidentified_extract(
     Groups are counted without payer, client and provider. With those, most rows are unique, so a
     recipient who knows them for a test can still find its row and read the diagnosis shown.
     """
-    rows = pseudonyms.pseudonymize(
-        claims_extract(spark, source), pseudonyms.read_spec(DEFAULT_SPEC), secret
-    )
+    rows = extract_with_pseudonyms(spark, source, pseudonyms.read_spec(DEFAULT_SPEC), secret)
     code = standard_code("diagnosis_code")
     rows = rows.withColumns(
         {
             "submitted_year": F.year("submitted_date"),
+            "days_to_remittance": days_between("submitted_date", "remittance_date"),
             "diagnosis_code": F.when(~code.rlike(DIAGNOSIS_PATTERN), MASK).otherwise(code),
         }
     )
+    rows = materialize(rows.drop("submitted_date", "remittance_date", "payer_id"))
     cell = ("submitted_year", "cpt_code", "diagnosis_code")
     released = _released_diagnoses(rows.groupBy(*cell).count(), cell[:2], min_group)
 
@@ -155,7 +155,7 @@ def deidentified_extract(
     return lookup(rows, released, *cell, match_null=True).select(
         token("charge"),
         "submitted_year",
-        days_between("submitted_date", "remittance_date").alias("days_to_remittance"),
+        "days_to_remittance",
         "cpt_code",
         F.col("released").alias("diagnosis_code"),
         "payer",

@@ -9,6 +9,7 @@ from claimloom.expected import expected_sql
 from claimloom.operators import advice, joins
 from claimloom.plans.extract import extract_changes
 from claimloom.plans.incremental import StoredExtract, StoredLedger
+from claimloom.plans.privacy import deidentified_extract
 from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
@@ -120,3 +121,9 @@ def test_a_delivery_shuffles_whole_rows_only_if_many_repeat(spark, tmp_path, lar
     # Rows that were not shuffled are still together in one file.
     sizes = [size for _, size in fetch(fresh.groupBy(F.input_file_name()).count())]
     assert (max(sizes) == 99) == (overlap == 5)
+
+
+def test_deidentified_rows_are_not_joined_to_the_invented_names(spark, small_tables, large):
+    moved = set().union(*shuffled_columns(deidentified_extract(spark, small_tables)).values())
+    assert "advice_list" in moved
+    assert not moved & {"_left_client", "_left_provider", "submitted_date", "remittance_date"}
