@@ -43,7 +43,8 @@ def charge_summaries(
 
     It has the newest bill, the newest payment with a payer, and whether the charge is `remitted`.
     If `advised` entries are given, the newest of those is its answer. All columns of `charges` are
-    carried through to the latest bills, so pass only those that are needed.
+    carried through to the latest bills, so pass only those that are needed. Amounts and a bill's
+    posting date are kept only `with_amounts`.
     """
     bill, remittance = entry_types.is_bill(), entry_types.reads_as_remittance()
     posting = [name for name in POSTING_COLUMNS if with_amounts or name != "amount"]
@@ -51,10 +52,14 @@ def charge_summaries(
         "charge_id",
         "claim_id",
         F.when(remittance, True).alias("remitted"),
-        *_in_role("bill", posting, bill),
+        *_in_role("bill", posting if with_amounts else ["entry_id"], bill),
         *_in_role("payment", posting, entry_types.is_payer_cash()),
     )
-    of_claim = {f"{role}_{n}": F.col(n) for role in ("bill", "payment") for n in CLAIM_COLUMNS}
+    of_claim = {
+        f"{role}_{name}": F.when(F.col(f"{role}_entry_id").isNotNull(), F.col(name))
+        for role in ("bill", "payment")
+        for name in CLAIM_COLUMNS
+    }
     payment_id = F.when(F.col("payer_id").isNotNull(), F.col("payment_entry_id"))
     lines = (
         lookup(merged_summaries(entries), claims, "claim_id")
@@ -68,11 +73,16 @@ def charge_summaries(
 
 
 def merged_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine the summaries that agree in all their other columns."""
+    """Combine the summaries that agree in all their other columns.
+
+    A remitted summary loses its payment, which can never again be a candidate.
+    """
     newest = [column for role in ROLES for column in _newest(summaries, role)]
-    return summaries.groupBy(*_other_columns(summaries)).agg(
+    merged = summaries.groupBy(*_other_columns(summaries)).agg(
         F.bool_or("remitted").alias("remitted"), *newest
     )
+    payment = [f"payment_{n}" for n in ROLES["payment"] if f"payment_{n}" in merged.columns]
+    return merged.withColumns({name: F.when(F.isnull("remitted"), F.col(name)) for name in payment})
 
 
 def latest_bills(summaries: DataFrame) -> DataFrame:
@@ -87,10 +97,11 @@ def latest_bills(summaries: DataFrame) -> DataFrame:
         & F.col("remitted").isNull()
         & (F.col("payment_entry_id") == F.greatest("payment_entry_id", "bill_entry_id"))
     )
+    of_bill = {n: F.col(f"bill_{n}") for n in ROLES["bill"] if f"bill_{n}" in summaries.columns}
     winner = {
-        name: F.when(payment_wins, F.col(f"payment_{name}")).otherwise(F.col(f"bill_{name}"))
-        for name in ROLES["bill"]
-        if f"bill_{name}" in summaries.columns
+        name: F.when(payment_wins, F.col(f"payment_{name}")).otherwise(of_bill.get(name))
+        for name in ROLES["payment"]
+        if f"payment_{name}" in summaries.columns
     }
     winner["type_id"] = F.when(payment_wins, entry_types.PAYER_PAYMENT).otherwise(entry_types.BILL)
     kept = [*winner, *(name for name in _other_columns(summaries) if name != "match_key")]

@@ -26,8 +26,7 @@ from claimloom.storage.scratch import materialized
 _SUMMARY_COLUMNS = """
     match_key string, charge_id bigint, cpt_code string, diagnosis_code string,
     client_id bigint, provider_id bigint, remitted boolean,
-    bill_entry_id bigint, bill_post_date timestamp_ntz,
-    bill_payer_id bigint, bill_submitted_date timestamp_ntz,
+    bill_entry_id bigint, bill_payer_id bigint, bill_submitted_date timestamp_ntz,
     payment_entry_id bigint, payment_post_date timestamp_ntz,
     payment_payer_id bigint, payment_submitted_date timestamp_ntz,
     answer_entry_id bigint, answer_post_date timestamp_ntz, answer_remittance_id bigint

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.expected import expected_sql
 from claimloom.operators import advice, joins
+from claimloom.operators.bills import charge_summaries
 from claimloom.plans.extract import extract_changes
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.plans.privacy import deidentified_extract
@@ -127,3 +128,13 @@ def test_deidentified_rows_are_not_joined_to_the_invented_names(spark, small_tab
     moved = set().union(*shuffled_columns(deidentified_extract(spark, small_tables)).values())
     assert "advice_list" in moved
     assert not moved & {"_left_client", "_left_provider", "submitted_date", "remittance_date"}
+
+
+def test_summaries_carry_nothing_that_the_extract_cannot_show(spark, tmp_path):
+    ledger = [(1, 1, 1, 10, 1, day(1)), (2, 1, 3, -10, 1, day(2)), (3, 1, 5, 0, 1, day(2))]
+    rows = {LEDGER: ledger, CLAIMS: [(1, 7, day(1))]}
+    tables = open_tables(spark, write_tables(tmp_path, rows))
+    summary = charge_summaries(tables.ledger, tables.claims, tables.charges).first().asDict()
+    assert {name: value for name, value in summary.items() if value is not None} == {
+        "remitted": True, "bill_entry_id": 1, "bill_payer_id": 7, "bill_submitted_date": day(1),
+    }
