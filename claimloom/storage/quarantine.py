@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.storage.folders import Folder, replacing
+from claimloom.storage.folders import COMPRESSION, Folder, replacing
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -15,7 +15,7 @@ def write_with_quarantine(rows: DataFrame, faulty: Column, folder: Folder) -> Da
     """Write each row to `status=clean` or `status=quarantine` in a folder, and read both back."""
     marked = rows.withColumn("status", F.when(faulty, QUARANTINE).otherwise(CLEAN))
     with replacing(folder) as draft:
-        marked.write.partitionBy("status").parquet(draft.path)
+        marked.write.partitionBy("status").parquet(draft.path, compression=COMPRESSION)
         for status in (CLEAN, QUARANTINE):
             table = draft / f"status={status}"
             if not table.exists():

@@ -15,6 +15,8 @@ from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
 from claimloom.storage.batches import BatchLog
+from claimloom.storage.folders import Folder
+from claimloom.storage.quarantine import write_with_quarantine
 from claimloom.streaming.ledger import AdviceMatching
 from tests.support import (
     AS_IF_LARGE,
@@ -138,3 +140,9 @@ def test_summaries_carry_nothing_that_the_extract_cannot_show(spark, tmp_path):
     assert {name: value for name, value in summary.items() if value is not None} == {
         "remitted": True, "bill_entry_id": 1, "bill_payer_id": 7, "bill_submitted_date": day(1),
     }
+
+
+def test_clean_and_quarantined_rows_are_stored_compactly(spark, tmp_path):
+    stored = write_with_quarantine(spark.range(4), F.col("id") > 2, Folder(spark, tmp_path / "ids"))
+    assert fetch(stored) == [(0, "clean"), (1, "clean"), (2, "clean"), (3, "quarantine")]
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
