@@ -50,9 +50,9 @@ def advice_lists(codes: DataFrame) -> DataFrame:
     # A remittance's task gets one row per different code, however often each is repeated.
     runs = codes.groupBy("remittance_id", "code").agg(F.sum("count").alias("count"))
     run = repeated_item(without_spaces("code"), F.col("count"))
-    return runs.groupBy("remittance_id").agg(
-        ordered_list(run, fold("code"), "code").alias("advice_list")
-    )
+    # Partial lists would hold each code in three forms, so the bare runs are shuffled instead.
+    remittances = runs.repartition("remittance_id").groupBy("remittance_id")
+    return remittances.agg(ordered_list(run, fold("code"), "code").alias("advice_list"))
 
 
 def advice_on_entries(advice: DataFrame, ledger: DataFrame) -> DataFrame:

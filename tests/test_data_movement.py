@@ -146,3 +146,10 @@ def test_clean_and_quarantined_rows_are_stored_compactly(spark, tmp_path):
     stored = write_with_quarantine(spark.range(4), F.col("id") > 2, Folder(spark, tmp_path / "ids"))
     assert fetch(stored) == [(0, "clean"), (1, "clean"), (2, "clean"), (3, "quarantine")]
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
+def test_advice_lists_are_built_after_their_last_shuffle(spark):
+    codes = spark.range(6).selectExpr("id % 2 AS remittance_id", "string(id) AS code")
+    lists = advice.advice_lists(codes.withColumn("count", F.lit(2)))
+    assert shuffled_columns(lists) == {"remittance_id": {"remittance_id", "code", "sum", "count"}}
+    assert fetch(lists) == [(0, "0;0;2;2;4;4"), (1, "1;1;3;3;5;5")]
