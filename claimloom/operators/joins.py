@@ -62,11 +62,15 @@ def lookup(
     ]
     ids = [name for name, kind in rows.dtypes if kind == "bigint" and name.isidentifier()]
     other_ids = [name for name in ids if name not in keys]
+    restored = {}
     if how in ("left", "anti") and not match_null and keys[0] in ids and other_ids:
+        # A flag shuffles in fewer bytes than the id, which is read back from its copy.
         left[f"_left_{keys[0]}"] = F.coalesce(keys[0], other_ids[0])
-        matches.append(F.col(keys[0]).isNotNull())
+        left["_has_id"] = F.col(keys[0]).isNotNull()
+        matches.append(F.col("_has_id"))
+        restored[keys[0]] = F.when(F.col("_has_id"), F.col(f"_left_{keys[0]}"))
     joined = rows.withColumns(left).join(table.withColumns(right).drop(*keys), matches, how)
-    return joined.drop(*left, *right)
+    return joined.withColumns(restored).drop(*left, *right)
 
 
 def salted_lookup(

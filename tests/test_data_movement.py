@@ -153,3 +153,10 @@ def test_advice_lists_are_built_after_their_last_shuffle(spark):
     lists = advice.advice_lists(codes.withColumn("count", F.lit(2)))
     assert shuffled_columns(lists) == {"remittance_id": {"remittance_id", "code", "sum", "count"}}
     assert fetch(lists) == [(0, "0;0;2;2;4;4"), (1, "1;1;3;3;5;5")]
+
+
+def test_lookup_shuffles_an_id_once(spark, large):
+    rows = spark.range(3).selectExpr("id", "nullif(id * 2, 2) AS key")
+    joined = joins.lookup(rows, spark.range(4).selectExpr("id AS key", "id + 10 AS value"), "key")
+    assert shuffled_columns(joined)["_left_key"] == {"id", "_left_key", "_has_id"}
+    assert fetch(joined) == [(0, 0, 10), (1, None, None), (2, 4, None)]
