@@ -127,10 +127,12 @@ def _at_highest(rows: DataFrame, order: str, names: Sequence[str]) -> list[Colum
     """Aggregates that keep the named columns of the row with the highest `order`."""
     # Columns of fixed width are fastest one by one, in a hash table. Any text makes Spark sort
     # instead, and then a single struct is fastest.
-    if all(rows.schema[name].dataType != TEXT for name in names):
-        return [F.max_by(name, order).alias(name) for name in names]
-    packed = F.max_by(F.struct(*names), order)
-    return [packed[name].alias(name) for name in names]
+    others = [name for name in names if name != order]
+    if all(rows.schema[name].dataType != TEXT for name in others):
+        kept = {name: F.max_by(name, order) for name in others}
+    else:
+        kept = F.max_by(F.struct(*others), order)
+    return [(F.max(order) if name == order else kept[name]).alias(name) for name in names]
 
 
 def _other_columns(summaries: DataFrame) -> list[str]:

@@ -1,5 +1,6 @@
 """What the jobs broadcast, shuffle and store."""
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.expected import expected_sql
 from claimloom.operators import advice, joins
 from claimloom.operators.bills import charge_summaries
-from claimloom.plans.extract import extract_changes
+from claimloom.plans.extract import claims_extract, extract_changes
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.plans.privacy import deidentified_extract
 from claimloom.quality.identities import similar_client_names
@@ -160,3 +161,10 @@ def test_lookup_shuffles_an_id_once(spark, large):
     joined = joins.lookup(rows, spark.range(4).selectExpr("id AS key", "id + 10 AS value"), "key")
     assert shuffled_columns(joined)["_left_key"] == {"id", "_left_key", "_has_id"}
     assert fetch(joined) == [(0, 0, 10), (1, None, None), (2, 4, None)]
+
+
+def test_the_extract_keeps_no_entry_id_beside_the_one_it_orders_by(spark, small_tables):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "999"}):
+        plan = claims_extract(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by(" in plan
+    assert not re.search(r"max_by\((\w*struct\()?\w*entry_id", plan)
