@@ -12,7 +12,7 @@ from claimloom.functions import entry_types
 from claimloom.functions.text import fold, non_blank, ordered_list, repeated_item, run_together
 from claimloom.operators.joins import around, fits_broadcast, lookup
 from claimloom.sources.tables import BillingTables
-from claimloom.storage.scratch import materialized
+from claimloom.storage.scratch import materialize, materialized
 
 
 def keyed_charges(tables: BillingTables) -> DataFrame:
@@ -37,6 +37,14 @@ def distinct_entries(ledger: DataFrame, *columns: str) -> DataFrame:
     return ledger.select("entry_id", *columns).distinct()
 
 
+def split_repeats(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be the only one of their entry, and the others.
+
+    Only ids are shuffled to tell them apart, so just the others need a shuffle to lose repeats.
+    """
+    return _split(ledger, materialize(ledger.groupBy("entry_id").count().where("count > 1")))
+
+
 @contextmanager
 def unseen_entries(batch: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
     """For the length of a block, each entry of a batch, once, that is not among the `stored`."""
@@ -71,7 +79,8 @@ def with_payer(rows: DataFrame, claims: DataFrame) -> DataFrame:
 
 def enriched_entries(ledger: DataFrame, charges: DataFrame, claims: DataFrame) -> DataFrame:
     """Each entry once, with the columns of its claim and of its keyed charge."""
-    entries = ledger.dropDuplicates(["entry_id"])
+    lone, others = split_repeats(ledger)
+    entries = lone.unionByName(others.dropDuplicates(["entry_id"]))
     return with_charge(lookup(entries, claims, "claim_id"), charges)
 
 

@@ -12,6 +12,7 @@ from claimloom.operators.bills import charge_summaries
 from claimloom.plans.extract import claims_extract, extract_changes
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.plans.privacy import deidentified_extract
+from claimloom.plans.steps import billing_ledger
 from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
@@ -168,3 +169,14 @@ def test_the_extract_keeps_no_entry_id_beside_the_one_it_orders_by(spark, small_
         plan = claims_extract(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "max_by(" in plan
     assert not re.search(r"max_by\((\w*struct\()?\w*entry_id", plan)
+
+
+@pytest.fixture
+def with_repeats(tmp_path):
+    return write_tables(tmp_path, {LEDGER: [(n, 1, 1, 10, None, day(1)) for n in (1, 2, 2, 3)]})
+
+
+def test_the_billing_ledger_lets_lone_entries_pass_ungrouped(spark, with_repeats, large):
+    entries = billing_ledger(spark, with_repeats)
+    assert re.search(r"BroadcastHashJoin .*entry_id.*LeftAnti", final_plan(entries))
+    assert fetch(entries.select("transaction_id")) == [(1,), (2,), (3,)]
