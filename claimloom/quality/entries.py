@@ -9,7 +9,7 @@ from claimloom.functions import entry_types
 from claimloom.functions.dates import day_of, days_between
 from claimloom.functions.text import names_where
 from claimloom.operators.joins import lookup
-from claimloom.operators.ledger import distinct_entries
+from claimloom.operators.ledger import distinct_entries, split_repeats
 from claimloom.operators.running import max_before, with_running
 from claimloom.sources.tables import Source, open_tables
 from claimloom.storage.folders import Location
@@ -27,7 +27,9 @@ def ledger_validation(
     """
     tables = open_tables(spark, source)
     columns = tables.ledger.columns
-    entries = tables.ledger.groupBy(*columns).agg(F.count("*").alias("copies"))
+    lone, others = split_repeats(tables.ledger)
+    counted = others.groupBy(*columns).agg(F.count("*").alias("copies"))
+    entries = counted.unionByName(lone.withColumn("copies", F.lit(1)))
     entries = lookup(entries, tables.charges.withColumn("has_charge", F.lit(True)), "charge_id")
     entries = lookup(entries, tables.claims.withColumn("has_claim", F.lit(True)), "claim_id")
     posted = day_of("post_date")

@@ -13,6 +13,7 @@ from claimloom.plans.extract import claims_extract, extract_changes
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.plans.privacy import deidentified_extract
 from claimloom.plans.steps import billing_ledger
+from claimloom.quality.entries import ledger_validation
 from claimloom.quality.identities import similar_client_names
 from claimloom.sources.schemas import ADVICE, CHARGES, CLAIMS, CLIENTS, LEDGER
 from claimloom.sources.tables import open_tables
@@ -180,3 +181,12 @@ def test_the_billing_ledger_lets_lone_entries_pass_ungrouped(spark, with_repeats
     entries = billing_ledger(spark, with_repeats)
     assert re.search(r"BroadcastHashJoin .*entry_id.*LeftAnti", final_plan(entries))
     assert fetch(entries.select("transaction_id")) == [(1,), (2,), (3,)]
+
+
+def test_validation_lets_lone_entries_pass_ungrouped(spark, with_repeats, large):
+    target = "claimloom.quality.entries.write_with_quarantine"
+    with patch(target, wraps=write_with_quarantine) as write:
+        faulty = ledger_validation(spark, with_repeats)
+    written = write.call_args.args[0]
+    assert re.search(r"BroadcastHashJoin .*entry_id.*LeftAnti", final_plan(written))
+    assert fetch(faulty) == [(1, 1, "no_charge"), (2, 2, "no_charge"), (3, 1, "no_charge")]
