@@ -142,7 +142,12 @@ class StoredExtract:
         narrow = narrower(bills, exact=False)
         parties = {party: narrow(rows, f"{party}_id") for party, rows in self._parties.items()}
         # An entry that came in several batches has had its codes stored by each of them.
-        return extract.completed(bills, codes.drop("batch").distinct(), parties)
+        codes = codes.drop("batch").distinct()
+        return extract.completed(bills, codes, parties, self._small_parties)
+
+    @cached_property
+    def _small_parties(self) -> set[str]:
+        return extract.small_parties(self._tables)
 
     @cached_property
     def _parties(self) -> dict[str, DataFrame]:

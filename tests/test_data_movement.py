@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from claimloom.expected import expected_sql
 from claimloom.operators import advice, joins
 from claimloom.operators.bills import charge_summaries
+from claimloom.operators.extract import small_parties
+from claimloom.plans.export import export_extract
 from claimloom.plans.extract import claims_extract, extract_changes
 from claimloom.plans.incremental import StoredExtract, StoredLedger
 from claimloom.plans.privacy import deidentified_extract
@@ -190,3 +192,58 @@ def test_validation_lets_lone_entries_pass_ungrouped(spark, with_repeats, large)
     written = write.call_args.args[0]
     assert re.search(r"BroadcastHashJoin .*entry_id.*LeftAnti", final_plan(written))
     assert fetch(faulty) == [(1, 1, "no_charge"), (2, 2, "no_charge"), (3, 1, "no_charge")]
+
+
+@pytest.mark.parametrize("step", [1, 64, -1000, 2**52 + 1])
+def test_sifting_loses_no_wanted_row_when_ids_share_bits(spark, monkeypatch, step):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 6)
+    rows = spark.range(2000).selectExpr(f"id DIV 2 * {step} AS id")
+    wanted = spark.range(21).selectExpr(f"nullif(id, 20) * 50 * {step} AS id")
+    found = fetch(joins.sifted(rows, wanted, "id"))
+    assert all(found.count((n * 50 * step,)) == 2 for n in range(20))
+    assert 40 < len(found) < 200
+
+
+def test_entries_without_advice_are_dropped_before_their_shuffle(spark, tmp_path):
+    rows = {
+        LEDGER: [(n, 1, 5, 0, 1, day(1)) for n in (1, 2, 2, 3)],
+        ADVICE: [(2, 500, "A", 1), (3, 501, " ", 1), (4, 502, "B", 1), (None, 503, "C", 1)],
+    }
+    tables = open_tables(spark, write_tables(tmp_path, rows))
+    advised = advice.advised_entries(tables.advice, tables.ledger)
+    steps = [r"hashpartitioning\(entry_id", "Aggregate", "Project", "BroadcastHashJoin .*LeftSemi"]
+    assert re.search(r".*\n.*".join(steps), final_plan(advised))
+    assert fetch(advised) == [(2, 1, day(1), 500)]
+
+
+@pytest.fixture
+def one_bill(tmp_path):
+    rows = {
+        CHARGES: [(1, "a", None, None, None, "80053", 1, None)],
+        LEDGER: [(1, 1, 1, 10, 1, day(1)), (2, 1, 5, 0, 1, day(2))],
+        CLAIMS: [(1, 7, day(1))],
+        ADVICE: [(2, 500, code, 1) for code in "BAB"],
+        CLIENTS: [(1, None, "x" * 1000)],
+    }
+    return write_tables(tmp_path / "tables", rows)
+
+
+def test_the_export_shuffles_bills_without_their_labels(spark, one_bill, tmp_path):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        export = export_extract(spark, one_bill, tmp_path / "out", pseudonyms=True)
+        moved = shuffled_columns(export.rows)
+    of_bills = set().union(*(columns for columns in moved.values() if "cpt_code" in columns))
+    assert "submitted_date" in of_bills
+    assert not of_bills & {"client", "provider", "payer", "payer_group", "advice_list"}
+    assert moved["remittance_id"] == {"remittance_id", "entry_id", "code", "count"}
+    found = export.read_back().select("charge_id", "remittance_date", "advice_list")
+    assert fetch(found) == [(1, day(2), "A;B;B")]
+
+
+def test_labels_too_large_to_broadcast_are_shuffled(spark, one_bill, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert small_parties(open_tables(spark, one_bill)) == {"payer", "provider"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        rows = claims_extract(spark, one_bill)
+        assert "advice_list" not in shuffled_columns(rows)["_left_client_id"]
+        assert_same(rows, one_bill, expected_sql("claims_extract"))
